@@ -89,8 +89,8 @@ def stream_history_table(spark, folder):
 
 def stream_dedup_readings(spark, folder):
     root = run_folder(spark, "stream-dedup")
-    _drain(outputs.start_dedup(_stream(spark, folder, "signal_readings", max_files=1), f"{root}/out", f"{root}/_checkpoint"))
-    return outputs.read_batches(spark, f"{root}/out", DEDUP_COLUMNS)
+    _drain(outputs.start_dedup(_stream(spark, folder, "signal_readings"), f"{root}/out", f"{root}/_checkpoint"))
+    return spark.read.parquet(f"{root}/out").select(*DEDUP_COLUMNS)
 
 
 def run_streaming_app(spark: SparkSession, raw: DataFrame, heartbeat_key: str | None = None) -> DataFrame:

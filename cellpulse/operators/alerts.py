@@ -79,3 +79,15 @@ def alerts_from(readings: DataFrame, start_at, thresholds: Thresholds | None = N
     """Alerts for readings arriving at or after ``start_at``, skipping the backlog."""
     start = F.lit(start_at).cast("timestamp") if isinstance(start_at, str) else F.lit(start_at)
     return alerts(readings.where(F.col("arrival_time") >= start), thresholds)
+
+
+# DuckDB statement of the batch counters over the stored readings, used in tests.
+ALERT_COUNTS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS processed,
+       CAST(count(*) FILTER (WHERE
+            coalesce(NOT isnan(latency_ms) AND latency_ms > 150, false)
+         OR coalesce(NOT isnan(packet_loss_pct) AND packet_loss_pct > 3, false)
+         OR coalesce(NOT isnan(throughput_mbps) AND throughput_mbps < 5, false)
+         OR coalesce(network_drop, false)) AS BIGINT) AS alerted
+FROM signal_readings
+"""

@@ -48,3 +48,16 @@ def redelivered_readings(readings: DataFrame) -> DataFrame:
 
 def arrival_days(readings: DataFrame) -> DataFrame:
     return readings.withColumn("_arrival_date", utc_date("arrival_time"))
+
+
+# DuckDB statement of the redelivery report over the stored readings, used in tests.
+REDELIVERED_READINGS_SQL = """
+SELECT record_id,
+       CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT arrival_time) AS BIGINT) AS distinct_arrivals,
+       min(arrival_time) AS first_arrival,
+       max(arrival_time) AS last_arrival
+FROM signal_readings
+GROUP BY record_id
+HAVING count(*) >= 2
+"""

@@ -68,3 +68,22 @@ def silent_sites(readings: DataFrame, sites: DataFrame) -> DataFrame:
     hours = sites.select("site_id", "sla_tier", F.explode(F.sequence(first, last, step)).alias("hour_start"))
     reporting = readings.select("site_id", utc_hour_start("arrival_time").alias("hour_start")).distinct()
     return hours.join(reporting, ["site_id", "hour_start"], "left_anti")
+
+
+# DuckDB statements of two registry checks over the stored tables, used in tests.
+UNKNOWN_SITES_SQL = """
+SELECT r.site_id, CAST(count(*) AS BIGINT) AS readings,
+       min(r.arrival_time) AS first_arrival, max(r.arrival_time) AS last_arrival
+FROM signal_readings r
+WHERE NOT EXISTS (SELECT 1 FROM cell_sites s WHERE s.site_id = r.site_id)
+GROUP BY r.site_id
+"""
+
+SITE_ATTRIBUTE_DRIFT_SQL = """
+SELECT site_id, CAST(count(*) AS BIGINT) AS variants, CAST(sum(n) AS BIGINT) AS readings
+FROM (SELECT site_id, city, lat, lon, count(*) AS n
+      FROM signal_readings WHERE site_id IS NOT NULL
+      GROUP BY site_id, city, lat, lon)
+GROUP BY site_id
+HAVING count(*) >= 2
+"""

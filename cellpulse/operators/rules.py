@@ -110,3 +110,21 @@ def breach_list(latency_limit=None, loss_limit=None, throughput_limit=None) -> C
 
 def with_breaches(readings: DataFrame, thresholds: Thresholds | None = None, name: str = "breaches") -> DataFrame:
     return readings.withColumn(name, breach_list(*limits_of(thresholds)))
+
+
+# DuckDB statement of the anomaly filter over the stored readings, used in tests.
+# The event time is left out: DuckDB reads ISO text with other rules.
+ANOMALIES_SQL = """
+SELECT record_id, site_id, city,
+       CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
+       CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon,
+       CASE WHEN isnan(latency_ms) THEN NULL ELSE latency_ms END AS latency_ms,
+       CASE WHEN isnan(packet_loss_pct) THEN NULL ELSE packet_loss_pct END AS packet_loss_pct,
+       CASE WHEN isnan(throughput_mbps) THEN NULL ELSE throughput_mbps END AS throughput_mbps,
+       network_drop
+FROM signal_readings
+WHERE coalesce(NOT isnan(latency_ms) AND latency_ms > 150, false)
+   OR coalesce(NOT isnan(packet_loss_pct) AND packet_loss_pct > 3, false)
+   OR coalesce(NOT isnan(throughput_mbps) AND throughput_mbps < 5, false)
+   OR coalesce(network_drop, false)
+"""

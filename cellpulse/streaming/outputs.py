@@ -19,10 +19,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import alerts as alert_ops
 from ..operators import episodes, health, rules
-from ..operators.dedup import DEDUP_COLUMNS, first_arrivals, typed_readings
+from ..operators.dedup import DEDUP_COLUMNS, typed_readings
 from ..operators.registry import enrich_sites
 from ..sources import archive, history, payloads
 from ..sources.alert_sink import Sender, deliver
@@ -161,27 +162,43 @@ def start_alerts(readings: DataFrame, alerts_path: str, counters_path: str, chec
     return _batch_sink("alerts", checkpoint, trigger, src, write)
 
 
-def start_dedup(readings: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
-    """Pass each record_id once, at its first arrival, for the whole run.
-
-    The output table itself is the memory of seen ids: micro-batch N keeps its
-    earliest row per record_id and drops ids already written by batches before
-    N, then replaces its own partition.  A replayed batch therefore neither
-    repeats nor loses readings, and the memory survives restarts.
+def _first_sighting(key, frames, state):
+    """Emit a record_id's earliest row the first time the id is seen; nothing afterwards."""
+    if state.exists:
+        for _ in frames:
+            pass
+        return
+    best = None
+    for pdf in frames:
+        row = pdf.loc[[pdf["arrival_time"].idxmin()]]
+        if best is None or row["arrival_time"].iloc[0] < best["arrival_time"].iloc[0]:
+            best = row
+    state.update((True,))
+    yield best
+
+
+def dedup_stream(readings: DataFrame) -> DataFrame:
+    """Each record_id once, at its first arrival, remembered for the whole run.
+
+    Seen ids live in the streaming state store, keyed and partitioned by
+    record_id, so a micro-batch looks up only its own ids and the memory
+    survives restarts through the checkpoint.  Within a micro-batch the copy
+    with the least arrival_time is kept.
     """
-    spark = readings.sparkSession
+    typed = typed_readings(readings)
+    schema = typed.select(*DEDUP_COLUMNS).schema
+    return typed.select(*DEDUP_COLUMNS).groupBy("record_id").applyInPandasWithState(
+        _first_sighting,
+        outputStructType=schema,
+        stateStructType="seen boolean",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_arrivals(typed_readings(batch))
-        try:
-            seen = spark.read.parquet(path).where(F.col("batch_id") < batch_id).select("record_id")
-            fresh = fresh.join(seen, "record_id", "left_anti")
-        except Exception as err:  # no batch written yet
-            if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-                raise
-        _overwrite_batch(fresh.select(*DEDUP_COLUMNS), path, batch_id)
-
-    return _batch_sink("dedup_readings", checkpoint, trigger, readings, write)
+
+def start_dedup(readings: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Pass each record_id once, at its first arrival, for the whole run (file sink, exactly once)."""
+    return _file_sink(dedup_stream(readings), "dedup_readings", path, checkpoint, trigger)
 
 
 def read_batches(spark, path: str, columns) -> DataFrame:
