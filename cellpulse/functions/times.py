@@ -74,3 +74,11 @@ def utc_iso_text(ts) -> Column:
 def seconds_between(later, earlier) -> Column:
     """later - earlier in seconds, to the microsecond."""
     return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(float(MICROS_PER_SECOND))
+
+
+# DuckDB expression for the event time of the ``timestamp`` text, used by the
+# DuckDB statements of the queries in tests.
+EVENT_TIME_SQL = (
+    r"(CASE WHEN regexp_full_match(timestamp, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')"
+    " THEN try_cast(timestamp AS TIMESTAMPTZ) END)"
+)

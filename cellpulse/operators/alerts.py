@@ -91,3 +91,15 @@ SELECT CAST(count(*) AS BIGINT) AS processed,
          OR coalesce(network_drop, false)) AS BIGINT) AS alerted
 FROM signal_readings
 """
+
+ALERT_COUNTS_PER_INTERVAL_SQL = """
+SELECT to_timestamp(floor(epoch_us(arrival_time) / 5000000) * 5) AS interval_start,
+       CAST(count(*) AS BIGINT) AS processed,
+       CAST(count(*) FILTER (WHERE
+            coalesce(NOT isnan(latency_ms) AND latency_ms > 150, false)
+         OR coalesce(NOT isnan(packet_loss_pct) AND packet_loss_pct > 3, false)
+         OR coalesce(NOT isnan(throughput_mbps) AND throughput_mbps < 5, false)
+         OR coalesce(network_drop, false)) AS BIGINT) AS alerted
+FROM signal_readings
+GROUP BY ALL
+"""

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.times import parse_event_time
+from ..functions.times import EVENT_TIME_SQL, parse_event_time
 from .rules import Thresholds, is_anomalous, nan_to_null
 
 SITE_HEALTH_WINDOW = "60 seconds"
@@ -103,3 +103,40 @@ SELECT site_id, lat, lon, CAST(count(*) AS INTEGER) AS reading_count,
 FROM signal_readings
 GROUP BY ALL
 """
+
+# DuckDB statements of the event-time forms, used in tests.
+SITE_HEALTH_EVENT_TIME_SQL = f"""
+SELECT site_id, city,
+       avg(CASE WHEN isnan(latency_ms) THEN NULL ELSE latency_ms END) AS avg_latency_ms,
+       avg(CASE WHEN isnan(throughput_mbps) THEN NULL ELSE throughput_mbps END) AS avg_throughput,
+       max(CASE WHEN isnan(packet_loss_pct) THEN NULL ELSE packet_loss_pct END) AS max_packet_loss,
+       CAST(count(*) FILTER (WHERE network_drop) AS INTEGER) AS drop_count,
+       to_timestamp(floor(epoch_us(event_time) / 60000000) * 60) AS window_end
+FROM (SELECT *, {EVENT_TIME_SQL} AS event_time FROM signal_readings)
+WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+GEO_DENSITY_EVENT_TIME_SQL = f"""
+SELECT site_id, lat, lon, CAST(count(*) AS INTEGER) AS reading_count,
+       to_timestamp(floor(epoch_us(event_time) / 300000000) * 300) AS window_end
+FROM (SELECT *, {EVENT_TIME_SQL} AS event_time FROM signal_readings)
+WHERE event_time IS NOT NULL
+GROUP BY ALL
+"""
+
+SIGNAL_HEATMAP_SQL = """
+SELECT CAST(floor(round(lat * 10000) / 1000) AS BIGINT) AS cell_row,
+       CAST(floor(round(lon * 10000) / 1000) AS BIGINT) AS cell_col,
+       to_timestamp(floor(epoch_us(arrival_time) / 300000000) * 300) AS window_start,
+       CAST(count(*) AS BIGINT) AS reading_count,
+       avg(CASE WHEN isnan(latency_ms) THEN NULL ELSE latency_ms END) AS avg_latency_ms,
+       avg(CASE WHEN isnan(throughput_mbps) THEN NULL ELSE throughput_mbps END) AS avg_throughput,
+       avg(CASE WHEN coalesce(NOT isnan(latency_ms) AND latency_ms > 150, false)
+                  OR coalesce(NOT isnan(packet_loss_pct) AND packet_loss_pct > 3, false)
+                  OR coalesce(NOT isnan(throughput_mbps) AND throughput_mbps < 5, false)
+                  OR coalesce(network_drop, false) THEN 1.0 ELSE 0.0 END) AS anomaly_share
+FROM signal_readings
+WHERE lat IS NOT NULL AND lon IS NOT NULL AND NOT isnan(lat) AND NOT isnan(lon)
+GROUP BY ALL
+"""

@@ -79,3 +79,45 @@ def anomalies_by_network_type(readings: DataFrame, sites: DataFrame, overrides:
 
 def breaches_at_limits():
     return breach_list("latency_limit", "loss_limit", "throughput_limit")
+
+
+# DuckDB statements of the per-network, per-tier limits over the stored tables, used in tests.
+_LIMITED_SQL = """
+(SELECT r.*, s.sla_tier,
+        coalesce(x.latency_ms, b.latency_ms, 150e0) AS latency_limit,
+        coalesce(x.packet_loss_pct, b.packet_loss_pct, 3e0) AS loss_limit,
+        coalesce(x.throughput_mbps, b.throughput_mbps, 5e0) AS throughput_limit
+ FROM signal_readings r
+ LEFT JOIN cell_sites s ON r.site_id = s.site_id
+ LEFT JOIN threshold_overrides x ON x.sla_tier IS NOT NULL AND r.network_type = x.network_type AND s.sla_tier = x.sla_tier
+ LEFT JOIN threshold_overrides b ON b.sla_tier IS NULL AND r.network_type = b.network_type)
+"""
+
+_BREAKS_LIMITS_SQL = """(
+       coalesce(NOT isnan(latency_ms) AND latency_ms > latency_limit, false)
+    OR coalesce(NOT isnan(packet_loss_pct) AND packet_loss_pct > loss_limit, false)
+    OR coalesce(NOT isnan(throughput_mbps) AND throughput_mbps < throughput_limit, false)
+    OR coalesce(network_drop, false))"""
+
+ANOMALIES_BY_NETWORK_TYPE_SQL = f"""
+SELECT record_id, site_id, network_type, sla_tier, latency_limit, loss_limit, throughput_limit,
+       CASE WHEN isnan(latency_ms) THEN NULL ELSE latency_ms END AS latency_ms,
+       CASE WHEN isnan(packet_loss_pct) THEN NULL ELSE packet_loss_pct END AS packet_loss_pct,
+       CASE WHEN isnan(throughput_mbps) THEN NULL ELSE throughput_mbps END AS throughput_mbps,
+       network_drop
+FROM {_LIMITED_SQL}
+WHERE {_BREAKS_LIMITS_SQL}
+"""
+
+SITE_TIER_HEALTH_SQL = f"""
+SELECT sla_tier,
+       DATE '1970-01-01' + CAST(floor(epoch_us(arrival_time) / 86400000000) AS INTEGER) AS arrival_date,
+       CAST(count(*) AS BIGINT) AS readings,
+       CAST(count(*) FILTER (WHERE coalesce(NOT isnan(latency_ms) AND latency_ms > 150, false)
+                              OR coalesce(NOT isnan(packet_loss_pct) AND packet_loss_pct > 3, false)
+                              OR coalesce(NOT isnan(throughput_mbps) AND throughput_mbps < 5, false)
+                              OR coalesce(network_drop, false)) AS BIGINT) AS anomalous_default,
+       CAST(count(*) FILTER (WHERE {_BREAKS_LIMITS_SQL}) AS BIGINT) AS anomalous_tuned
+FROM {_LIMITED_SQL}
+GROUP BY ALL
+"""

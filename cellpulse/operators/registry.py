@@ -67,7 +67,7 @@ def silent_sites(readings: DataFrame, sites: DataFrame) -> DataFrame:
     step = F.expr(f"INTERVAL {MICROS_PER_HOUR // 1_000_000} SECONDS")
     hours = sites.select("site_id", "sla_tier", F.explode(F.sequence(first, last, step)).alias("hour_start"))
     reporting = readings.select("site_id", utc_hour_start("arrival_time").alias("hour_start")).distinct()
-    return hours.join(reporting, ["site_id", "hour_start"], "left_anti")
+    return hours.join(reporting, ["site_id", "hour_start"], "left_anti").select("site_id", "sla_tier", "hour_start")
 
 
 # DuckDB statements of two registry checks over the stored tables, used in tests.
@@ -87,3 +87,26 @@ FROM (SELECT site_id, city, lat, lon, count(*) AS n
 GROUP BY site_id
 HAVING count(*) >= 2
 """
+
+ENRICH_SITES_SQL = """
+SELECT r.record_id, r.site_id, r.arrival_time, s.city, s.lat, s.lon, s.sla_tier, s.network_types
+FROM signal_readings r LEFT JOIN cell_sites s ON r.site_id = s.site_id
+"""
+
+UNSUPPORTED_NETWORK_READINGS_SQL = """
+SELECT r.record_id, r.site_id, r.network_type, s.network_types AS served, r.arrival_time
+FROM signal_readings r JOIN cell_sites s ON r.site_id = s.site_id
+WHERE r.network_type IS NOT NULL AND NOT list_contains(s.network_types, r.network_type)
+"""
+
+SILENT_SITES_SQL = """
+WITH span AS (
+  SELECT floor(epoch_us(min(arrival_time)) / 3600000000) AS h0,
+         floor(epoch_us(max(arrival_time)) / 3600000000) AS h1
+  FROM signal_readings),
+hours AS (SELECT CAST(h AS BIGINT) AS h FROM span, range(CAST(h0 AS BIGINT), CAST(h1 AS BIGINT) + 1) t(h)),
+seen AS (SELECT DISTINCT site_id, CAST(floor(epoch_us(arrival_time) / 3600000000) AS BIGINT) AS h FROM signal_readings)
+SELECT s.site_id, s.sla_tier, to_timestamp(hours.h * 3600) AS hour_start
+FROM cell_sites s CROSS JOIN hours
+WHERE NOT EXISTS (SELECT 1 FROM seen WHERE seen.site_id = s.site_id AND seen.h = hours.h)
+"""

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.text import decimal_text
-from ..functions.times import parse_event_time
+from ..functions.times import EVENT_TIME_SQL, parse_event_time
 from ..schema import ANOMALY_COLUMNS
 
 
@@ -113,7 +113,6 @@ def with_breaches(readings: DataFrame, thresholds: Thresholds | None = None, nam
 
 
 # DuckDB statement of the anomaly filter over the stored readings, used in tests.
-# The event time is left out: DuckDB reads ISO text with other rules.
 ANOMALIES_SQL = """
 SELECT record_id, site_id, city,
        CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
@@ -121,7 +120,8 @@ SELECT record_id, site_id, city,
        CASE WHEN isnan(latency_ms) THEN NULL ELSE latency_ms END AS latency_ms,
        CASE WHEN isnan(packet_loss_pct) THEN NULL ELSE packet_loss_pct END AS packet_loss_pct,
        CASE WHEN isnan(throughput_mbps) THEN NULL ELSE throughput_mbps END AS throughput_mbps,
-       network_drop
+       network_drop,
+       """ + EVENT_TIME_SQL + """ AS event_time
 FROM signal_readings
 WHERE coalesce(NOT isnan(latency_ms) AND latency_ms > 150, false)
    OR coalesce(NOT isnan(packet_loss_pct) AND packet_loss_pct > 3, false)

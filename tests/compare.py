@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
@@ -20,6 +22,12 @@ def _norm_value(v):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_datetime64().astype("datetime64[us]")
+    if isinstance(v, dt.datetime):
+        return _norm_value(pd.Timestamp(v))
+    if isinstance(v, dt.date):
+        return np.datetime64(v, "D").astype("datetime64[us]")
+    if isinstance(v, np.generic):
+        return v.item() if not isinstance(v, np.datetime64) else v.astype("datetime64[us]")
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(v.tolist())
     if isinstance(v, list):
