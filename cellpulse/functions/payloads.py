@@ -59,21 +59,27 @@ def _spark_type(field: str) -> str:
     return "boolean"
 
 
-def reading_struct(wrapped) -> Column:
-    """Struct of ``accepted`` and the thirteen typed fields from ``variant_of_payload``."""
+# The thirteen fields with their Spark types, for reading values with from_json.
+READING_DDL = ", ".join(f"{f} {_spark_type(f)}" for f in READING_FIELDS)
+
+
+def reading_struct(wrapped, text) -> Column:
+    """Struct of ``accepted`` and the thirteen typed fields of one payload.
+
+    ``wrapped`` is ``variant_of_payload(text)``: it decides acceptance (exactly
+    one object, each present field of its JSON type).  The values come from one
+    typed ``from_json`` of the text, which is cheaper than thirteen variant
+    lookups and gives the same values on accepted payloads; the bare NaN
+    literal reads as a NaN double, which callers turn into null.
+    """
     wrapped = _col(wrapped)
     obj = F.variant_get(wrapped, "$[0]", "variant")
     single = wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
     is_object = F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
-    checks = [single, is_object]
-    values = []
+    accepted = single & is_object
     for field in READING_FIELDS:
-        path = f"$.{field}"
-        kind = F.schema_of_variant(F.variant_get(obj, path, "variant"))
-        checks.append(_type_ok(field, kind))
-        values.append(F.try_variant_get(obj, path, _spark_type(field)).alias(field))
-    accepted = checks[0]
-    for c in checks[1:]:
-        accepted = accepted & c
+        kind = F.schema_of_variant(F.variant_get(obj, f"$.{field}", "variant"))
+        accepted = accepted & _type_ok(field, kind)
     accepted = F.coalesce(accepted, F.lit(False))
-    return F.struct(accepted.alias("accepted"), *values)
+    values = F.from_json(_col(text), READING_DDL, {"allowNonNumericNumbers": "true"})
+    return F.struct(accepted.alias("accepted"), *[values.getField(f).alias(f) for f in READING_FIELDS])

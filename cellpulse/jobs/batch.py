@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.times import utc_date
 from ..operators import alerts as alert_ops
 from ..operators import cities, episodes, health, limits, regions, registry, reports, rules
-from ..operators.dedup import dedup_readings, redelivered_readings
+from ..operators.dedup import dedup_readings, first_arrivals, redelivered_readings
 from ..plans.views import register_views, view_row_counts
 from ..sources import archive, envelopes, payloads, producer
 from ..sources.tables import load
@@ -48,9 +48,15 @@ def signal_heatmap(spark, folder, cell_deg: float = 0.1, window: str = "5 minute
     return health.signal_heatmap(_readings(spark, folder), cell_deg=cell_deg, window=window)
 
 
+HEALTH_INPUT = ("record_id", "site_id", "city", "latency_ms", "throughput_mbps", "packet_loss_pct", "network_drop", "arrival_time")
+
+
 def site_health_dedup(spark, folder):
-    """Site health counting each record id once (earliest arrival)."""
-    return health.site_health(dedup_readings(_readings(spark, folder)))
+    """Site health counting each record id once (earliest arrival).
+
+    Only the columns health needs are carried through the shuffle on record_id.
+    """
+    return health.site_health(first_arrivals(_readings(spark, folder).select(*HEALTH_INPUT)))
 
 
 def site_degraded_minutes(spark, folder):

@@ -76,7 +76,7 @@ def parsed_records(objects: DataFrame) -> DataFrame:
     """Archive records with ``accepted`` and their typed fields."""
     rec = split_records(objects.select("object_key", "year", "month", "day", "body"))
     rec = rec.withColumn("_wrapped", variant_of_payload(F.col("record")))
-    rec = rec.withColumn("_reading", reading_struct("_wrapped")).drop("_wrapped")
+    rec = rec.withColumn("_reading", reading_struct("_wrapped", F.col("record"))).drop("_wrapped")
     keep = [c for c in rec.columns if c != "_reading"]
     rec = rec.select(*keep, F.inline(F.array(F.struct(F.col("_reading").alias("_reading")))))
     return rec.select(*keep, F.col("_reading.accepted").alias("accepted"), *typed_reading_columns())

@@ -59,7 +59,7 @@ def parsed_elements(batches: DataFrame, payload_col: str = "payload", outer: boo
     """Envelope elements with ``data``, decoded ``value``, ``accepted`` and the typed reading."""
     el = envelope_elements(batches, payload_col, outer=outer).withColumn("value", decode_base64_text(F.col("data")))
     el = el.withColumn("_wrapped", variant_of_payload(F.col("value")))
-    el = el.withColumn("_reading", reading_struct("_wrapped")).drop("_wrapped")
+    el = el.withColumn("_reading", reading_struct("_wrapped", F.col("value"))).drop("_wrapped")
     keep = [c for c in el.columns if c != "_reading"]
     el = el.select(*keep, F.inline(F.array(F.struct(F.col("_reading").alias("_reading")))))
     accepted = F.col("value").isNotNull() & F.col("_reading.accepted")

@@ -23,7 +23,7 @@ def with_parsed_payload(raw: DataFrame, value_col: str = "value", name: str = "_
     would copy the JSON parse into the filter and parse every payload twice.
     """
     parsed = raw.withColumn("_wrapped", variant_of_payload(F.col(value_col)))
-    parsed = parsed.withColumn(name, reading_struct("_wrapped")).drop("_wrapped")
+    parsed = parsed.withColumn(name, reading_struct("_wrapped", F.col(value_col))).drop("_wrapped")
     keep = [c for c in parsed.columns if c != name]
     return parsed.select(*keep, F.inline(F.array(F.struct(F.col(name).alias(name)))))
 

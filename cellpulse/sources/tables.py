@@ -9,9 +9,32 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the scan yields fewer tasks than cores.
+
+    A large table is read as many file splits and is returned unchanged; a
+    table stored as a few large row groups would otherwise leave most cores
+    idle during per-row work such as JSON parsing.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Tables of raw text whose rows need heavy per-row parsing.
+TEXT_TABLES = ("signal_raw", "delivery_batches", "archive_objects")
+
+
 def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read ``<folder>/<name>.parquet`` as a batch DataFrame."""
-    return spark.read.parquet(table_path(folder, name))
+    """Read ``<folder>/<name>.parquet`` as a batch DataFrame.
+
+    Raw text tables are spread over the cores (see ``spread``); typed tables
+    are aggregated where they are read, with partial aggregation before any
+    shuffle, so they are left as scanned.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def load_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

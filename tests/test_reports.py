@@ -200,3 +200,15 @@ def test_views_answer_sql(spark, odd):
     assert counts["readings"] == load(spark, odd, "signal_readings").count()
     assert counts["anomalies"] == counts["alerts"]
     assert spark.sql("SELECT count(*) FROM site_health").first()[0] == counts["site_health"]
+
+
+def test_site_health_dedup_is_site_health_of_dedup(spark, odd):
+    from cellpulse.operators import health
+    from cellpulse.operators.dedup import dedup_readings
+
+    got = batch.site_health_dedup(spark, odd)
+    want = health.site_health(dedup_readings(load(spark, odd, "signal_readings")))
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
+    alerts_once = batch.alerts_dedup(spark, odd)
+    assert alerts_once.count() == alerts_once.select("record_id").distinct().count()
