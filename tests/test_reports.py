@@ -212,3 +212,17 @@ def test_site_health_dedup_is_site_health_of_dedup(spark, odd):
     assert got.exceptAll(want).count() == 0
     alerts_once = batch.alerts_dedup(spark, odd)
     assert alerts_once.count() == alerts_once.select("record_id").distinct().count()
+
+
+def test_dense_regions_join_a_long_chain_of_cells(spark):
+    """A 400-cell diagonal chain is one region however long it is; a far cell is its own."""
+    from cellpulse.schema import STORED_READING_SCHEMA
+    import datetime as dt
+
+    at = dt.datetime(2024, 1, 1)
+    rows = [(f"c{i}", None, f"S{i}", "C", round(i * 0.1 + 0.05, 4), round(i * 0.1 + 0.05, 4), "4G", 10.0, 100.0, 0.1, 50.0, 2.0, False, at) for i in range(400)]
+    rows.append(("far", None, "FAR", "C", -50.05, 120.05, "4G", 10.0, 100.0, 0.1, 50.0, 2.0, False, at))
+    got = regions.dense_region_clusters(spark.createDataFrame(rows, STORED_READING_SCHEMA)).toPandas()
+    assert got["region_id"].nunique() == 2
+    chain = got[got["site_id"] != "FAR"]
+    assert chain["region_id"].nunique() == 1 and (chain["region_cells"] == 400).all()
