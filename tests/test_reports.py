@@ -54,8 +54,8 @@ def test_degradation_episodes_match_a_sorted_scan(spark, request, which):
     folder = request.getfixturevalue(which)
     want = brute_episodes(_anomalous_pdf(spark, folder))
     readings = load(spark, folder, "signal_readings")
-    # Small chunks force episodes to cross chunk boundaries.
-    assert _episode_rows(episodes.degradation_episodes(readings, chunk_seconds=600)) == want
+    # Small chunks make episodes span many chunks.
+    assert _episode_rows(episodes.degradation_episodes(readings, chunk_seconds=7)) == want
     assert _episode_rows(episodes.degradation_episodes(readings)) == want
     assert _episode_rows(episodes.degradation_episodes_by_session(readings)) == want
 
