@@ -2,25 +2,19 @@
 
 from __future__ import annotations
 
-import unicodedata
 from functools import lru_cache
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import utc_hour_start
+from ..functions.workers import clean_city_names
 from .rules import Thresholds, is_anomalous, nan_to_null
 
 
-def _clean_names(city: pd.Series) -> pd.Series:
-    """NFC form, surrounding white space removed, lower case; null stays null."""
-    return city.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
-
-
 @lru_cache(maxsize=None)
 def _city_key_udf():
-    return F.pandas_udf(_clean_names, "string")
+    return F.pandas_udf(clean_city_names, "string")
 
 
 def city_key(city) -> F.Column:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from ..functions.workers import first_sighting
 from ..operators import alerts as alert_ops
 from ..operators import episodes, health, rules
 from ..operators.dedup import DEDUP_COLUMNS, typed_readings
@@ -162,38 +163,33 @@ def start_alerts(readings: DataFrame, alerts_path: str, counters_path: str, chec
     return _batch_sink("alerts", checkpoint, trigger, src, write)
 
 
-def _first_sighting(key, frames, state):
-    """Emit a record_id's earliest row the first time the id is seen; nothing afterwards."""
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    best = None
-    for pdf in frames:
-        row = pdf.loc[[pdf["arrival_time"].idxmin()]]
-        if best is None or row["arrival_time"].iloc[0] < best["arrival_time"].iloc[0]:
-            best = row
-    state.update((True,))
-    yield best
+# Timestamp text with every microsecond and the offset, for an exact JSON round trip.
+_MICROS_UTC = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def dedup_stream(readings: DataFrame) -> DataFrame:
     """Each record_id once, at its first arrival, remembered for the whole run.
 
-    Seen ids live in the streaming state store, keyed and partitioned by
-    record_id, so a micro-batch looks up only its own ids and the memory
-    survives restarts through the checkpoint.  Within a micro-batch the copy
-    with the least arrival_time is kept.
+    Seen ids live in the streaming state store as one flag per id, keyed and
+    partitioned by record_id, so a micro-batch looks up only its own ids and
+    the memory survives restarts through the checkpoint.  Within a micro-batch
+    the copy with the least arrival_time is kept.  The Python step sees only
+    the id, the arrival time and the reading packed as JSON; the row is
+    unpacked again inside the JVM.
     """
-    typed = typed_readings(readings)
-    schema = typed.select(*DEDUP_COLUMNS).schema
-    return typed.select(*DEDUP_COLUMNS).groupBy("record_id").applyInPandasWithState(
-        _first_sighting,
-        outputStructType=schema,
+    typed = typed_readings(readings).select(*DEDUP_COLUMNS)
+    schema = typed.schema
+    packing = {"ignoreNullFields": "false", "timestampFormat": _MICROS_UTC}
+    narrow = typed.select("record_id", F.unix_micros("arrival_time").alias("t"), F.to_json(F.struct(*DEDUP_COLUMNS), packing).alias("row"))
+    kept = narrow.groupBy("record_id").applyInPandasWithState(
+        first_sighting,
+        outputStructType="record_id string, t long, row string",
         stateStructType="seen boolean",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
+    unpacked = kept.select(F.from_json("row", schema, {"timestampFormat": _MICROS_UTC}).alias("r"))
+    return unpacked.select(*[F.col(f"r.{c}").alias(c) for c in DEDUP_COLUMNS])
 
 
 def start_dedup(readings: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
