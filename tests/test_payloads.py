@@ -160,3 +160,24 @@ def test_envelopes_against_python_decoding(spark, request, which):
     assert got == want
     rejects = {(r.request_id, r.element_index) for r in envelopes.envelope_rejects(batches).collect()}
     assert rejects == {k for k, v in want.items() if python_reading(v) is None}
+
+
+def test_raw_reader_forms(spark, odd, scratch_dir):
+    from cellpulse.sources.raw import RAW_COLUMNS, read_raw
+
+    table = read_raw(spark, "parquet", f"{odd}/signal_raw.parquet")
+    assert tuple(table.columns) == RAW_COLUMNS
+    assert table.count() == load(spark, odd, "signal_raw").count()
+    # Made-up payload lines for the test.
+    lines = spark.createDataFrame([('{"site_id": "A", "network_drop": true}',), ("{",)], "value string")
+    lines.coalesce(1).write.text(f"{scratch_dir}/lines")
+    text = read_raw(spark, "text", f"{scratch_dir}/lines")
+    assert tuple(text.columns) == RAW_COLUMNS
+    assert text.where("arrival_time IS NULL").count() == 0
+    parsed = payloads.parse_readings(text)
+    assert parsed.count() == 1
+    stream = read_raw(spark, "text", f"{scratch_dir}/lines", streaming=True)
+    assert stream.isStreaming and tuple(stream.columns) == RAW_COLUMNS
+    q = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/ck").trigger(availableNow=True).start(f"{scratch_dir}/out")
+    q.awaitTermination()
+    assert spark.read.parquet(f"{scratch_dir}/out").count() == 2
