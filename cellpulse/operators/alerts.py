@@ -103,3 +103,39 @@ SELECT to_timestamp(floor(epoch_us(arrival_time) / 5000000) * 5) AS interval_sta
 FROM signal_readings
 GROUP BY ALL
 """
+
+# DuckDB statements of the breach list and the alert text over the stored
+# readings, used in tests.  DuckDB prints a double as its shortest round-trip
+# decimal, which is the text the alerts use.
+_BREACH_LIST_SQL = """list_filter([
+         CASE WHEN NOT isnan(latency_ms) AND latency_ms > 150
+              THEN 'High latency: ' || CAST(latency_ms AS VARCHAR) || ' ms (threshold 150.0 ms)' END,
+         CASE WHEN NOT isnan(packet_loss_pct) AND packet_loss_pct > 3
+              THEN 'High packet loss: ' || CAST(packet_loss_pct AS VARCHAR) || '% (threshold 3.0%)' END,
+         CASE WHEN NOT isnan(throughput_mbps) AND throughput_mbps < 5
+              THEN 'Low throughput: ' || CAST(throughput_mbps AS VARCHAR) || ' Mbps (min 5.0 Mbps)' END,
+         CASE WHEN network_drop THEN 'Network drop detected' END], lambda x: x IS NOT NULL)"""
+
+BREACHES_SQL = f"""
+SELECT record_id, arrival_time, {_BREACH_LIST_SQL} AS breaches
+FROM signal_readings
+"""
+
+ALERT_MESSAGES_SQL = f"""
+SELECT record_id, site_id, breaches,
+       substring('[Signal Alert] ' || coalesce(site_id, 'unknown-site') || ' - '
+                 || CAST(len(breaches) AS VARCHAR) || ' issue(s) detected', 1, 100) AS subject,
+       array_to_string(list_concat(
+         ['Site: ' || coalesce(site_id, 'unknown-site') || ' (' || coalesce(city, 'unknown city') || ')',
+          'Timestamp: ' || coalesce(timestamp, 'None'),
+          'Network type: ' || coalesce(network_type, 'None'),
+          '',
+          'Issues:'],
+         list_transform(breaches, lambda b: '  - ' || b)), chr(10)) AS message
+FROM (SELECT *, {_BREACH_LIST_SQL} AS breaches FROM signal_readings)
+WHERE len(breaches) > 0
+"""
+
+ALERTS_FROM_LATEST_SQL = ALERT_MESSAGES_SQL.replace(
+    "WHERE len(breaches) > 0", "WHERE len(breaches) > 0 AND arrival_time >= TIMESTAMPTZ '2024-03-01 00:00:00+00'"
+)
