@@ -121,3 +121,27 @@ SELECT sla_tier,
 FROM {_LIMITED_SQL}
 GROUP BY ALL
 """
+
+_LIMIT_BREACHES_SQL = """list_filter([
+         CASE WHEN NOT isnan(latency_ms) AND latency_ms > latency_limit
+              THEN 'High latency: ' || CAST(latency_ms AS VARCHAR) || ' ms (threshold ' || CAST(latency_limit AS VARCHAR) || ' ms)' END,
+         CASE WHEN NOT isnan(packet_loss_pct) AND packet_loss_pct > loss_limit
+              THEN 'High packet loss: ' || CAST(packet_loss_pct AS VARCHAR) || '% (threshold ' || CAST(loss_limit AS VARCHAR) || '%)' END,
+         CASE WHEN NOT isnan(throughput_mbps) AND throughput_mbps < throughput_limit
+              THEN 'Low throughput: ' || CAST(throughput_mbps AS VARCHAR) || ' Mbps (min ' || CAST(throughput_limit AS VARCHAR) || ' Mbps)' END,
+         CASE WHEN network_drop THEN 'Network drop detected' END], lambda x: x IS NOT NULL)"""
+
+ALERTS_BY_NETWORK_TYPE_SQL = f"""
+SELECT record_id, site_id, breaches,
+       substring('[Signal Alert] ' || coalesce(site_id, 'unknown-site') || ' - '
+                 || CAST(len(breaches) AS VARCHAR) || ' issue(s) detected', 1, 100) AS subject,
+       array_to_string(list_concat(
+         ['Site: ' || coalesce(site_id, 'unknown-site') || ' (' || coalesce(city, 'unknown city') || ')',
+          'Timestamp: ' || coalesce(timestamp, 'None'),
+          'Network type: ' || coalesce(network_type, 'None'),
+          '',
+          'Issues:'],
+         list_transform(breaches, lambda b: '  - ' || b)), chr(10)) AS message
+FROM (SELECT *, {_LIMIT_BREACHES_SQL} AS breaches FROM {_LIMITED_SQL})
+WHERE len(breaches) > 0
+"""
