@@ -36,3 +36,19 @@ def test_city_cleaner_runs_after_partial_aggregation(spark, small):
     plan = _plan(batch.city_health_normalized(spark, small))
     python_at = plan.index("ArrowEvalPython")
     assert "HashAggregate" in plan[python_at:]
+
+
+def test_broadcast_only_below_the_size_bound(spark, small):
+    from cellpulse.plans.joins import bounded_broadcast
+    from cellpulse.sources.tables import load
+
+    sites = load(spark, small, "cell_sites")
+    readings = load(spark, small, "signal_readings").select("site_id")
+    small_plan = _plan(readings.join(bounded_broadcast(sites), "site_id"))
+    assert "BroadcastHashJoin" in small_plan
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        capped = _plan(readings.join(bounded_broadcast(sites, max_bytes=100), "site_id"))
+        assert "BroadcastHashJoin" not in capped
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
