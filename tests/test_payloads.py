@@ -181,3 +181,12 @@ def test_raw_reader_forms(spark, odd, scratch_dir):
     q = stream.writeStream.format("parquet").option("checkpointLocation", f"{scratch_dir}/ck").trigger(availableNow=True).start(f"{scratch_dir}/out")
     q.awaitTermination()
     assert spark.read.parquet(f"{scratch_dir}/out").count() == 2
+
+
+def test_publish_writes_keyed_rows_or_prints_them(spark, small, scratch_dir, capsys):
+    encoded = producer.encode_readings(load(spark, small, "signal_readings"))
+    producer.publish(encoded, f"{scratch_dir}/out")
+    back = spark.read.json(f"{scratch_dir}/out")
+    assert sorted(back.columns) == ["key", "value"]
+    assert back.count() == encoded.count()
+    producer.publish(encoded, dry_run=True, show_rows=3)
