@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -152,13 +152,19 @@ def start_alerts(readings: DataFrame, alerts_path: str, counters_path: str, chec
     filter, so a batch without alerts still reports what it processed.
     """
     src = readings if start_at is None else readings.where(F.col("arrival_time") >= F.lit(start_at).cast("timestamp"))
+    spark = readings.sparkSession
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.agg(*alert_ops.alert_counters(thresholds))
-        _overwrite_batch(counts, counters_path, batch_id)
-        rendered = alert_ops.alerts(batch, thresholds)
+        # The counters are observed on the way into the alert filter, so the
+        # micro-batch is read once for both the counters and the alerts.
+        seen = Observation(f"alert-counters-{batch_id}")
+        rendered = alert_ops.alerts(batch.observe(seen, *alert_ops.alert_counters(thresholds)), thresholds)
         _overwrite_batch(rendered, alerts_path, batch_id)
-        deliver(rendered, sender)
+        counts = seen.get
+        counters = spark.createDataFrame([(int(counts.get("processed", 0)), int(counts.get("alerted", 0)))], "processed bigint, alerted bigint")
+        _overwrite_batch(counters, counters_path, batch_id)
+        stored = spark.read.parquet(alerts_path).where(F.col("batch_id") == F.lit(batch_id))
+        deliver(stored, sender)
 
     return _batch_sink("alerts", checkpoint, trigger, src, write)
 
