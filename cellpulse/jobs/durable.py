@@ -11,7 +11,8 @@ from ..operators import alerts as alert_ops
 from ..operators.dedup import DEDUP_COLUMNS, typed_readings
 from ..plans.storage import run_folder
 from ..sources import alert_sink as alert_table
-from ..sources import archive, history, payloads
+from ..operators import rules
+from ..sources import archive, envelopes, history, payloads
 from ..sources.keyed_table import RecordTable
 from ..sources.tables import load
 
@@ -76,3 +77,39 @@ def alert_sink(spark: SparkSession, folder: str, out: str | None = None, sender=
     stored = alert_table.read_alerts(spark, out)
     alert_table.deliver(stored, sender)
     return stored.select("record_id", "site_id", "breaches", "subject", "message")
+
+
+ENVELOPE_ALERT_COLUMNS = ("request_id", "element_index", "record_id", "site_id", "breaches", "subject", "message")
+
+
+def envelope_alert_job(spark: SparkSession, folder: str, out: str | None = None, sender=None):
+    """The alert function over invocation batches, with every product it keeps.
+
+    Elements are decoded and parsed once (the parse is persisted for the run).
+    Alerts go to an alerts table, rejected elements with their raw data to a
+    quarantine, and per-invocation processed / alerted / rejected counters to a
+    table of their own, each partitioned by the invocation date so a rerun
+    replaces rather than repeats.  Alerts are then handed to ``sender``, keyed
+    by record_id.  Returns the alerts table as read back.
+    """
+    out = out or run_folder(spark, "envelope-alerts")
+    batches = load(spark, folder, "delivery_batches").withColumn("invocation_date", F.date_format(utc_date("invoked_at"), "yyyy-MM-dd"))
+    elements = envelopes.parsed_elements(batches, outer=True).persist()
+    try:
+        present = F.col("element_index").isNotNull()
+        accepted = elements.where(present & F.col("accepted"))
+        rendered = alert_ops.alerts(accepted, keys=("invocation_date", "request_id", "element_index"))
+        alert_table.write_alerts(rendered, f"{out}/alerts", "invocation_date")
+        rejects = elements.where(present & ~F.col("accepted")).select("invocation_date", "request_id", "element_index", "data")
+        alert_table.write_alerts(rejects, f"{out}/rejects", "invocation_date")
+        counters = elements.groupBy("invocation_date", "request_id").agg(
+            F.count_if(present).alias("processed"),
+            F.count_if(present & F.col("accepted") & rules.is_anomalous()).alias("alerted"),
+            F.count_if(present & ~F.col("accepted")).alias("rejected"),
+        )
+        alert_table.write_alerts(counters, f"{out}/counters", "invocation_date")
+    finally:
+        elements.unpersist()
+    stored = alert_table.read_alerts(spark, f"{out}/alerts")
+    alert_table.deliver(stored, sender)
+    return stored.select(*ENVELOPE_ALERT_COLUMNS)
