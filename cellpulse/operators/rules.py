@@ -113,7 +113,8 @@ def with_breaches(readings: DataFrame, thresholds: Thresholds | None = None, nam
 
 
 # DuckDB statement of the anomaly filter over the stored readings, used in tests.
-ANOMALIES_SQL = """
+# The limits are filled in by ``str.format``: latency, packet loss, throughput.
+_ANOMALIES_WITH_LIMITS_SQL = """
 SELECT record_id, site_id, city,
        CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
        CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon,
@@ -121,10 +122,15 @@ SELECT record_id, site_id, city,
        CASE WHEN isnan(packet_loss_pct) THEN NULL ELSE packet_loss_pct END AS packet_loss_pct,
        CASE WHEN isnan(throughput_mbps) THEN NULL ELSE throughput_mbps END AS throughput_mbps,
        network_drop,
-       """ + EVENT_TIME_SQL + """ AS event_time
+       {event_time} AS event_time
 FROM signal_readings
-WHERE coalesce(NOT isnan(latency_ms) AND latency_ms > 150, false)
-   OR coalesce(NOT isnan(packet_loss_pct) AND packet_loss_pct > 3, false)
-   OR coalesce(NOT isnan(throughput_mbps) AND throughput_mbps < 5, false)
+WHERE coalesce(NOT isnan(latency_ms) AND latency_ms > {latency}, false)
+   OR coalesce(NOT isnan(packet_loss_pct) AND packet_loss_pct > {loss}, false)
+   OR coalesce(NOT isnan(throughput_mbps) AND throughput_mbps < {throughput}, false)
    OR coalesce(network_drop, false)
 """
+
+ANOMALIES_SQL = _ANOMALIES_WITH_LIMITS_SQL.format(event_time=EVENT_TIME_SQL, latency=150, loss=3, throughput=5)
+
+# The same filter with latency above 100 ms, loss above 2% or throughput below 10 Mbps.
+ANOMALIES_CUSTOM_THRESHOLDS_SQL = _ANOMALIES_WITH_LIMITS_SQL.format(event_time=EVENT_TIME_SQL, latency=100.0, loss=2.0, throughput=10.0)
