@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import utc_iso_text
-from .rules import Thresholds, breach_list, is_anomalous, limits_of
+from .rules import ANOMALIES_SQL, Thresholds, breach_list, is_anomalous, limits_of
 
 SUBJECT_LIMIT = 100
 
@@ -139,3 +139,14 @@ WHERE len(breaches) > 0
 ALERTS_FROM_LATEST_SQL = ALERT_MESSAGES_SQL.replace(
     "WHERE len(breaches) > 0", "WHERE len(breaches) > 0 AND arrival_time >= TIMESTAMPTZ '2024-03-01 00:00:00+00'"
 )
+
+# Alerts over anomaly rows: the Timestamp line prints event_time in UTC with six
+# fraction digits, and the Network type line prints None.
+ALERTS_FROM_ANOMALIES_SQL = (
+    ALERT_MESSAGES_SQL.replace(
+        "'Timestamp: ' || coalesce(timestamp, 'None')",
+        "'Timestamp: ' || coalesce(strftime(timezone('UTC', event_time), '%Y-%m-%dT%H:%M:%S.%f+00:00'), 'None')",
+    )
+    .replace("'Network type: ' || coalesce(network_type, 'None')", "'Network type: None'")
+    .replace("FROM signal_readings)", "FROM (" + ANOMALIES_SQL + "))")
+)

@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.times import parse_event_time, utc_date
+from ..functions.times import EVENT_TIME_SQL, parse_event_time, utc_date
 from ..schema import NUMBER_FIELDS, READING_FIELDS
+from .alerts import ALERT_MESSAGES_SQL
+from .health import SITE_HEALTH_SQL
 from .rules import nan_to_null
 
 DEDUP_COLUMNS = READING_FIELDS + ("event_time", "arrival_time")
@@ -61,3 +63,32 @@ FROM signal_readings
 GROUP BY record_id
 HAVING count(*) >= 2
 """
+
+
+# DuckDB statements of first arrivals and of the products computed on them,
+# used in tests.  Rows sharing a record_id's least arrival_time are copies, so
+# any one of them may be kept.
+_FIRST_ARRIVALS_CTE = """
+WITH first_arrivals AS (
+  SELECT * EXCLUDE (_rank)
+  FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY arrival_time) AS _rank FROM signal_readings)
+  WHERE _rank = 1)
+"""
+
+
+def _over_first_arrivals(sql: str) -> str:
+    """The statement ``sql`` read over first arrivals instead of every stored reading."""
+    if sql.count("FROM signal_readings") != 1:
+        raise ValueError("the statement must read signal_readings exactly once")
+    return _FIRST_ARRIVALS_CTE + sql.replace("FROM signal_readings", "FROM first_arrivals")
+
+
+DEDUP_READINGS_SQL = _over_first_arrivals(
+    "SELECT "
+    + ", ".join(f"CASE WHEN isnan({f}) THEN NULL ELSE {f} END AS {f}" if f in NUMBER_FIELDS else f for f in READING_FIELDS)
+    + f", {EVENT_TIME_SQL} AS event_time, arrival_time FROM signal_readings"
+)
+
+SITE_HEALTH_DEDUP_SQL = _over_first_arrivals(SITE_HEALTH_SQL)
+
+ALERTS_DEDUP_SQL = _over_first_arrivals(ALERT_MESSAGES_SQL)

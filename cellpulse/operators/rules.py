@@ -114,7 +114,16 @@ def with_breaches(readings: DataFrame, thresholds: Thresholds | None = None, nam
 
 # DuckDB statement of the anomaly filter over the stored readings, used in tests.
 # The limits are filled in by ``str.format``: latency, packet loss, throughput.
-_ANOMALIES_WITH_LIMITS_SQL = """
+_ANOMALY_FILTER_WITH_LIMITS_SQL = """(
+       coalesce(NOT isnan(latency_ms) AND latency_ms > {latency}, false)
+    OR coalesce(NOT isnan(packet_loss_pct) AND packet_loss_pct > {loss}, false)
+    OR coalesce(NOT isnan(throughput_mbps) AND throughput_mbps < {throughput}, false)
+    OR coalesce(network_drop, false))"""
+
+# The filter under the default limits: latency above 150 ms, loss above 3% or throughput below 5 Mbps.
+ANOMALY_FILTER_SQL = _ANOMALY_FILTER_WITH_LIMITS_SQL.format(latency=150, loss=3, throughput=5)
+
+_ANOMALIES_SQL = """
 SELECT record_id, site_id, city,
        CASE WHEN isnan(lat) THEN NULL ELSE lat END AS lat,
        CASE WHEN isnan(lon) THEN NULL ELSE lon END AS lon,
@@ -124,13 +133,13 @@ SELECT record_id, site_id, city,
        network_drop,
        {event_time} AS event_time
 FROM signal_readings
-WHERE coalesce(NOT isnan(latency_ms) AND latency_ms > {latency}, false)
-   OR coalesce(NOT isnan(packet_loss_pct) AND packet_loss_pct > {loss}, false)
-   OR coalesce(NOT isnan(throughput_mbps) AND throughput_mbps < {throughput}, false)
-   OR coalesce(network_drop, false)
+WHERE {condition}
 """
 
-ANOMALIES_SQL = _ANOMALIES_WITH_LIMITS_SQL.format(event_time=EVENT_TIME_SQL, latency=150, loss=3, throughput=5)
+ANOMALIES_SQL = _ANOMALIES_SQL.format(event_time=EVENT_TIME_SQL, condition=ANOMALY_FILTER_SQL)
 
 # The same filter with latency above 100 ms, loss above 2% or throughput below 10 Mbps.
-ANOMALIES_CUSTOM_THRESHOLDS_SQL = _ANOMALIES_WITH_LIMITS_SQL.format(event_time=EVENT_TIME_SQL, latency=100.0, loss=2.0, throughput=10.0)
+ANOMALIES_CUSTOM_THRESHOLDS_SQL = _ANOMALIES_SQL.format(
+    event_time=EVENT_TIME_SQL,
+    condition=_ANOMALY_FILTER_WITH_LIMITS_SQL.format(latency=100.0, loss=2.0, throughput=10.0),
+)

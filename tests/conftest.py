@@ -48,3 +48,31 @@ def odd(data_root):
 @pytest.fixture()
 def scratch_dir():
     return tempfile.mkdtemp(prefix="cellpulse-case-", dir="/tmp")
+
+
+@pytest.fixture(scope="session")
+def odd_single_earliest(odd):
+    """The odd tables with one row left wherever a record_id's earliest rows differ.
+
+    Products of first arrivals may keep any of a record_id's earliest rows, so
+    they are compared exactly only where that row is unique up to copies.
+    """
+    import duckdb
+
+    folder = tempfile.mkdtemp(prefix="cellpulse-odd-", dir="/tmp")
+    con = duckdb.connect()
+    for table in ("cell_sites", "threshold_overrides"):
+        con.execute(f"COPY (SELECT * FROM read_parquet('{odd}/{table}.parquet')) TO '{folder}/{table}.parquet' (FORMAT parquet)")
+    con.execute(
+        f"""
+        COPY (
+          SELECT * EXCLUDE (_earliest, _rank)
+          FROM (SELECT *,
+                       arrival_time = min(arrival_time) OVER (PARTITION BY record_id) AS _earliest,
+                       row_number() OVER (PARTITION BY record_id, arrival_time ORDER BY to_json(r)) AS _rank
+                FROM read_parquet('{odd}/signal_readings.parquet') r)
+          WHERE NOT _earliest OR _rank = 1
+        ) TO '{folder}/signal_readings.parquet' (FORMAT parquet)
+        """
+    )
+    return folder
