@@ -34,6 +34,11 @@ def site_health_event_time(spark, folder):
     return health.site_health(_readings(spark, folder), time_col="event_time")
 
 
+def site_health_sliding(spark, folder, window: str = "5 minutes", slide: str = "1 minute"):
+    """Site health over five-minute arrival windows starting every minute, for smoother dashboards."""
+    return health.site_health_sliding(_readings(spark, folder), window=window, slide=slide)
+
+
 def geo_density(spark, folder):
     """Readings per site location per five-minute arrival window."""
     return health.geo_density(_readings(spark, folder))

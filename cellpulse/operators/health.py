@@ -17,6 +17,8 @@ from ..functions.times import EVENT_TIME_SQL, parse_event_time
 from .rules import Thresholds, is_anomalous, nan_to_null
 
 SITE_HEALTH_WINDOW = "60 seconds"
+SLIDING_HEALTH_WINDOW = "5 minutes"
+SLIDING_HEALTH_SLIDE = "1 minute"
 GEO_DENSITY_WINDOW = "5 minutes"
 HEATMAP_WINDOW = "5 minutes"
 
@@ -49,6 +51,28 @@ def site_health(readings: DataFrame, time_col: str = "arrival_time", window: str
     return agg.select(*cols)
 
 
+def site_health_sliding(readings: DataFrame, window: str = SLIDING_HEALTH_WINDOW, slide: str = SLIDING_HEALTH_SLIDE, time_col: str = "arrival_time") -> DataFrame:
+    """Site health over sliding windows (five minutes every minute by default).
+
+    Each reading falls in window/slide overlapping windows; the expansion runs
+    inside the scan stage, before the partial aggregation, so the shuffle
+    carries one partial row per site, city and window per task.  Unlike
+    ``site_health`` the window columns are its true start and end.
+    """
+    df = _timed(readings, time_col)
+    agg = df.groupBy("site_id", "city", F.window(time_col, window, slide).alias("window")).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(nan_to_null("latency_ms")).alias("avg_latency_ms"),
+        F.avg(nan_to_null("throughput_mbps")).alias("avg_throughput"),
+        F.max(nan_to_null("packet_loss_pct")).alias("max_packet_loss"),
+        F.count_if(F.coalesce(F.col("network_drop"), F.lit(False))).alias("drop_count"),
+    )
+    return agg.select(
+        "site_id", "city", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
+        "readings", "avg_latency_ms", "avg_throughput", "max_packet_loss", "drop_count",
+    )
+
+
 def geo_density(readings: DataFrame, time_col: str = "arrival_time", window: str = GEO_DENSITY_WINDOW) -> DataFrame:
     """Readings per exact (site_id, lat, lon) per window; repeats and null metrics count."""
     df = _timed(readings, time_col)
@@ -96,6 +120,22 @@ FROM signal_readings
 GROUP BY ALL
 """
 
+# DuckDB statement of site health over five-minute windows starting every
+# minute: each reading lies in the windows starting 0 to 4 minutes before the
+# start of its own minute.
+SITE_HEALTH_SLIDING_SQL = """
+SELECT site_id, city, window_start, window_start + INTERVAL 5 MINUTE AS window_end,
+       CAST(count(*) AS BIGINT) AS readings,
+       avg(CASE WHEN isnan(latency_ms) THEN NULL ELSE latency_ms END) AS avg_latency_ms,
+       avg(CASE WHEN isnan(throughput_mbps) THEN NULL ELSE throughput_mbps END) AS avg_throughput,
+       max(CASE WHEN isnan(packet_loss_pct) THEN NULL ELSE packet_loss_pct END) AS max_packet_loss,
+       CAST(count(*) FILTER (WHERE network_drop) AS BIGINT) AS drop_count
+FROM (SELECT *, to_timestamp((floor(epoch_us(arrival_time) / 60000000) - minutes_back) * 60) AS window_start
+      FROM signal_readings, (SELECT unnest(range(5)) AS minutes_back)
+      WHERE arrival_time IS NOT NULL)
+GROUP BY site_id, city, window_start
+"""
+
 # DuckDB statement of geo density over the stored readings, used in tests.
 GEO_DENSITY_SQL = """
 SELECT site_id, lat, lon, CAST(count(*) AS INTEGER) AS reading_count,
