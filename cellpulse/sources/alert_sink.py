@@ -28,7 +28,7 @@ def write_alerts(alerts: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
-def deliver(alerts: DataFrame, sender: Sender | None) -> None:
+def deliver(alerts: DataFrame | None, sender: Sender | None) -> None:
     """Hand every alert to ``sender`` on the executors; log and skip when there is none."""
     if sender is None:
         log.info("no alert sender configured; alerts are stored but not delivered")

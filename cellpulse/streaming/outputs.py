@@ -163,8 +163,13 @@ def start_alerts(readings: DataFrame, alerts_path: str, counters_path: str, chec
         counts = seen.get
         counters = spark.createDataFrame([(int(counts.get("processed", 0)), int(counts.get("alerted", 0)))], "processed bigint, alerted bigint")
         _overwrite_batch(counters, counters_path, batch_id)
-        stored = spark.read.parquet(alerts_path).where(F.col("batch_id") == F.lit(batch_id))
-        deliver(stored, sender)
+        if sender is None:
+            deliver(None, None)
+        elif int(counts.get("alerted", 0)) > 0:
+            # Only this batch's folder is listed, so the cost stays flat as the table grows.
+            # A batch without alerts writes no folder, so there is nothing to send.
+            stored = spark.read.option("basePath", alerts_path).parquet(f"{alerts_path}/batch_id={batch_id}")
+            deliver(stored, sender)
 
     return _batch_sink("alerts", checkpoint, trigger, src, write)
 

@@ -117,3 +117,28 @@ def test_windowed_stream_emits_closed_windows_once_after_restart(spark, scratch_
     assert seen[1] == ["00:00:00"]
     assert seen[2] == ["00:00:00"]
     assert seen[3] == ["00:00:00", "00:01:00", "00:03:00"]
+
+
+def test_stream_alerts_send_every_alert_once_and_skip_batches_without_alerts(spark, odd, scratch_dir):
+    from cellpulse.operators import alerts as alert_ops
+
+    readings = load(spark, odd, "signal_readings")
+    landing = f"{scratch_dir}/landing"
+    # One file with only quiet readings, so one micro-batch raises no alert.
+    quiet = readings.where(~rules.is_anomalous()).limit(3)
+    quiet.coalesce(1).write.parquet(f"{landing}/a")
+    readings.coalesce(1).write.parquet(f"{landing}/b")
+    src = spark.readStream.schema(readings.schema).option("maxFilesPerTrigger", 1).option("recursiveFileLookup", "true").parquet(landing)
+    acc = spark.sparkContext.accumulator(0)
+
+    def sender(rows):
+        for _ in rows:
+            acc.add(1)
+
+    q = outputs.start_alerts(src, f"{scratch_dir}/alerts", f"{scratch_dir}/counters", f"{scratch_dir}/ck", outputs.DRAIN, sender=sender)
+    q.awaitTermination()
+    want = alert_ops.alerts(readings).count()
+    assert want > 0
+    assert acc.value == want
+    counters = spark.read.parquet(f"{scratch_dir}/counters").agg({"processed": "sum"}).first()[0]
+    assert counters == readings.count() + 3
