@@ -63,15 +63,9 @@ def _spark_type(field: str) -> str:
 READING_DDL = ", ".join(f"{f} {_spark_type(f)}" for f in READING_FIELDS)
 
 
-def reading_struct(wrapped, text) -> Column:
-    """Struct of ``accepted`` and the thirteen typed fields of one payload.
-
-    ``wrapped`` is ``variant_of_payload(text)``: it decides acceptance (exactly
-    one object, each present field of its JSON type).  The values come from one
-    typed ``from_json`` of the text, which is cheaper than thirteen variant
-    lookups and gives the same values on accepted payloads; the bare NaN
-    literal reads as a NaN double, which callers turn into null.
-    """
+def payload_accepted(wrapped) -> Column:
+    """True when ``wrapped`` (``variant_of_payload`` of the text) holds exactly
+    one object whose present reading fields each have their JSON type; never null."""
     wrapped = _col(wrapped)
     obj = F.variant_get(wrapped, "$[0]", "variant")
     single = wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
@@ -80,6 +74,16 @@ def reading_struct(wrapped, text) -> Column:
     for field in READING_FIELDS:
         kind = F.schema_of_variant(F.variant_get(obj, f"$.{field}", "variant"))
         accepted = accepted & _type_ok(field, kind)
-    accepted = F.coalesce(accepted, F.lit(False))
+    return F.coalesce(accepted, F.lit(False))
+
+
+def reading_struct(wrapped, text) -> Column:
+    """Struct of ``accepted`` and the thirteen typed fields of one payload.
+
+    ``wrapped`` is ``variant_of_payload(text)``: it decides acceptance.  The
+    values come from one typed ``from_json`` of the text, which is cheaper than
+    thirteen variant lookups and gives the same values on accepted payloads;
+    the bare NaN literal reads as a NaN double, which callers turn into null.
+    """
     values = F.from_json(_col(text), READING_DDL, {"allowNonNumericNumbers": "true"})
-    return F.struct(accepted.alias("accepted"), *[values.getField(f).alias(f) for f in READING_FIELDS])
+    return F.struct(payload_accepted(wrapped).alias("accepted"), *[values.getField(f).alias(f) for f in READING_FIELDS])

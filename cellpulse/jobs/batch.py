@@ -235,11 +235,11 @@ def rejected_payloads(spark, folder):
 
 def ingest_counts(spark, folder):
     raw = load(spark, folder, "signal_raw")
-    parsed = payloads.with_parsed_payload(raw)
-    return parsed.groupBy(utc_date("arrival_time").alias("arrival_date"), "shard_id").agg(
+    checked = payloads.with_acceptance(raw)
+    return checked.groupBy(utc_date("arrival_time").alias("arrival_date"), "shard_id").agg(
         F.count(F.lit(1)).alias("received"),
-        F.count_if(F.col("_reading.accepted")).alias("accepted"),
-        F.count_if(~F.col("_reading.accepted")).alias("rejected"),
+        F.count_if(F.col("_accepted")).alias("accepted"),
+        F.count_if(~F.col("_accepted")).alias("rejected"),
     )
 
 

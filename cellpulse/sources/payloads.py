@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.payloads import reading_struct, variant_of_payload
+from ..functions.payloads import payload_accepted, reading_struct, variant_of_payload
 from ..functions.times import parse_event_time
 from ..operators.rules import nan_to_null
 from ..schema import NUMBER_FIELDS, READING_FIELDS
@@ -28,6 +28,18 @@ def with_parsed_payload(raw: DataFrame, value_col: str = "value", name: str = "_
     return parsed.select(*keep, F.inline(F.array(F.struct(F.col(name).alias(name)))))
 
 
+def with_acceptance(raw: DataFrame, value_col: str = "value", name: str = "_accepted") -> DataFrame:
+    """Add only the boolean acceptance of each payload, without reading its values.
+
+    For counts and the quarantine, which never look at the typed fields, this
+    skips the typed JSON read of every payload.  Like ``with_parsed_payload``
+    it goes through a generator, so a later filter is not pushed under it.
+    """
+    checked = raw.withColumn("_wrapped", variant_of_payload(F.col(value_col)))
+    checked = checked.withColumn(name, payload_accepted("_wrapped")).drop("_wrapped")
+    return checked.select(*raw.columns, F.inline(F.array(F.struct(F.col(name).alias(name)))))
+
+
 def typed_reading_columns(struct_name: str = "_reading") -> list:
     """The thirteen fields (NaN as null) and the parsed event time, from the parse struct."""
     cols = []
@@ -61,8 +73,7 @@ def parse_readings(raw: DataFrame, value_col: str = "value", keep=("sequence_num
 
 def rejected_payloads(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """The input rows whose payload is not accepted, every column unchanged."""
-    parsed = with_parsed_payload(raw, value_col)
-    return parsed.where(~F.col("_reading.accepted")).select(*raw.columns)
+    return with_acceptance(raw, value_col).where(~F.col("_accepted")).select(*raw.columns)
 
 
 def split_accepted(raw: DataFrame, value_col: str = "value", keep=("sequence_number",)) -> tuple[DataFrame, DataFrame]:

@@ -52,3 +52,10 @@ def test_broadcast_only_below_the_size_bound(spark, small):
         assert "BroadcastHashJoin" not in capped
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_counts_and_quarantine_parse_each_payload_once_without_typed_values(spark, small):
+    for job in (batch.ingest_counts, batch.rejected_payloads):
+        plan = _plan(job(spark, small))
+        assert "jsontostructs" not in plan.lower() and "from_json" not in plan, job.__name__
+        assert plan.count("parseJson") == 1, job.__name__
