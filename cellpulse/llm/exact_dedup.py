@@ -12,6 +12,17 @@ from pyspark.sql import functions as F
 
 from .tables import stored
 
+#: What ``exact_duplicates`` returns where ids are distinct.
+EXACT_DUPLICATES_SQL = """
+SELECT doc_id,
+       max(doc_id) OVER same AS keep_id,
+       count(*) OVER same AS group_size,
+       doc_id = max(doc_id) OVER same AS kept,
+       sha256(coalesce(text, '')) AS text_sha256
+FROM documents
+WINDOW same AS (PARTITION BY coalesce(text, ''))
+"""
+
 
 def named(parts: DataFrame) -> DataFrame:
     """``parts`` (row, at, ..., part) with an integer name for each part that occurs more than once; else null.

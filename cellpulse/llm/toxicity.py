@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from .recurrent import GatedRecurrent
 from .words import Memo, alphanumeric_words
 
+#: Texts with at least this score are rejected.
+TOXIC_FROM = 0.3
+
 
 def character_runs(word: bytes) -> set[bytes]:
     """Runs of four bytes of the word with its ends marked; they never equal a word of their own."""
@@ -59,9 +62,13 @@ def windows_of(n_words: int, size: int, step: int) -> np.ndarray:
 
 
 class ToxicityModel:
-    """Scores a text by its most toxic window of ``size`` words; neighbours start ``step`` words apart."""
+    """Scores a text by its most toxic window of ``size`` words; neighbours start ``step`` words apart.
+
+    ``odds`` are those of label 1 among all texts.  The network learns from as
+    many toxic windows as others, so its answer is moved by them at the end.
+    """
 
-    def __init__(self, rows: Iterable[tuple[str | None, int]], size: int = 64, step: int = 48):
+    def __init__(self, rows: Iterable[tuple[str | None, int]], odds: float = 1.0, size: int = 64, step: int = 48):
         self.size, self.step = size, step
         read = [(alphanumeric_words(text), int(label)) for text, label in rows]
         self.evidence = WordEvidence((set(words), label) for words, label in read)
@@ -73,6 +80,7 @@ class ToxicityModel:
             for i, window in enumerate(telling):
                 inputs[: len(window), i] = window
             self.network.fit(inputs, mask, np.array([label for _, label in read], np.float32))
+            self.network.weights["bias"] += np.float32(math.log(odds))
 
     def _telling(self, words: list[bytes], label: int) -> np.ndarray:
         """The vectors of the window with the most evidence, as if this text had not been counted."""
@@ -128,10 +136,12 @@ def trained_model(docs: DataFrame, labels: DataFrame, most_rows: int = 2500) ->
     rows without a label are never read.
     """
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
+    seen = {row.toxic: row["count"] for row in usable.groupBy("toxic").count().collect()}
     by_hash = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows) for label in (0, 1)]
     sample = by_hash[0].union(by_hash[1])
     rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").collect()
-    return ToxicityModel((row.text, row.toxic) for row in sorted(rows, key=lambda row: (row.doc_id, row.text or "")))
+    ordered = sorted(rows, key=lambda row: (row.doc_id, row.text or ""))
+    return ToxicityModel(((row.text, row.toxic) for row in ordered), seen.get(1, 1) / seen.get(0, 1))
 
 
 def toxicity_score(model: ToxicityModel, text: Column) -> Column:
@@ -146,7 +156,7 @@ def toxicity_score(model: ToxicityModel, text: Column) -> Column:
     return score(text)
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC_FROM) -> DataFrame:
     """(doc_id, held_out, score, predicted) for each row of ``docs`` (doc_id, text).
 
     ``labels`` is (doc_id, toxic).  A null or empty text is scored as one window
