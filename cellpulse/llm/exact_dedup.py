@@ -27,11 +27,12 @@ WINDOW same AS (PARTITION BY coalesce(text, ''))
 def named(parts: DataFrame) -> DataFrame:
     """``parts`` (row, at, ..., part) with an integer name for each part that occurs more than once; else null.
 
-    Counting combines equal parts inside each task before they are moved, and
+    Equal parts meet in one task, which sorts its parts and numbers them; no
+    part is ever sampled to the driver, as a sort over all tasks would.  Counting combines equal parts inside each task before they are moved, and
     the join's hot parts are split by adaptive execution, as both sides are read anew.
     """
     repeated = parts.groupBy("part").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("part")
-    names = stored(repeated.sort("part").withColumn("name", F.monotonically_increasing_id()), "part_names")
+    names = stored(repeated.sortWithinPartitions("part").withColumn("name", F.monotonically_increasing_id()), "part_names")
     return parts.join(names, "part", "left").drop("part")
 
 
