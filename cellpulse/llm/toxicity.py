@@ -33,27 +33,33 @@ class WordEvidence:
     features = 3
 
     def __init__(self, texts: Iterable[tuple[set[bytes], int]]):
-        self.seen, self.size = (Counter(), Counter()), [0, 0]
+        seen, size = (Counter(), Counter()), [0, 0]
         runs = Memo(character_runs)
         for words, label in texts:
-            self.size[label] += 1
-            self.seen[label].update(words)
-            self.seen[label].update(set().union(*map(runs.__getitem__, words)))
-        for counts in self.seen:
-            for key in [k for k, n in counts.items() if n == 1 and len(k) > 4]:
-                if self.seen[0][key] + self.seen[1][key] < 2:
-                    del counts[key]
-
-    def log_odds(self, key: bytes, left_out: int | None = None) -> float:
-        """Smoothed log odds of label 1 given ``key``; ``left_out`` is the label of a text not to count."""
-        seen = [self.seen[label][key] - (left_out == label and self.seen[label][key] > 0) for label in (0, 1)]
-        spare = 1 / (sum(self.size) or 1)
-        share = [n / (size or 1) + spare for n, size in zip(seen, self.size, strict=True)]
-        return min(1.0, sum(seen) / 4) * math.log(share[1] / share[0])
+            size[label] += 1
+            seen[label].update(words)
+            seen[label].update(set().union(*map(runs.__getitem__, words)))
+        self.odds: dict[bytes, tuple[float, float, float]] = {}
+        for key in seen[0].keys() | seen[1].keys():
+            n = seen[0][key], seen[1][key]
+            if sum(n) > 1:
+                self.odds[key] = log_odds(*n, size), log_odds(n[0] - (n[0] > 0), n[1], size), log_odds(n[0], n[1] - (n[1] > 0), size)
+
+    def forget_parts(self) -> None:
+        """Keep only what new texts need."""
+        self.odds = {key: odds[:1] for key, odds in self.odds.items()}
 
     def vector(self, word: bytes, left_out: int | None = None) -> tuple[float, float, float]:
-        runs = [self.log_odds(run, left_out) for run in character_runs(word)]
-        return self.log_odds(word, left_out), max(runs), sum(runs) / len(runs)
+        """Evidence of a word; ``left_out`` is the label of a text that holds it and is not to count."""
+        part, unknown, odds = 0 if left_out is None else left_out + 1, (0.0, 0.0, 0.0), self.odds.get
+        runs = [odds(run, unknown)[part] for run in character_runs(word)]
+        return odds(word, unknown)[part], max(runs), sum(runs) / len(runs)
+
+
+def log_odds(n0: int, n1: int, size: list[int]) -> float:
+    """Smoothed log odds of label 1 given a key that ``n0`` and ``n1`` texts of the labels hold; few texts count less."""
+    spare = 1 / (sum(size) or 1)
+    return min(1.0, (n0 + n1) / 4) * math.log((n1 / (size[1] or 1) + spare) / (n0 / (size[0] or 1) + spare))
 
 
 def windows_of(n_words: int, size: int, step: int) -> np.ndarray:
@@ -81,6 +87,7 @@ class ToxicityModel:
                 inputs[: len(window), i] = window
             self.network.fit(inputs, mask, np.array([label for _, label in read], np.float32))
             self.network.weights["bias"] += np.float32(math.log(odds))
+        self.evidence.forget_parts()
 
     def _telling(self, words: list[bytes], label: int) -> np.ndarray:
         """The vectors of the window with the most evidence, as if this text had not been counted."""
@@ -93,7 +100,7 @@ class ToxicityModel:
 
     def scorer(self):
         """A function from texts to their scores; it remembers vectors of words for a while."""
-        vectors = Memo(self.evidence.vector)
+        vectors = Memo(lambda word: np.array(self.evidence.vector(word), np.float32).tobytes())
 
         def score(texts: Iterable[str | None], block: int = 4096) -> np.ndarray:
             owners, windows = [], []
@@ -111,7 +118,7 @@ class ToxicityModel:
 
             for i, text in enumerate(texts):
                 words = alphanumeric_words(text)
-                known = np.array(list(map(vectors.__getitem__, words)), np.float32).reshape(-1, WordEvidence.features)
+                known = np.frombuffer(b"".join(map(vectors.__getitem__, words)), np.float32).reshape(-1, WordEvidence.features)
                 for start in windows_of(len(words), self.size, self.step):
                     owners.append(i)
                     windows.append(known[start : start + self.size] if words else np.zeros((1, WordEvidence.features), np.float32))
