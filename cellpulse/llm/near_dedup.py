@@ -2,7 +2,7 @@
 
 Documents with the same set form one class, so copies are never compared.
 Classes that share a band of their signatures are candidates; each link is
-confirmed on the full sets, and linked classes are grouped by their least member.
+confirmed on the full sets, and linked classes are grouped by union-find.
 """
 
 import math
@@ -15,7 +15,6 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..operators.regions import connected_labels
 from .tables import stored
 from .words import Memo, spaced_words
 
@@ -148,26 +147,31 @@ def class_texts(docs: DataFrame, classes: DataFrame) -> DataFrame:
 def pairs_apart(shared: DataFrame, members: DataFrame, groups: DataFrame, percent: int, slots: int) -> DataFrame:
     """Pairs (a, b) of a bucket's classes that no link joins yet and that can still be similar enough.
 
-    The group of the bucket's hub needs no pairs within it.  A pair is left out
+    The bucket's largest group needs no pairs within it, its hub has met all
+    others, and a pair is formed only in the first bucket that its classes share.  A pair is left out
     where the sizes of the sets rule it out, or where more slots differ than the least
     similarity gives in all but about one of ten thousand cases.
     """
     share = percent / 100
     most_differing = math.floor(slots * (1 - share) + 3 * math.sqrt(slots * share * (1 - share)))
-    placed = stored(shared.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node")), "placed_buckets")
-    hubs = placed.where("node = hub").select("bucket", F.col("label").alias("hub_label"))
-    apart = placed.join(hubs, "bucket").where("label != hub_label").drop("hub_label")
-    mixed_buckets = placed.join(apart.select("bucket").distinct(), "bucket", "left_semi").where("node != hub")
+    placed = shared.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    sizes = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"))
+    flagged = placed.where("node != hub").join(main, "bucket").withColumn("apart", F.col("label") != F.col("main.label"))
+    apart = flagged.where("apart")
+    mixed_buckets = flagged.join(apart.select("bucket").distinct(), "bucket", "left_semi")
     sides = [
         side.join(members, "node").select(
-            "bucket", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "label", "n_shingles", "prints"))
+            "bucket", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "label", "apart", "n_shingles", "prints", "bands"))
         )
         for side, name in ((apart, "a"), (mixed_buckets, "b"))
     ]
     possible = (
         (F.col("label_a") != F.col("label_b"))
+        & (~F.col("apart_b") | (F.col("node_a") < F.col("node_b")))
         & (F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
         & (differing_slots(F.col("prints_a"), F.col("prints_b"), slots) <= most_differing)
+        & (F.array_intersect("bands_a", "bands_b")[0] == F.col("bucket"))
     )
     pairs = sides[0].join(sides[1].withColumnRenamed("bucket", "same_bucket"), (F.col("bucket") == F.col("same_bucket")) & possible)
     return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
@@ -202,11 +206,12 @@ def near_duplicates(
     texts = stored(class_texts(docs, members.join(shared, "node", "left_semi")), "candidate_texts")
 
     first = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
-    links = stored(confirmed(first, texts, shingle_words, percent), "links")
-    second = pairs_apart(shared, members, grouped(links), percent, slots)
-    links = stored(links.union(confirmed(second, texts, shingle_words, percent)), "links")
+    groups = grouped(stored(confirmed(first, texts, shingle_words, percent), "links"))
+    second = stored(confirmed(pairs_apart(shared, members, groups, percent, slots), texts, shingle_words, percent), "links")
+    wider = grouped(stored(relabelled(second, groups).coalesce(1 + second.count() // 1_000_000), "links")).select(F.col("node").alias("label"), F.col("label").alias("wider"))
 
-    labelled = members.select("node", "least.doc_id").join(grouped(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labelled = members.select("node", "least.doc_id").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
+    labelled = labelled.join(wider, "label", "left").withColumn("label", F.coalesce("wider", "label"))
     least = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     components = labelled.join(least, "label").select("node", "component_id")
     return drawn.join(components, "node", "left").select(
@@ -214,7 +219,33 @@ def near_duplicates(
     )
 
 
+def relabelled(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """``links`` (a, b) between the labels of their ends; those within one label are left out."""
+    for side in "ab":
+        of_side = labels.select(F.col("node").alias(side), F.col("label").alias(f"label_{side}"))
+        links = links.join(of_side, side, "left").withColumn(side, F.coalesce(f"label_{side}", side)).drop(f"label_{side}")
+    return links.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def grouped(links: DataFrame) -> DataFrame:
-    """(node, label) of every node with a link: the least node of its group."""
-    both = links.select(F.col("a").alias("id"), F.col("b").alias("nbr")).union(links.select("b", "a"))
-    return connected_labels(both.select("id").distinct(), both).withColumnRenamed("id", "node")
+    """(node, label) of every node with a link: the same label throughout a group.
+
+    Union-find in rounds: every node joins its least neighbour, then that one's
+    own choice, and links are drawn anew between the merged nodes.  Each round
+    leaves fewer nodes and links, until no link is left.  The tables of a round
+    have a file for each million links.
+    """
+    rounds = []
+    while not links.isEmpty():
+        tasks = 1 + links.count() // 1_000_000
+        both = links.select("a", "b").union(links.select("b", "a"))
+        joined = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select("node", F.least("node", "least").alias("label"))
+        onward = joined.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        merged = joined.join(onward, "label").select("node", F.col("further").alias("label"))
+        rounds.append(stored(merged.coalesce(tasks), "merged_nodes"))
+        links = stored(relabelled(links, rounds[-1]).coalesce(tasks), "links_left")
+    labels = rounds[0] if rounds else links.select(F.col("a").alias("node"), F.col("b").alias("label"))
+    for merged in rounds[1:]:
+        further = merged.select(F.col("node").alias("label"), F.col("label").alias("further"))
+        labels = labels.join(further, "label", "left").select("node", F.coalesce("further", "label").alias("label"))
+    return labels
