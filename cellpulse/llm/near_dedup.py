@@ -191,9 +191,10 @@ def near_duplicates(
 
     At a similarity of 80 %, 30 bands of 5 slots miss a pair in about 7 of a
     million cases, and more similar ones more rarely.  Within a band's bucket,
-    every class is first compared with the least one; then only classes that are
-    still in different groups are compared, so a large group of near copies
-    costs one comparison each.
+    every class is first compared with the hub, the class that meets most others
+    in all its buckets: of near copies, the one changed least.  Then only classes
+    that are still in different groups are compared, so most members of a large
+    group of near copies cost one comparison each.
     """
     drawn = stored(sketches(docs, shingle_words, bands, band_slots, slots), "signatures")
     classes = drawn.where("node is not null").groupBy("node").agg(
@@ -201,8 +202,11 @@ def near_duplicates(
     )
     members = stored(classes, "shingle_classes")
     in_bands = members.select("node", F.explode("bands").alias("bucket"))
-    hubs = in_bands.groupBy("bucket").agg(F.min("node").alias("hub"), F.count(F.lit(1)).alias("size")).where("size > 1")
-    shared = stored(in_bands.join(hubs.select("bucket", "hub"), "bucket"), "shared_buckets")
+    sizes = in_bands.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    filled = stored(in_bands.join(sizes, "bucket"), "filled_buckets")
+    reach = filled.groupBy("node").agg(F.sum("size").alias("reach"))
+    hubs = filled.join(reach, "node").groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("widest"))
+    shared = stored(filled.join(hubs, "bucket").select("node", "bucket", F.col("widest.node").alias("hub")), "shared_buckets")
     texts = stored(class_texts(docs, members.join(shared, "node", "left_semi")), "candidate_texts")
 
     first = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()

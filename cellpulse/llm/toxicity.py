@@ -34,7 +34,7 @@ class WordEvidence:
 
     def __init__(self, texts: Iterable[tuple[set[bytes], int]]):
         seen, size = (Counter(), Counter()), [0, 0]
-        runs = Memo(character_runs)
+        runs = Memo(character_runs, limit=50_000)
         for words, label in texts:
             size[label] += 1
             seen[label].update(words)
@@ -47,7 +47,8 @@ class WordEvidence:
 
     def forget_parts(self) -> None:
         """Keep only what new texts need."""
-        self.odds = {key: odds[:1] for key, odds in self.odds.items()}
+        for key, odds in self.odds.items():
+            self.odds[key] = odds[:1]
 
     def vector(self, word: bytes, left_out: int | None = None) -> tuple[float, float, float]:
         """Evidence of a word; ``left_out`` is the label of a text that holds it and is not to count."""
@@ -76,7 +77,8 @@ class ToxicityModel:
 
     def __init__(self, rows: Iterable[tuple[str | None, int]], odds: float = 1.0, size: int = 64, step: int = 48):
         self.size, self.step = size, step
-        read = [(alphanumeric_words(text), int(label)) for text, label in rows]
+        once: dict[bytes, bytes] = {}
+        read = [([once.setdefault(word, word) for word in alphanumeric_words(text)], int(label)) for text, label in rows]
         self.evidence = WordEvidence((set(words), label) for words, label in read)
         self.network = GatedRecurrent(WordEvidence.features)
         if len({label for _, label in read}) == 2:
