@@ -30,14 +30,18 @@ def _col(c) -> Column:
 
 
 def variant_of_payload(value) -> Column:
-    """The payload parsed as a one-element JSON array; null when it is not valid JSON.
+    """A JSON array that holds the payload first; null when the text is not exactly one JSON value.
 
-    Wrapping the text in brackets makes two objects back to back invalid JSON
-    instead of letting the parser stop after the first.
+    The parser stops at the closing bracket of an array and ignores what
+    follows.  So a hash of the text stands after it: where the text closes the
+    array itself or holds further values, the hash is not the second element.
     """
     value = _col(value)
     cleaned = F.when(value.contains("NaN"), F.regexp_replace(value, _BARE_NAN, "$1null")).otherwise(value)
-    return F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit("]")))
+    check = F.xxhash64(value)
+    parsed = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit(","), check.cast("string"), F.lit("]")))
+    whole = lambda v: F.when((F.try_variant_get(v, "$[1]", "bigint") == check) & F.variant_get(v, "$[2]", "variant").isNull(), v)
+    return F.transform(F.array(parsed), whole)[0]
 
 
 def _type_ok(field: str, kind: Column) -> Column:
@@ -68,9 +72,7 @@ def payload_accepted(wrapped) -> Column:
     one object whose present reading fields each have their JSON type; never null."""
     wrapped = _col(wrapped)
     obj = F.variant_get(wrapped, "$[0]", "variant")
-    single = wrapped.isNotNull() & F.variant_get(wrapped, "$[1]", "variant").isNull()
-    is_object = F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
-    accepted = single & is_object
+    accepted = F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
     for field in READING_FIELDS:
         kind = F.schema_of_variant(F.variant_get(obj, f"$.{field}", "variant"))
         accepted = accepted & _type_ok(field, kind)

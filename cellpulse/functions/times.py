@@ -15,7 +15,7 @@ MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 # An ISO-8601 instant as devices send it: date, 'T', time, an optional fraction
 # of one to six digits, then 'Z' or a +hh:mm / -hh:mm offset.
-ISO_INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+ISO_INSTANT_PATTERN = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
 
 
 def _col(c) -> Column:

@@ -3,6 +3,8 @@ under a folder in the shared checkpoint storage and return them read back."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -50,18 +52,17 @@ def history_date_range_scan(spark: SparkSession, folder: str, start_date: str =
 def merge_readings_by_record_id(spark: SparkSession, folder: str, out: str | None = None):
     """Merge each UTC arrival day, in date order, into a table keyed by record_id.
 
-    Days already merged (a complete version names its day) are skipped, so a
-    rerun after a failure resumes where it stopped.
+    Merging rows again changes nothing, so a rerun repeats every day and adds
+    what has arrived since.
     """
     out = out or run_folder(spark, "readings-by-record")
     table = RecordTable(spark, out)
     typed = typed_readings(load(spark, folder, "signal_readings")).withColumn("_day", utc_date("arrival_time"))
-    days = [r[0].isoformat() for r in typed.select("_day").distinct().orderBy("_day").collect()]
-    done = set(table.merged_labels())
+    days = [r[0].isoformat() for r in typed.where("_day is not null").select("_day").distinct().orderBy("_day").collect()]
     for day in days:
-        if day in done:
-            continue
-        batch = typed.where(F.col("_day") == F.lit(day).cast("date")).select(*DEDUP_COLUMNS)
+        start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+        within = (F.col("arrival_time") >= F.lit(start)) & (F.col("arrival_time") < F.lit(start + dt.timedelta(days=1)))
+        batch = typed.where(within).select(*DEDUP_COLUMNS)
         table.merge(batch, day)
     return table.current().select(*DEDUP_COLUMNS)
 
@@ -74,7 +75,7 @@ def alert_sink(spark: SparkSession, folder: str, out: str | None = None, sender=
     keyed = readings.withColumn("alert_date", F.concat_ws("-", year, month, day))
     rendered = alert_ops.alerts(keyed, keys=("alert_date",))
     alert_table.write_alerts(rendered, out, "alert_date")
-    stored = alert_table.read_alerts(spark, out)
+    stored = alert_table.read_alerts(spark, out, rendered.schema)
     alert_table.deliver(stored, sender)
     return stored.select("record_id", "site_id", "breaches", "subject", "message")
 
@@ -110,6 +111,6 @@ def envelope_alert_job(spark: SparkSession, folder: str, out: str | None = None,
         alert_table.write_alerts(counters, f"{out}/counters", "invocation_date")
     finally:
         elements.unpersist()
-    stored = alert_table.read_alerts(spark, f"{out}/alerts")
+    stored = alert_table.read_alerts(spark, f"{out}/alerts", rendered.schema)
     alert_table.deliver(stored, sender)
     return stored.select(*ENVELOPE_ALERT_COLUMNS)

@@ -13,6 +13,7 @@ import logging
 from typing import Callable, Iterable
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
@@ -36,5 +37,6 @@ def deliver(alerts: DataFrame | None, sender: Sender | None) -> None:
     alerts.select("record_id", "site_id", "subject", "message").foreachPartition(sender)
 
 
-def read_alerts(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+def read_alerts(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The stored table; no rows where nothing was ever alerted."""
+    return spark.read.schema(schema).parquet(path)

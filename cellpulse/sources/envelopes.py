@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from ..functions.payloads import reading_struct, variant_of_payload
 from ..sources.payloads import typed_reading_columns
 
-ENVELOPE_SCHEMA = (
-    "Records array<struct<eventID: string, kinesis: struct<partitionKey: string, "
-    "sequenceNumber: string, data: string>>>"
-)
+# Elements of any JSON type are kept, so one odd element never costs the others.
+ENVELOPE_SCHEMA = "Records array<variant>"
 
 # Standard base64 text in groups of four, padded; line breaks are ignored.
 _BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
@@ -43,9 +41,9 @@ def envelope_elements(batches: DataFrame, payload_col: str = "payload", outer: b
     return rows.select(
         *keep,
         F.col("element_index").cast("int").alias("element_index"),
-        F.col("_el.kinesis.partitionKey").alias("partition_key"),
-        F.col("_el.kinesis.sequenceNumber").alias("sequence_number"),
-        F.col("_el.kinesis.data").alias("data"),
+        F.try_variant_get("_el", "$.kinesis.partitionKey", "string").alias("partition_key"),
+        F.try_variant_get("_el", "$.kinesis.sequenceNumber", "string").alias("sequence_number"),
+        F.try_variant_get("_el", "$.kinesis.data", "string").alias("data"),
     )
 
 

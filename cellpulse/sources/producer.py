@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from ..operators.rules import nan_to_null
@@ -17,13 +19,18 @@ def encode_readings(readings: DataFrame) -> DataFrame:
     return readings.select(F.coalesce(F.col("site_id"), F.lit("unknown-site")).alias("key"), value.alias("value"))
 
 
-def publish(encoded: DataFrame, path: str | None = None, fmt: str = "json", options: dict | None = None, dry_run: bool = False, show_rows: int = 20) -> None:
+def print_rows(rows: Iterable[Row]) -> None:
+    for row in rows:
+        print(row.key, row.value, sep="\t")
+
+
+def publish(encoded: DataFrame, path: str | None = None, fmt: str = "json", options: dict | None = None, dry_run: bool = False) -> None:
     """Write (key, value) rows to a folder sink (or a keyed broker through ``fmt``/``options``).
 
-    A dry run prints the rows instead of writing them.
+    A dry run prints every row where it is computed instead of writing it.
     """
     if dry_run:
-        encoded.show(show_rows, truncate=False)
+        encoded.foreachPartition(print_rows)
         return
     writer = encoded.write.format(fmt).options(**(options or {}))
     if path is None:

@@ -40,12 +40,15 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def load_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read ``<folder>/<name>.parquet`` as a stream of files, with the batch table's schema.
 
-    A streaming file source needs a folder, so the folder is watched with a
-    filter on the table's file name (or every Parquet file in a table folder).
+    A streaming file source needs a folder.  A table that is a folder of files
+    is watched itself; one that is a single file is picked out of its folder by name.
     """
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isDirectory():
+        return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)

@@ -189,4 +189,4 @@ def test_publish_writes_keyed_rows_or_prints_them(spark, small, scratch_dir, cap
     back = spark.read.json(f"{scratch_dir}/out")
     assert sorted(back.columns) == ["key", "value"]
     assert back.count() == encoded.count()
-    producer.publish(encoded, dry_run=True, show_rows=3)
+    producer.publish(encoded, dry_run=True)

@@ -28,6 +28,9 @@ def _split_by_arrival(spark, folder, parts, landing):
     """Write the readings as ``parts`` files in arrival order, one per micro-batch."""
     readings = load(spark, folder, "signal_readings")
     readings.repartitionByRange(parts, "arrival_time").write.parquet(landing)
+    # A file stream reads by modification time, and files written in parallel end in any order.
+    for at, name in enumerate(sorted(f for f in os.listdir(landing) if f.endswith(".parquet"))):
+        os.utime(f"{landing}/{name}", (1_700_000_000 + at, 1_700_000_000 + at))
     return readings
 
 
