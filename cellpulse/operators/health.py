@@ -83,18 +83,19 @@ def geo_density(readings: DataFrame, time_col: str = "arrival_time", window: str
 
 
 def grid_cell(coord: str, cell_deg: float):
-    """Grid index of a coordinate with at most four decimals, computed exactly."""
+    """Grid index of a coordinate with at most four decimals, computed exactly; null for values no grid can hold."""
     units = int(round(cell_deg * 10_000))
-    e = F.round(F.col(coord) * F.lit(10_000)).cast("long")
+    e = F.round(F.col(coord) * F.lit(10_000)).try_cast("long")
     return F.floor(e / F.lit(units)).cast("long")
 
 
 def signal_heatmap(readings: DataFrame, cell_deg: float = 0.1, window: str = HEATMAP_WINDOW, time_col: str = "arrival_time", thresholds: Thresholds | None = None) -> DataFrame:
     """Count, mean latency, mean throughput and anomaly share per grid cell and window.
 
-    Readings without coordinates are left out.
+    Readings without coordinates, or with absurd ones like 1e300, are left out.
     """
     df = _timed(readings, time_col).where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & ~F.isnan("lat") & ~F.isnan("lon"))
+    df = df.where(grid_cell("lat", cell_deg).isNotNull() & grid_cell("lon", cell_deg).isNotNull())
     agg = df.groupBy(
         grid_cell("lat", cell_deg).alias("cell_row"),
         grid_cell("lon", cell_deg).alias("cell_col"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellpulse.functions.payloads import payload_accepted, variant_of_payload
 from cellpulse.functions.times import parse_event_time
 from cellpulse.jobs import durable, streams
+from cellpulse.operators.health import signal_heatmap
 from cellpulse.operators.rules import is_anomalous
 from cellpulse.sources.envelopes import envelope_elements
 
@@ -50,3 +51,9 @@ def test_later_rows_of_a_merged_day_are_merged_too(spark, small, scratch_dir):
     durable.merge_readings_by_record_id(spark, f"{scratch_dir}/morning", f"{scratch_dir}/table")
     merged = durable.merge_readings_by_record_id(spark, small, f"{scratch_dir}/table")
     assert merged.count() == readings.select("record_id").distinct().count()
+
+
+def test_an_absurd_coordinate_stops_no_heat_map(spark, small):
+    readings = spark.read.parquet(f"{small}/signal_readings.parquet")
+    absurd = readings.limit(1).withColumn("lat", F.lit(1e300))
+    assert signal_heatmap(readings.union(absurd)).count() == signal_heatmap(readings).count()
