@@ -302,3 +302,18 @@ def adhoc_sql_views(spark, folder):
     """Register every product as a SQL view and report each view's row count through SQL."""
     names = register_views(spark, _readings(spark, folder))
     return view_row_counts(spark, names)
+
+
+def match_registry_history(spark, folder):
+    """Each reading with the registry entry in force when it was taken, to tell site moves from drift."""
+    return registry.match_registry_history(_readings(spark, folder), load(spark, folder, "site_versions"))
+
+
+def alert_delivery_log(spark, folder):
+    """Each alert with its delivery attempts and their outcomes, to audit the sender."""
+    return alert_ops.alert_delivery_log(_readings(spark, folder), load(spark, folder, "alert_deliveries"))
+
+
+def problem_areas(spark, folder, min_share: float = 0.25):
+    """Where and when neighbouring cells had many anomalies, one row per area."""
+    return regions.problem_areas(_readings(spark, folder), min_share)

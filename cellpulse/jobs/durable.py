@@ -10,10 +10,9 @@ from pyspark.sql import functions as F
 
 from ..functions.times import date_parts, utc_date
 from ..operators import alerts as alert_ops
-from ..operators.dedup import DEDUP_COLUMNS, typed_readings
-from ..plans.storage import run_folder
+from ..operators.dedup import DEDUP_COLUMNS, dedup_readings, typed_readings
+from ..plans.storage import ensure_folder, run_folder
 from ..sources import alert_sink as alert_table
-from ..operators import rules
 from ..sources import archive, envelopes, history, payloads
 from ..sources.keyed_table import RecordTable
 from ..sources.tables import load
@@ -32,11 +31,12 @@ def write_archive(spark: SparkSession, folder: str, out: str | None = None):
 
 
 def history_table(spark: SparkSession, folder: str, out: str | None = None):
-    """Parse raw payloads and write the accepted readings to the date-partitioned history."""
+    """Write accepted readings to the date-partitioned history, and rejected rows beside it at ``<out>-rejected``."""
     out = out or run_folder(spark, "history")
     raw = load(spark, folder, "signal_raw")
     typed = payloads.parse_readings(raw)
     history.write_history(typed, out)
+    history.write_history(payloads.rejected_payloads(raw), f"{out}-rejected")
     return history.read_history(spark, out, typed.schema)
 
 
@@ -76,7 +76,7 @@ def alert_sink(spark: SparkSession, folder: str, out: str | None = None, sender=
     rendered = alert_ops.alerts(keyed, keys=("alert_date",))
     alert_table.write_alerts(rendered, out, "alert_date")
     stored = alert_table.read_alerts(spark, out, rendered.schema)
-    alert_table.deliver(stored, sender)
+    alert_table.deliver(stored.join(keyed.select("alert_date").distinct(), "alert_date", "left_semi"), sender)
     return stored.select("record_id", "site_id", "breaches", "subject", "message")
 
 
@@ -97,20 +97,52 @@ def envelope_alert_job(spark: SparkSession, folder: str, out: str | None = None,
     batches = load(spark, folder, "delivery_batches").withColumn("invocation_date", F.date_format(utc_date("invoked_at"), "yyyy-MM-dd"))
     elements = envelopes.parsed_elements(batches, outer=True).persist()
     try:
-        present = F.col("element_index").isNotNull()
-        accepted = elements.where(present & F.col("accepted"))
-        rendered = alert_ops.alerts(accepted, keys=("invocation_date", "request_id", "element_index"))
-        alert_table.write_alerts(rendered, f"{out}/alerts", "invocation_date")
-        rejects = elements.where(present & ~F.col("accepted")).select("invocation_date", "request_id", "element_index", "data")
-        alert_table.write_alerts(rejects, f"{out}/rejects", "invocation_date")
-        counters = elements.groupBy("invocation_date", "request_id").agg(
-            F.count_if(present).alias("processed"),
-            F.count_if(present & F.col("accepted") & rules.is_anomalous()).alias("alerted"),
-            F.count_if(present & ~F.col("accepted")).alias("rejected"),
-        )
-        alert_table.write_alerts(counters, f"{out}/counters", "invocation_date")
+        products = alert_ops.envelope_products(elements, keys=("invocation_date", "request_id"))
+        for name, product in products.items():
+            alert_table.write_alerts(product, f"{out}/{name}", "invocation_date")
     finally:
         elements.unpersist()
-    stored = alert_table.read_alerts(spark, f"{out}/alerts", rendered.schema)
-    alert_table.deliver(stored, sender)
+    stored = alert_table.read_alerts(spark, f"{out}/alerts", products["alerts"].schema)
+    alert_table.deliver(stored.join(batches.select("invocation_date").distinct(), "invocation_date", "left_semi"), sender)
     return stored.select(*ENVELOPE_ALERT_COLUMNS)
+
+
+def alerts_dedup(spark: SparkSession, folder: str, out: str | None = None, sender=None):
+    """One alert per record_id, ever: only alerts that the table at ``out`` lacks are sent and added.
+
+    Alerts are sent before the table remembers them, so a run that fails in
+    between sends them again rather than never.
+    """
+    out = out or run_folder(spark, "alerts-sent")
+    rendered = alert_ops.alerts(dedup_readings(load(spark, folder, "signal_readings")))
+    ensure_folder(spark, out)
+    sent = alert_table.read_alerts(spark, out, rendered.schema).select("record_id")
+    pending = run_folder(spark, "alerts-pending")
+    rendered.join(sent, "record_id", "left_anti").select(*rendered.columns).write.parquet(pending)
+    fresh = alert_table.read_alerts(spark, pending, rendered.schema)
+    alert_table.deliver(fresh, sender)
+    fresh.write.mode("append").parquet(out)
+    return alert_table.read_alerts(spark, out, rendered.schema)
+
+
+def archive_compaction(spark: SparkSession, folder: str, day: str | None = None, out: str | None = None):
+    """Rewrite the archive's small objects into few large files, all days or one (yyyy-mm-dd); return the lines read back."""
+    out = out or run_folder(spark, "archive-compacted")
+    objects = load(spark, folder, "archive_objects")
+    archive.compact_archive(objects if day is None else objects.where(archive.in_folder_range(day, day)), out)
+    return archive.read_archive_text(spark, out)
+
+
+def restore_from_archive(spark: SparkSession, folder: str, start_day: str = "2024-02-29", end_day: str = "2024-03-01", out: str | None = None):
+    """Archive the raw payloads, then rebuild typed readings of a range of days from the archive alone.
+
+    Only the folders of those days are read.  Lines that hold no accepted
+    payload go to ``<out>/unreadable`` with their folder's date.
+    """
+    out = out or run_folder(spark, "archive-restored")
+    archive.write_archive(load(spark, folder, "signal_raw"), out)
+    lines = archive.read_archive_text(spark, out).where(archive.in_folder_range(start_day, end_day))
+    dated = lines.select(F.col("line").alias("value"), archive.folder_date().alias("folder_date"))
+    payloads.rejected_payloads(dated).write.mode("overwrite").parquet(f"{out}/unreadable")
+    restored = payloads.parse_readings(dated, keep=("folder_date",))
+    return restored.select(*[c for c in restored.columns if c != "folder_date"], "folder_date")

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.alerts import alerts, envelope_products
 from ..operators.dedup import DEDUP_COLUMNS
 from ..plans.storage import run_folder
-from ..schema import ALERT_COLUMNS
-from ..sources import archive, history
+from ..sources import archive, history, payloads
+from ..sources.envelopes import parsed_elements
 from ..sources.tables import load, load_stream
 from ..streaming import outputs
 from ..streaming.app import product_row_counts, start_pipeline
@@ -58,7 +59,7 @@ def _alerts_run(spark, folder, start_at=None):
 
 def stream_alerts(spark, folder, start_at=None):
     root = _alerts_run(spark, folder, start_at)
-    return outputs.read_batches(spark, f"{root}/alerts", ALERT_COLUMNS)
+    return outputs.read_batches(spark, f"{root}/alerts", alerts(load(spark, folder, "signal_readings")).schema)
 
 
 def stream_alert_counts(spark, folder):
@@ -69,8 +70,9 @@ def stream_alert_counts(spark, folder):
 
 def stream_parse_readings(spark, folder):
     root = run_folder(spark, "stream-parse")
-    _drain(outputs.start_parse(_stream(spark, folder, "signal_raw"), f"{root}/typed", f"{root}/rejected", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/typed").drop("batch_id")
+    raw = _stream(spark, folder, "signal_raw")
+    _drain(outputs.start_parse(raw, f"{root}/typed", f"{root}/rejected", f"{root}/_checkpoint"))
+    return outputs.read_batches(spark, f"{root}/typed", payloads.parse_readings(raw).schema)
 
 
 def stream_archive(spark, folder):
@@ -80,11 +82,21 @@ def stream_archive(spark, folder):
 
 
 def stream_history_table(spark, folder):
+    """The history of accepted readings; rejected payloads go to a quarantine beside it."""
     root = run_folder(spark, "stream-history")
     raw = _stream(spark, folder, "signal_raw")
     _drain(outputs.start_history(raw, f"{root}/out", f"{root}/_checkpoint"))
-    typed_schema = spark.read.parquet(f"{root}/out").drop("year", "month", "day").schema
-    return history.read_history(spark, f"{root}/out", typed_schema)
+    _drain(outputs.start_quarantine(raw, f"{root}/rejected", f"{root}/_checkpoint_rejected"))
+    return history.read_history(spark, f"{root}/out", payloads.parse_readings(raw).schema)
+
+
+def stream_envelope_alert_job(spark, folder, sender=None):
+    """Alerts of arriving alert-function invocations, with counters and a quarantine for each."""
+    root = run_folder(spark, "stream-envelope-alerts")
+    batches = _stream(spark, folder, "delivery_batches")
+    _drain(outputs.start_envelope_alerts(batches, root, f"{root}/_checkpoint", outputs.DRAIN, sender=sender))
+    products = envelope_products(parsed_elements(batches, outer=True))
+    return outputs.read_batches(spark, f"{root}/alerts", products["alerts"].schema)
 
 
 def stream_dedup_readings(spark, folder):
@@ -93,7 +105,7 @@ def stream_dedup_readings(spark, folder):
     return spark.read.parquet(f"{root}/out").select(*DEDUP_COLUMNS)
 
 
-def run_streaming_app(spark: SparkSession, raw: DataFrame, heartbeat_key: str | None = None) -> DataFrame:
-    p = start_pipeline(raw, run_folder(spark, "streaming-app"), heartbeat_key=heartbeat_key)
+def run_streaming_app(spark: SparkSession, raw: DataFrame, heartbeat_key: str | None = None, positions: DataFrame | None = None) -> DataFrame:
+    p = start_pipeline(raw, run_folder(spark, "streaming-app"), heartbeat_key=heartbeat_key, positions=positions)
     p.await_all()
     return product_row_counts(spark, p)

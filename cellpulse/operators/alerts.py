@@ -7,7 +7,7 @@ print defaults; a missing timestamp or network type prints ``None``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.times import utc_iso_text
@@ -56,6 +56,65 @@ def alerts(readings: DataFrame, thresholds: Thresholds | None = None, keys=()) -
     return render_alerts(breaching.withColumn("breaches", breach_list(*limits_of(thresholds))), keys=keys)
 
 
+def envelope_products(elements: DataFrame, keys=("request_id",)) -> dict[str, DataFrame]:
+    """Alerts, rejected elements with their raw data, and counters of parsed envelope elements.
+
+    ``keys`` name the invocation.  One without elements has counters of 0.
+    """
+    present = F.col("element_index").isNotNull()
+    accepted = elements.where(present & F.col("accepted"))
+    counters = elements.groupBy(*keys).agg(
+        F.count_if(present).alias("processed"),
+        F.count_if(present & F.col("accepted") & is_anomalous()).alias("alerted"),
+        F.count_if(present & ~F.col("accepted")).alias("rejected"),
+    )
+    return {
+        "alerts": alerts(accepted, keys=(*keys, "element_index")),
+        "rejects": elements.where(present & ~F.col("accepted")).select(*keys, "element_index", "data"),
+        "counters": counters,
+    }
+
+
+def alert_delivery_log(readings: DataFrame, deliveries: DataFrame, thresholds: Thresholds | None = None) -> DataFrame:
+    """Each alerted record_id with every attempt to deliver it, numbered by time.
+
+    ``delivered`` is true on all rows of an alert with a successful attempt.  An
+    alert that was never tried has one row without an attempt.
+    """
+    alerted = readings.where(is_anomalous(thresholds)).groupBy("record_id").agg(F.min("arrival_time").alias("alerted_at"))
+    of_alert = Window.partitionBy("record_id")
+    attempts = deliveries.select(
+        "record_id",
+        F.row_number().over(of_alert.orderBy("attempted_at", "attempt_id")).alias("attempt_no"),
+        "attempt_id",
+        "attempted_at",
+        "outcome",
+        F.max(F.coalesce(F.col("outcome") == "delivered", F.lit(False))).over(of_alert).alias("delivered"),
+    )
+    return alerted.join(attempts, "record_id", "left").select(
+        "record_id", "alerted_at", "attempt_no", "attempt_id", "attempted_at", "outcome", F.coalesce("delivered", F.lit(False)).alias("delivered")
+    )
+
+
+# DuckDB statement of the delivery log, used in tests.
+ALERT_DELIVERY_LOG_SQL = f"""
+WITH alerted AS (
+  SELECT record_id, min(arrival_time) AS alerted_at FROM signal_readings
+  WHERE record_id IN (SELECT record_id FROM ({ANOMALIES_SQL}))
+    AND (coalesce(NOT isnan(latency_ms) AND latency_ms > 150, false)
+         OR coalesce(NOT isnan(packet_loss_pct) AND packet_loss_pct > 3, false)
+         OR coalesce(NOT isnan(throughput_mbps) AND throughput_mbps < 5, false)
+         OR coalesce(network_drop, false))
+  GROUP BY record_id)
+SELECT a.record_id, a.alerted_at,
+       CASE WHEN attempt_id IS NOT NULL
+            THEN CAST(row_number() OVER (PARTITION BY a.record_id ORDER BY attempted_at, attempt_id) AS INTEGER) END AS attempt_no,
+       attempt_id, attempted_at, outcome,
+       coalesce(bool_or(outcome = 'delivered') OVER (PARTITION BY a.record_id), false) AS delivered
+FROM alerted a LEFT JOIN alert_deliveries d ON d.record_id = a.record_id
+"""
+
+
 def alert_counters(thresholds: Thresholds | None = None) -> list[Column]:
     """processed and alerted aggregate expressions, for agg() or observe()."""
     return [

@@ -6,10 +6,10 @@ when its size is checked small; otherwise the joins stay shuffle joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import MICROS_PER_HOUR, utc_hour_start
+from ..functions.times import EVENT_TIME_SQL, MICROS_PER_HOUR, parse_event_time, utc_hour_start
 from ..plans.joins import bounded_broadcast
 
 
@@ -70,6 +70,48 @@ def silent_sites(readings: DataFrame, sites: DataFrame) -> DataFrame:
     return hours.join(reporting, ["site_id", "hour_start"], "left_anti").select("site_id", "sla_tier", "hour_start")
 
 
+def match_registry_history(readings: DataFrame, versions: DataFrame) -> DataFrame:
+    """Every reading with the registry entry in force at its event time, null where there is none.
+
+    An entry is in force until the site's next one; of several with the same
+    start, the one with the greatest version_id counts.  ``at_registered_place``
+    tells whether the reading's coordinates equal the entry's, null when any is
+    missing.  Each reading meets at most one entry, and a hot site's readings
+    are split by adaptive execution like any skewed join.
+    """
+    entry = F.max_by(F.struct("version_id", "city", "lat", "lon", "sla_tier"), "version_id").alias("entry")
+    starts = versions.groupBy(F.col("site_id").alias("entry_site"), "valid_from").agg(entry)
+    following = F.lead("valid_from").over(Window.partitionBy("entry_site").orderBy("valid_from"))
+    entries = starts.withColumn("valid_to", following)
+    timed = readings.select("record_id", "site_id", parse_event_time("timestamp").alias("event_time"), "arrival_time", F.struct("lat", "lon").alias("sent"))
+    in_force = (
+        (F.col("site_id") == F.col("entry_site"))
+        & (F.col("event_time") >= F.col("valid_from"))
+        & (F.col("valid_to").isNull() | (F.col("event_time") < F.col("valid_to")))
+    )
+    places = [F.col(f"{side}.{c}") for side in ("sent", "entry") for c in ("lat", "lon")]
+    known = F.lit(True)
+    for place in places:
+        known = known & place.isNotNull() & ~F.isnan(place)
+    at_place = F.when(known, (places[0] == places[2]) & (places[1] == places[3]))
+    return timed.join(entries, in_force, "left").select(
+        "record_id", "site_id", "event_time", "arrival_time", "entry.version_id", "entry.city", "entry.lat", "entry.lon", "entry.sla_tier", at_place.alias("at_registered_place")
+    )
+
+
+# DuckDB statement of the match with the registry's history, used in tests.
+MATCH_REGISTRY_HISTORY_SQL = f"""
+WITH timed AS MATERIALIZED (SELECT *, {EVENT_TIME_SQL} AS event_time, row_number() OVER () AS n FROM signal_readings),
+newest AS (
+  SELECT n, max({{'valid_from': v.valid_from, 'version_id': v.version_id}}).version_id AS version_id
+  FROM timed t JOIN site_versions v ON v.site_id = t.site_id AND v.valid_from <= t.event_time
+  GROUP BY n)
+SELECT t.record_id, t.site_id, t.event_time, t.arrival_time, v.version_id, v.city, v.lat, v.lon, v.sla_tier,
+       CASE WHEN NOT isnan(t.lat) AND NOT isnan(t.lon) AND NOT isnan(v.lat) AND NOT isnan(v.lon)
+            THEN t.lat = v.lat AND t.lon = v.lon END AS at_registered_place
+FROM timed t LEFT JOIN newest USING (n) LEFT JOIN site_versions v ON v.version_id = newest.version_id
+"""
+
 # DuckDB statements of two registry checks over the stored tables, used in tests.
 UNKNOWN_SITES_SQL = """
 SELECT r.site_id, CAST(count(*) AS BIGINT) AS readings,

@@ -22,3 +22,9 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/cellpulse/{name}/{uuid.uuid4().hex}"
+
+
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Make ``path`` where it doesn't exist, so that an empty table can be read or watched."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(place)

@@ -38,7 +38,6 @@ READING_FIELDS = (
     "range_km",
     "network_drop",
 )
-METRIC_FIELDS = ("latency_ms", "throughput_mbps", "packet_loss_pct", "speed_mbps", "range_km")
 
 
 def _field_type(name: str):
@@ -56,9 +55,6 @@ STORED_READING_SCHEMA = StructType(
     list(READING_SCHEMA.fields) + [StructField("arrival_time", TimestampType(), False)]
 )
 
-# Typed reading as produced by parsing: fields, parsed event time, arrival time.
-TYPED_COLUMNS = READING_FIELDS + ("event_time", "arrival_time")
-
 ANOMALY_COLUMNS = (
     "record_id",
     "site_id",
@@ -72,16 +68,4 @@ ANOMALY_COLUMNS = (
     "event_time",
 )
 
-SITE_HEALTH_COLUMNS = (
-    "site_id",
-    "city",
-    "avg_latency_ms",
-    "avg_throughput",
-    "max_packet_loss",
-    "drop_count",
-    "window_end",
-)
-
-GEO_DENSITY_COLUMNS = ("site_id", "lat", "lon", "reading_count", "window_end")
-
 ALERT_COLUMNS = ("record_id", "site_id", "breaches", "subject", "message")

@@ -49,9 +49,41 @@ def write_archive(raw: DataFrame, path: str, max_records_per_file: int = 500_000
     )
 
 
+def compact_archive(objects: DataFrame, path: str, target_bytes: int = 512 * 1024 * 1024) -> None:
+    """Rewrite archive objects as few gzip files of about ``target_bytes`` of text, without changing a line.
+
+    A line ends at a line feed or with its object, so lines of two objects never
+    meet.  The folders of a day are replaced only once all of its lines are
+    written, and ``objects`` stays as it is, so a failed run can be repeated.  A
+    busy day is spread over as many tasks as it gets files.
+    """
+    folder = ["year", "month", "day"]
+    pieces = F.split("body", "\n", -1)
+    lines = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, F.size(pieces) - 1)).otherwise(pieces)
+    sizes = objects.groupBy(*folder).agg(F.ceil((F.sum(F.octet_length("body")) + 1) / target_bytes).alias("files"))
+    placed = objects.join(sizes, folder).withColumn("file", F.pmod(F.xxhash64("object_key"), F.col("files")))
+    (
+        placed.repartition(*folder, "file")
+        .select(*folder, F.explode(lines).alias("value"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "gzip")
+        .option("lineSep", "\n")
+        .partitionBy(*folder)
+        .text(f"{path.rstrip('/')}/raw")
+    )
+
+
+# DuckDB statement of the lines of all archive objects, used in tests.
+ARCHIVE_LINES_SQL = """
+SELECT year, month, day, unnest(CASE WHEN pieces[-1] = '' THEN pieces[:-2] ELSE pieces END) AS line
+FROM (SELECT year, month, day, string_split(body, chr(10)) AS pieces FROM archive_objects)
+"""
+
+
 def read_archive_text(spark: SparkSession, path: str) -> DataFrame:
     """Archive lines read back, with the folder date parts as zero-padded text."""
-    df = spark.read.schema(ARCHIVE_SCHEMA).text(f"{path.rstrip('/')}/raw")
+    df = spark.read.schema(ARCHIVE_SCHEMA).option("lineSep", "\n").text(f"{path.rstrip('/')}/raw")
     return df.select("year", "month", "day", F.col("value").alias("line"))
 
 

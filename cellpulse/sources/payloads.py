@@ -74,16 +74,3 @@ def parse_readings(raw: DataFrame, value_col: str = "value", keep=("sequence_num
 def rejected_payloads(raw: DataFrame, value_col: str = "value") -> DataFrame:
     """The input rows whose payload is not accepted, every column unchanged."""
     return with_acceptance(raw, value_col).where(~F.col("_accepted")).select(*raw.columns)
-
-
-def split_accepted(raw: DataFrame, value_col: str = "value", keep=("sequence_number",)) -> tuple[DataFrame, DataFrame]:
-    """(typed readings, rejected raw rows) from one parse of the input.
-
-    Both frames share one parsed plan; persist ``raw`` or run them inside one
-    micro-batch to parse each payload once.
-    """
-    parsed = with_parsed_payload(raw, value_col)
-    tail = [F.col("arrival_time")] if "arrival_time" in raw.columns else []
-    good = parsed.where(F.col("_reading.accepted")).select(*[F.col(k) for k in keep], *typed_reading_columns(), *tail)
-    bad = parsed.where(~F.col("_reading.accepted")).select(*raw.columns)
-    return good, bad

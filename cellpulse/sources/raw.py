@@ -61,3 +61,10 @@ def read_raw(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
     if fmt == "text":
         return _from_text(df, streaming)
     return df.select(*RAW_COLUMNS)
+
+
+def after_positions(raw: DataFrame, positions: DataFrame) -> DataFrame:
+    """The rows behind the greatest sequence number saved for their shard; all rows of a shard without one."""
+    starts = positions.where("sequence_number is not null").groupBy(F.col("shard_id").alias("saved_shard")).agg(F.max("sequence_number").alias("start"))
+    placed = raw.join(starts, F.col("shard_id") == F.col("saved_shard"), "left")
+    return placed.where(F.col("start").isNull() | (F.col("sequence_number") > F.col("start"))).select(*raw.columns)

@@ -26,7 +26,7 @@ from ..operators import alerts as alert_ops
 from ..operators import episodes, health, rules
 from ..operators.dedup import DEDUP_COLUMNS, typed_readings
 from ..operators.registry import enrich_sites
-from ..sources import archive, history, payloads
+from ..sources import archive, envelopes, history, payloads
 from ..sources.alert_sink import Sender, deliver
 
 DEFAULT_DELAY = "2 minutes"
@@ -128,6 +128,43 @@ def start_history(raw: DataFrame, path: str, checkpoint: str, trigger: Trigger =
     return _file_sink(history.with_arrival_partitions(typed), "history", path, checkpoint, trigger, partition_by=history.PARTITION_COLUMNS)
 
 
+def start_quarantine(raw: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """The raw rows whose payload is not accepted, unchanged."""
+    return _file_sink(payloads.rejected_payloads(raw), "quarantine", path, checkpoint, trigger)
+
+
+def start_positions(raw: DataFrame, path: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
+    """Per micro-batch, the greatest sequence number read of each shard."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        read = batch.groupBy("shard_id").agg(F.max("sequence_number").alias("sequence_number"))
+        _overwrite_batch(read.withColumn("saved_at", F.current_timestamp()), path, batch_id)
+
+    return _batch_sink("positions", checkpoint, trigger, raw.select("shard_id", "sequence_number"), write)
+
+
+def start_envelope_alerts(batches: DataFrame, root: str, checkpoint: str, trigger: Trigger = Trigger(processing_time="5 seconds"), start_at=None, sender: Sender | None = None) -> StreamingQuery:
+    """The alert function over arriving invocations: ``alerts``, ``rejects`` and ``counters`` under ``root``.
+
+    Each micro-batch replaces its own part of the three tables, so a restart
+    loses nothing and writes nothing twice.  ``start_at`` skips invocations
+    before it.
+    """
+    src = batches if start_at is None else batches.where(F.col("invoked_at") >= F.lit(start_at).cast("timestamp"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        elements = envelopes.parsed_elements(batch, outer=True).persist()
+        try:
+            products = alert_ops.envelope_products(elements)
+            for name, product in products.items():
+                _overwrite_batch(product, f"{root}/{name}", batch_id)
+            deliver(products["alerts"], sender)
+        finally:
+            elements.unpersist()
+
+    return _batch_sink("envelope_alerts", checkpoint, trigger, src, write)
+
+
 def start_parse(raw: DataFrame, typed_path: str, rejected_path: str, checkpoint: str, trigger: Trigger = DRAIN) -> StreamingQuery:
     """Typed readings and the quarantine of bad payloads from one parse per micro-batch."""
 
@@ -208,6 +245,6 @@ def start_dedup(readings: DataFrame, path: str, checkpoint: str, trigger: Trigge
     return _file_sink(dedup_stream(readings), "dedup_readings", path, checkpoint, trigger)
 
 
-def read_batches(spark, path: str, columns) -> DataFrame:
-    """Rows written by ``foreachBatch`` outputs, without the batch partition column."""
-    return spark.read.parquet(path).select(*columns)
+def read_batches(spark, path: str, schema) -> DataFrame:
+    """Rows written by ``foreachBatch`` outputs, without the batch partition column; none where no batch had any."""
+    return spark.read.schema(schema).parquet(path)

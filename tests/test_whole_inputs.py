@@ -6,11 +6,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellpulse.functions.payloads import payload_accepted, variant_of_payload
+from cellpulse.functions.text import decimal_text
 from cellpulse.functions.times import parse_event_time
-from cellpulse.jobs import durable, streams
+from cellpulse.jobs import batch, durable, streams
 from cellpulse.operators.health import signal_heatmap
+from cellpulse.operators.regions import problem_areas
 from cellpulse.operators.rules import is_anomalous
 from cellpulse.sources.envelopes import envelope_elements
+from cellpulse.streaming import outputs
 
 
 @pytest.mark.parametrize(
@@ -57,3 +60,58 @@ def test_an_absurd_coordinate_stops_no_heat_map(spark, small):
     readings = spark.read.parquet(f"{small}/signal_readings.parquet")
     absurd = readings.limit(1).withColumn("lat", F.lit(1e300))
     assert signal_heatmap(readings.union(absurd)).count() == signal_heatmap(readings).count()
+
+
+@pytest.mark.parametrize("number, text", [(1e-20, "0.00000000000000000001"), (0.00012345678901234567, "0.00012345678901234567"), (-1.5e10, "-15000000000.0"), (1e7, "10000000.0"), (123456789.25, "123456789.25"), (150.0, "150.0")])
+def test_numbers_in_alerts_read_back(spark, number, text):
+    got = spark.createDataFrame([(number,)], "x double").select(decimal_text("x")).first()[0]
+    assert got == text and float(got) == number
+
+
+def test_problem_areas_are_whole(spark, small):
+    readings = spark.read.parquet(f"{small}/signal_readings.parquet")
+    poor = {(int(r.window_start.timestamp()) // 300, r.cell_row, r.cell_col): r.reading_count for r in signal_heatmap(readings).where("anomaly_share >= 0.25").collect()}
+    areas, left = set(), set(poor)
+    while left:
+        area, edge = set(), [left.pop()]
+        while edge:
+            cell = edge.pop()
+            area.add(cell)
+            touching = {other for other in left if all(abs(a - b) <= 1 for a, b in zip(cell, other, strict=True))}
+            left -= touching
+            edge += touching
+        areas.add((*min(area), max(area)[0] + 1, len({cell[1:] for cell in area}), sum(poor[cell] for cell in area)))
+    got = problem_areas(readings).collect()
+    assert {(int(r.area_start.timestamp()) // 300, r.first_row, r.first_col, int(r.area_end.timestamp()) // 300, r.cells, r.readings) for r in got} == areas
+    assert len(got) == len(areas) and all(0 < r.anomalies <= r.readings for r in got)
+
+
+def test_an_archive_gives_back_its_readings(spark, odd, scratch_dir):
+    restored = durable.restore_from_archive(spark, odd, "2024-02-28", "2024-03-02", out=scratch_dir)
+    parsed = batch.parse_readings(spark, odd)
+    assert restored.drop("folder_date").exceptAll(parsed.select(*restored.columns[:-1])).count() == 0
+    assert restored.count() == parsed.count()
+    assert restored.count() + spark.read.parquet(f"{scratch_dir}/unreadable").count() == spark.read.parquet(f"{odd}/signal_raw.parquet").count()
+
+
+def test_an_alert_is_sent_once_over_all_runs(spark, small, scratch_dir):
+    sent = spark.sparkContext.accumulator(0)
+    runs = [durable.alerts_dedup(spark, small, scratch_dir, lambda rows: sent.add(sum(1 for _ in rows))).count() for _ in range(2)]
+    assert runs[0] == runs[1] == sent.value == batch.alerts_dedup(spark, small).count()
+
+
+def test_history_and_quarantine_hold_every_payload(spark, odd, scratch_dir):
+    rows = durable.history_table(spark, odd, f"{scratch_dir}/history").count()
+    assert rows + spark.read.parquet(f"{scratch_dir}/history-rejected").count() == spark.read.parquet(f"{odd}/signal_raw.parquet").count()
+
+
+def test_arriving_invocations_give_the_same_products(spark, odd, scratch_dir):
+    table = spark.read.parquet(f"{odd}/delivery_batches.parquet")
+    for part in (0, 1):
+        # The second run goes on from the first one's checkpoint.
+        table.where(F.pmod(F.xxhash64("request_id"), F.lit(2)) == part).write.parquet(f"{scratch_dir}/in/part={part}")
+        arriving = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true").parquet(f"{scratch_dir}/in")
+        outputs.start_envelope_alerts(arriving, scratch_dir, f"{scratch_dir}/ck", outputs.DRAIN).awaitTermination()
+    for name, job in {"alerts": batch.envelope_alert_job, "rejects": batch.envelope_rejects, "counters": batch.envelope_counts}.items():
+        want, got = job(spark, odd), spark.read.parquet(f"{scratch_dir}/{name}")
+        assert got.select(*want.columns).exceptAll(want).count() == 0 and got.count() == want.count(), name
