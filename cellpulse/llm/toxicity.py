@@ -6,6 +6,7 @@ of a known word still count.
 """
 
 import math
+import pickle
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -91,6 +92,17 @@ class ToxicityModel:
             self.network.weights["bias"] += np.float32(math.log(odds))
         self.evidence.forget_parts()
 
+    def packed(self) -> bytes:
+        """What the model has learnt."""
+        return pickle.dumps((self.evidence.odds, self.network.weights))
+
+    @classmethod
+    def unpacked(cls, learnt: bytes) -> "ToxicityModel":
+        """The model that ``packed`` gave ``learnt``."""
+        model = cls([])
+        model.evidence.odds, model.network.weights = pickle.loads(learnt)
+        return model
+
     def _telling(self, words: list[bytes], label: int) -> np.ndarray:
         """The vectors of the window with the most evidence, as if this text had not been counted."""
         known = {word: self.evidence.vector(word, label) for word in set(words)}
@@ -138,27 +150,35 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 4 == 2
 
 
-def trained_model(docs: DataFrame, labels: DataFrame, most_rows: int = 2500) -> ToxicityModel:
-    """A model of ``labels.toxic``, learnt from at most ``most_rows`` texts of either label.
+def trained_model(docs: DataFrame, labels: DataFrame, most_rows: int = 2500) -> bytes:
+    """A packed model of ``labels.toxic``, learnt from at most ``most_rows`` texts of either label.
 
     Which rows are taken depends on a hash of their ids alone.  Held-out rows and
-    rows without a label are never read.
+    rows without a label are never read.  One task learns, so the texts never
+    reach the driver, and a lost executor's work is done again elsewhere.
     """
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic").dropDuplicates(["doc_id"])
     seen = {row.toxic: row["count"] for row in usable.groupBy("toxic").count().collect()}
+    odds = seen.get(1, 1) / seen.get(0, 1)
     by_hash = [usable.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_rows) for label in (0, 1)]
     sample = by_hash[0].union(by_hash[1])
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic").collect()
-    ordered = sorted(rows, key=lambda row: (row.doc_id, row.text or ""))
-    return ToxicityModel(((row.text, row.toxic) for row in ordered), seen.get(1, 1) / seen.get(0, 1))
+    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "text", "toxic")
+
+    def learn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        read = [row for batch in batches for row in zip(batch["doc_id"], batch["text"], batch["toxic"], strict=True)]
+        ordered = sorted(read, key=lambda row: (row[0], row[1] or ""))
+        yield pd.DataFrame({"model": [ToxicityModel(((text, toxic) for _, text, toxic in ordered), odds).packed()]})
+
+    learnt = rows.repartition(1).mapInPandas(learn, "model binary").first()
+    return bytes(learnt.model) if learnt else ToxicityModel([]).packed()
 
 
-def toxicity_score(model: ToxicityModel, text: Column) -> Column:
-    """The model's score of a text column, between 0 and 1."""
+def toxicity_score(model: bytes, text: Column) -> Column:
+    """The score that a model of ``trained_model`` gives a text column, between 0 and 1."""
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        scores = model.scorer()
+        scores = ToxicityModel.unpacked(model).scorer()
         for texts in batches:
             yield pd.Series(scores(texts))
 
