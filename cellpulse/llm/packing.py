@@ -1,19 +1,21 @@
 """Packing documents into training sequences of a fixed token length.
 
-Documents become pieces of at most one sequence.  Each task packs its pieces
-by best fit, emits the nearly full sequences and passes on the underfull ones,
-which the next round treats as items: fewer tasks merge more of them, until one
-task sees only a bounded rest.
+Documents become pieces of at most one sequence.  Best fit depends on the
+pieces' lengths alone, so it is planned for the whole table from the number of
+pieces of each length; each piece then finds its place by its number.
 """
 
 import unicodedata
 import zlib
 from array import array
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .bpe import DISPUTED, load_tokenizer, merger, special_strings, tokenizer_path
@@ -24,8 +26,6 @@ from .words import Memo
 WORD_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
 
 PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
-#: A sequence: its tokens, and its pieces in order.
-BIN = f"final boolean, filled long, pieces array<struct<{PIECE}, offset long>>"
 
 
 class WordTokens:
@@ -53,90 +53,72 @@ class WordTokens:
 
 
 def pieces_of(docs: DataFrame, path: str, capacity: int, end_id: int) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32): each text's ids and the end id, cut only where longer than a sequence."""
+    """(doc_id, piece, start, length, ids_crc32, task, nth): each text's ids and the end id, cut only where longer than a sequence.
+
+    ``nth`` counts the pieces of the same length that ``task`` made before.
+    """
     end = array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = WordTokens(path)
+        encode, task, made = WordTokens(path), TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 ids = encode(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            names, kinds = ("doc_id", "piece", "start", "length", "ids_crc32"), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
+                    length = len(part) // 4
+                    rows.append((doc_id, piece, at // 4, length, zlib.crc32(part), task, made[length]))
+                    made[length] += 1
+            names = ("doc_id", "piece", "start", "length", "ids_crc32", "task", "nth")
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
             columns = zip(*rows, strict=True) if rows else ([] for _ in names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE)
-
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, f"{PIECE}, task int, nth long")
 
-def best_fit(items: Iterable[tuple[int, list]], capacity: int) -> list[tuple[int, list]]:
-    """(filled, pieces) of as few sequences as best fit gives: longest items first, each into the fullest one that holds it."""
-    room: list[list[list]] = [[] for _ in range(capacity + 1)]
-    open_rooms = 0  # bit r is set while some sequence has exactly r tokens left
-    for size, pieces in sorted(items, key=lambda item: -item[0]):
-        fitting = open_rooms >> size
-        if fitting:
-            left = size + (fitting & -fitting).bit_length() - 1
-            target = room[left].pop()
-            if not room[left]:
-                open_rooms ^= 1 << left
-        else:
-            left, target = capacity, []
-        target.extend(pieces)
-        room[left - size].append(target)
-        open_rooms |= 1 << (left - size)
-    return [(capacity - left, pieces) for left, bins in enumerate(room) for pieces in bins]
 
+def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
+    """Longest pieces first, each into the fullest sequence that holds it; ``counts`` has the number of pieces of each length.
 
-def pack_round(bins: DataFrame, capacity: int, carry: int, chunk: int) -> DataFrame:
-    """Best fit within each task.  ``final`` marks what the next round leaves alone.
-
-    A task holds ``chunk`` items at a time; what it leaves underfull joins its
-    next chunk.  Of its last chunk, at most ``carry`` sequences, the emptiest, stay open.
+    Returns runs (first, each, sequence, offset) in order of ``first``.  With
+    the pieces numbered from the longest to the shortest, those from ``first``
+    to the next run fill one sequence after the other from ``sequence`` on,
+    ``each`` of them in a row from ``offset``.  Sequences with equal room are
+    handled together, so the work depends on the lengths that occur, hardly on
+    how many pieces there are.
     """
-    nearly_full = capacity - capacity // 256
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(packed: list[tuple[int, list]], final: bool) -> Iterator[pa.RecordBatch]:
-            for at in range(0, len(packed), 2000):
-                filled, pieces = zip(*packed[at : at + 2000], strict=True)
-                for sequence in pieces:
-                    offset = 0
-                    for piece in sequence:
-                        piece["offset"], offset = offset, offset + piece["length"]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([final] * len(filled)), pa.array(filled, pa.int64()), pa.array(pieces, kind)], ["final", "filled", "pieces"]
-                )
-
-        held, kind = [], None
-        for batch in batches:
-            kind = batch.schema.field("pieces").type
-            held += zip(batch["filled"].to_pylist(), batch["pieces"].to_pylist(), strict=True)
-            if len(held) >= chunk:
-                packed = sorted(best_fit(held, capacity), key=lambda b: b[0])
-                underfull = min(chunk // 2, sum(filled < nearly_full for filled, _ in packed))
-                yield from rows(packed[underfull:], True)
-                held = packed[:underfull]
-        packed = sorted(best_fit(held, capacity), key=lambda b: b[0])
-        underfull = min(carry, sum(filled < nearly_full for filled, _ in packed))
-        yield from rows(packed[underfull:], True)
-        yield from rows(packed[:underfull], False)
-
-    return bins.mapInArrow(pack, BIN)
-
-
-def pack_documents(
-    docs: DataFrame,
-    path: str | None = None,
-    capacity: int = 4096,
-    end_id: int = 1,
-    fan_in: int = 8,
-    carry: int = 4000,
-    chunk: int = 50_000,
-) -> DataFrame:
+    room: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
+    open_rooms = 0  # bit r is set while some sequence has exactly r tokens left
+    runs, first, opened = [], 0, 0
+    for size in sorted(counts, reverse=True):
+        waiting = counts[size]
+        while waiting:
+            fitting = open_rooms >> size
+            if fitting:
+                left = size + (fitting & -fitting).bit_length() - 1
+                sequence, n = room[left].pop()
+                if not room[left]:
+                    open_rooms ^= 1 << left
+                each = left // size
+            else:
+                left, each, sequence = capacity, capacity // size, opened
+                n = -(-waiting // each)
+                opened += n
+            runs.append((first, each, sequence, capacity - left))
+            placed = min(waiting, n * each)
+            full, more = divmod(placed, each)
+            for many, taken in ((full, each), (int(more > 0), more), (n - full - (more > 0), 0)):
+                rest = left - taken * size
+                if many and rest:
+                    room[rest].append((sequence, many))
+                    open_rooms |= 1 << rest
+                sequence += many
+            first, waiting = first + placed, waiting - placed
+    return runs
+
+
+def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = 4096, end_id: int = 1) -> DataFrame:
     """Place every document of ``docs`` (doc_id, text) in sequences of at most ``capacity`` tokens.
 
     Returns a row per piece: doc_id, piece, start, length, ids_crc32,
@@ -146,21 +128,27 @@ def pack_documents(
     alone; a null doc_id stays null; repeated rows are packed each; an empty
     table gives no rows.
 
-    Each round, a task passes on at most ``carry`` underfull sequences, so the
-    last one is bounded at any input size; the rest are final as they are.
+    There are as many sequences as best fit over the whole table gives, however
+    the documents are ordered or dealt over tasks.
     """
     pieces = stored(pieces_of(docs, tokenizer_path(path, "word_bpe_49k.json"), capacity, end_id), "token_pieces")
-    with_offset = F.struct(*pieces.columns, F.lit(0).cast("long").alias("offset"))
-    items = pieces.select(F.col("length").alias("filled"), F.array(with_offset).alias("pieces"))
-    sequences = items.where(F.col("filled") == capacity).select("pieces")
-    items, tasks = items.where(F.col("filled") < capacity), pieces.rdd.getNumPartitions()
-    while True:
-        packed = stored(pack_round(items, capacity, carry, chunk), "packed_sequences")
-        if tasks <= 1:
-            break
-        sequences = sequences.union(packed.where("final").select("pieces"))
-        tasks = -(-tasks // fan_in)
-        items = packed.where("not final").select("filled", "pieces").repartition(tasks)
-    sequences = sequences.union(packed.select("pieces"))
-    placed = sequences.withColumn("sequence_id", F.monotonically_increasing_id()).select("sequence_id", F.explode("pieces").alias("p"))
-    return placed.select("p.doc_id", "p.piece", "p.start", "p.length", "p.ids_crc32", "sequence_id", "p.offset")
+    made = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
+    counts = {r.length: r.n for r in made.groupBy("length").agg(F.sum("n").alias("n")).collect()}
+    first, each, sequence, offset = np.array(best_fit(counts, capacity), np.int64).reshape(-1, 4).T
+    longer = np.zeros(capacity + 1, np.int64)
+    for length, n in counts.items():
+        longer[:length] += n
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            length, nth, earlier = (batch[name].to_numpy() for name in ("length", "nth", "earlier"))
+            number = longer[length] + earlier + nth
+            run = np.searchsorted(first, number, "right") - 1
+            ahead, before = np.divmod(number - first[run], each[run])
+            places = pa.array(sequence[run] + ahead), pa.array(offset[run] + before * length)
+            kept = batch.select(["doc_id", "piece", "start", "length", "ids_crc32"])
+            yield pa.RecordBatch.from_arrays([*kept.columns, *places], [*kept.schema.names, "sequence_id", "offset"])
+
+    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = made.select("task", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
+    return pieces.join(earlier, ["task", "length"]).mapInArrow(place, f"{PIECE}, sequence_id long, offset long")
