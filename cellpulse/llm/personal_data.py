@@ -45,6 +45,15 @@ GENERATORS = {
     "national_id": re.compile(r"(?<![\w.-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])"),
     "secret": re.compile(r"(?<![0-9A-Za-z_+/-])(?=[A-Za-z_+/-]*[0-9])[0-9A-Za-z_+/-]{12,}"),
 }
+#: A name for a credential; the first ones hardly ever stand before anything else.
+PASSWORD, CREDENTIAL = "passw(?:or[dt]|d)|passphrase|passcode|pwd|kennwort|contraseña|mot de passe", "secret|token|credentials?|api[ _-]?key|(?:access|private)[ _-]?key"
+#: Any value that is given to such a name, in quotes or up to the next blank or named value.
+NAMED_SECRET = re.compile(
+    rf"""(?i)(?:(?P<password>{PASSWORD})|{CREDENTIAL})["'`]?\s*(?P<sign>[=:])\s*["'`]?"""
+    r"""(?P<value>(?<=")[^"\s][^"\n]{0,199}(?=")|(?<=')[^'\s][^'\n]{0,199}(?=')|[^\s"'`](?:(?![&;,]\w+=)\S)*(?<![.,;:"'`)\]}>]))"""
+)
+#: What stands in place of a credential or speaks of it.
+PLACEHOLDERS = "required optional invalid missing forgotten expired changed reset wrong none null nil true false undefined empty string str int yes redacted hidden masked changeme example your".split()
 KINDS = (*EXACT_KINDS, *(kind for kind in GENERATORS if kind not in EXACT_KINDS))
 #: Words before a value that say what it is.
 CUES = {
@@ -102,8 +111,17 @@ def exact_spans(text: str) -> dict[str, list[tuple[int, int]]]:
 
 
 def proposals(text: str) -> list[tuple[str, int, int]]:
-    """(kind, start, end) of all that may be personal; spans of different kinds may overlap."""
-    return [(kind, *match.span()) for kind, pattern in GENERATORS.items() for match in pattern.finditer(text)]
+    """(kind, start, end) of all that may be personal; spans may overlap."""
+    found = [(kind, *match.span()) for kind, pattern in GENERATORS.items() for match in pattern.finditer(text)]
+    return list(dict.fromkeys(found + [("secret", *match.span("value")) for match in NAMED_SECRET.finditer(text)]))
+
+
+def _naming(text: str, start: int, end: int) -> tuple[int, int]:
+    """How surely a name before the span announces a credential, and by which sign: 0 if none does."""
+    for match in NAMED_SECRET.finditer(text, max(0, start - 30), end):
+        if match.start("value") == start:
+            return 2 if match["password"] else 1, 1 + (match["sign"] == "=")
+    return 0, 0
 
 
 def _account_check(value: str) -> bool:
@@ -132,12 +150,16 @@ def features_of(text: str, kind: str, start: int, end: int) -> list[float]:
         kind == "account" and _account_check(bare),
         value.count("[") + value.count("("), re.split("[^a-z]+", value.lower())[-1] in ENDINGS,
         value.startswith("AKIA"),
+        *(_naming(text, start, end) if kind == "secret" else (0, 0)),
+        value.isalpha(), value.lower() in COMMON, value[0] in "<${%*[(", len(set(value)),
         near(CUES[kind]), near(HARMLESS), edge(text[start - 1 : start]), edge(text[end : end + 1]),
     ]
 
 
 FILLER = "the of and to in is that for it was on are with as his they be at one have this from or had by but not what all were we when your can said there use an each which she do how their if will up other about out many then them these so some her would make like him into time has look two more write go see no way could people my than first been its who now".split()
 
+COMMON = {*FILLER, *PLACEHOLDERS}
+
 
 def made_up_examples(seed: int, rounds: int = 300) -> Iterator[tuple[str, str, int, int, bool]]:
     """(text, kind, start, end, personal) of proposals in invented sentences, for training; none is a real person's.
@@ -175,6 +197,20 @@ def made_up_examples(seed: int, rounds: int = 300) -> Iterator[tuple[str, str, i
         lambda: (draw.choice(("password=", "pwd: ", "passwd=", "password = ")), letters(draw.randint(12, 24), draw.choice((base64, hexadecimal)))),
         lambda: (draw.choice(('token = "', "api_key=", "secret: ", 'key: "', "auth token ")), letters(draw.choice((20, 32, 40)), draw.choice((base64, hexadecimal)))),
     )
+    signs = ("=", "=", " = ", ': "', ": ", ": ", ":")
+    strong, weak = ("password", "Password", "pwd", "passwd", "db_password", "passphrase"), ("secret", "token", "api_key", "credentials")
+    joined = lambda: word() + word() + draw.choice(("", word()))
+    chosen = (
+        joined,
+        lambda: joined() + number(draw.randint(1, 4)),
+        lambda: joined().capitalize() + draw.choice("!@#$%&*?_.-") + joined() + number(draw.randint(0, 3)),
+        lambda: letters(draw.randint(6, 14), base64 + "!@#$%&*?_-") + number(1),
+        lambda: number(draw.randint(4, 8)),
+    )
+    secrets += (
+        *(lambda make=make: (draw.choice(strong) + draw.choice(signs), make()) for make in chosen),
+        *(lambda make=make: (draw.choice(weak) + draw.choice(("=", " = ", '="')), make()) for make in chosen),
+    )
     year = lambda: str(draw.randint(1900, 2030))
     harmless = (
         lambda: f"{year()}-{draw.randint(10, 12)}-{draw.randint(10, 28)}",
@@ -198,6 +234,9 @@ def made_up_examples(seed: int, rounds: int = 300) -> Iterator[tuple[str, str, i
         lambda: f"{word()}/{word()}/{word()}_{number(2)}",
         lambda: f"{word()}{word()}{word()}{number(1)}",
         lambda: f"{letters(2, 'ABCDEFGH')}{number(2)} {letters(4, 'ABCDEFGH')} {number(4)}",
+        *2 * (lambda: (draw.choice(strong + weak) + draw.choice(signs), draw.choice((word(), draw.choice(PLACEHOLDERS)))),),
+        lambda: (draw.choice(weak) + ": ", joined()),
+        lambda: (draw.choice(strong + weak) + draw.choice(signs), draw.choice((f"<{joined()}>", f"${{{joined()}}}", f"${joined().upper()}", f"%({word()})s", "*" * draw.randint(3, 12), f"[{word()}]"))),
     )
     for _ in range(rounds):
         for kind, make in [*personal.items(), *(("secret", make) for make in secrets), *((None, make) for make in harmless)]:
@@ -213,12 +252,32 @@ def made_up_examples(seed: int, rounds: int = 300) -> Iterator[tuple[str, str, i
                     yield text, found, start, end, kind == found and start <= begin + 1 and end >= begin + len(value) - 1
 
 
+class SplitTrees:
+    """Trees for credentials and trees for all other kinds, so that neither learn at the others' cost."""
+
+    def fit(self, features: np.ndarray, labels: np.ndarray) -> "SplitTrees":
+        secret = self._secret(features)
+        self.parts = [BoostedTrees().fit(features[rows], labels[rows]) for rows in (~secret, secret)]
+        return self
+
+    def scores(self, features: np.ndarray) -> np.ndarray:
+        scores, secret = np.zeros(len(features)), self._secret(features)
+        for trees, rows in zip(self.parts, (~secret, secret), strict=True):
+            if rows.any():
+                scores[rows] = trees.scores(features[rows])
+        return scores
+
+    @staticmethod
+    def _secret(features: np.ndarray) -> np.ndarray:
+        return features[:, KINDS.index("secret")] == 1
+
+
 class SpanJudge:
     """Decides which proposed spans are personal, by boosted trees and a threshold for each kind."""
 
     def __init__(self, seed: int = 11, precision: float = 0.99):
         train, calibrate = (self._table(made_up_examples(seed + i)) for i in range(2))
-        self.trees = BoostedTrees().fit(*train[:2])
+        self.trees = SplitTrees().fit(*train[:2])
         scores = self.trees.scores(calibrate[0])
         self.thresholds = {kind: self._threshold(scores[calibrate[2] == kind], calibrate[1][calibrate[2] == kind], precision) for kind in GENERATORS}
 
