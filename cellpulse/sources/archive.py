@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.payloads import reading_struct, variant_of_payload
+from ..functions.payloads import reading_struct, with_variant
 from ..functions.times import date_parts, utc_date
 from .payloads import typed_reading_columns
 
@@ -107,7 +107,7 @@ def in_folder_range(start_day: str, end_day: str):
 def parsed_records(objects: DataFrame) -> DataFrame:
     """Archive records with ``accepted`` and their typed fields."""
     rec = split_records(objects.select("object_key", "year", "month", "day", "body"))
-    rec = rec.withColumn("_wrapped", variant_of_payload(F.col("record")))
+    rec = with_variant(rec, "record")
     rec = rec.withColumn("_reading", reading_struct("_wrapped", F.col("record"))).drop("_wrapped")
     keep = [c for c in rec.columns if c != "_reading"]
     rec = rec.select(*keep, F.inline(F.array(F.struct(F.col("_reading").alias("_reading")))))

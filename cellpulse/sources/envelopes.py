@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.payloads import reading_struct, variant_of_payload
+from ..functions.payloads import reading_struct, with_variant
 from ..sources.payloads import typed_reading_columns
 
 # Elements of any JSON type are kept, so one odd element never costs the others.
@@ -56,7 +56,7 @@ def unwrap_envelopes(batches: DataFrame, payload_col: str = "payload") -> DataFr
 def parsed_elements(batches: DataFrame, payload_col: str = "payload", outer: bool = False) -> DataFrame:
     """Envelope elements with ``data``, decoded ``value``, ``accepted`` and the typed reading."""
     el = envelope_elements(batches, payload_col, outer=outer).withColumn("value", decode_base64_text(F.col("data")))
-    el = el.withColumn("_wrapped", variant_of_payload(F.col("value")))
+    el = with_variant(el, "value")
     el = el.withColumn("_reading", reading_struct("_wrapped", F.col("value"))).drop("_wrapped")
     keep = [c for c in el.columns if c != "_reading"]
     el = el.select(*keep, F.inline(F.array(F.struct(F.col("_reading").alias("_reading")))))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.payloads import payload_accepted, reading_struct, variant_of_payload
+from ..functions.payloads import payload_accepted, reading_struct, with_variant
 from ..functions.times import parse_event_time
 from ..operators.rules import nan_to_null
 from ..schema import NUMBER_FIELDS, READING_FIELDS
@@ -22,7 +22,7 @@ def with_parsed_payload(raw: DataFrame, value_col: str = "value", name: str = "_
     later filter on ``accepted`` from being pushed under the projection, which
     would copy the JSON parse into the filter and parse every payload twice.
     """
-    parsed = raw.withColumn("_wrapped", variant_of_payload(F.col(value_col)))
+    parsed = with_variant(raw, value_col)
     parsed = parsed.withColumn(name, reading_struct("_wrapped", F.col(value_col))).drop("_wrapped")
     keep = [c for c in parsed.columns if c != name]
     return parsed.select(*keep, F.inline(F.array(F.struct(F.col(name).alias(name)))))
@@ -35,7 +35,7 @@ def with_acceptance(raw: DataFrame, value_col: str = "value", name: str = "_acce
     skips the typed JSON read of every payload.  Like ``with_parsed_payload``
     it goes through a generator, so a later filter is not pushed under it.
     """
-    checked = raw.withColumn("_wrapped", variant_of_payload(F.col(value_col)))
+    checked = with_variant(raw, value_col)
     checked = checked.withColumn(name, payload_accepted("_wrapped")).drop("_wrapped")
     return checked.select(*raw.columns, F.inline(F.array(F.struct(F.col(name).alias(name)))))
 

@@ -80,6 +80,9 @@ CASES = [
     ('{"latency_ms": NaN}', True),
     ('{"city": "NaN", "latency_ms": NaN}', True),
     ('  {"latency_ms": 1.5}\n', True),
+    ('{"latency_ms": 1, "city": "Cork", "latency_ms": 2.5}', True),
+    ('{"latency_ms": "1", "latency_ms": 2.5, "city": "Cork"}', True),
+    ('{"latency_ms": 2.5, "latency_ms": "1"}', False),
     ('{"latency_ms": "200"}', False),
     ('{"latency_ms": "None"}', False),
     ('{"network_drop": 1}', False),
@@ -103,6 +106,7 @@ def test_wire_format_cases(spark):
     assert typed["4"].latency_ms == 200.0
     assert typed["5"].latency_ms is None
     assert typed["6"].city == "NaN" and typed["6"].latency_ms is None
+    assert all((typed[i].latency_ms, typed[i].city) == (2.5, "Cork") for i in ("8", "9"))
 
 
 def test_fail_mode_raises_on_first_rejected_payload(spark):
