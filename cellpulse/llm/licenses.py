@@ -5,6 +5,7 @@ group's expressions.  A detection inside a stronger or equal one is
 suppressed, so a full title is not also reported as the shorter name it contains.
 """
 
+import re
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -40,9 +41,12 @@ TITLES = (
     ("zlib", f"zlib  {LICENSE}", "zlib", ()),
     ("unlicense", "unlicense", "unlicense", ()),
     ("bsd", f"bsd  {LICENSE}", "bsd", ()),
-    ("bsd", f"(?:2  clause|simplified)  bsd(?:  {LICENSE})?", "bsd-2-clause", ()),
-    ("bsd", f"(?:3  clause|new|revised|modified)  bsd(?:  {LICENSE})?", "bsd-3-clause", ()),
-    ("bsd", f"(?:4  clause|original)  bsd(?:  {LICENSE})?", "bsd-4-clause", ()),
+    ("bsd", f"(?:(?:2|two)  clause|simplified)  bsd(?:  {LICENSE})?", "bsd-2-clause", ()),
+    ("bsd", f"(?:(?:3|three)  clause|new|revised|modified)  bsd(?:  {LICENSE})?", "bsd-3-clause", ()),
+    ("bsd", f"(?:(?:4|four)  clause|original)  bsd(?:  {LICENSE})?", "bsd-4-clause", ()),
+    ("bsd", f"bsd(?:  {LICENSE})?  (?:2|two)  clause(?:  {LICENSE})?", "bsd-2-clause", ()),
+    ("bsd", f"bsd(?:  {LICENSE})?  (?:3|three)  clause(?:  {LICENSE})?", "bsd-3-clause", ()),
+    ("bsd", f"bsd(?:  {LICENSE})?  (?:4|four)  clause(?:  {LICENSE})?", "bsd-4-clause", ()),
 )
 #: Creative Commons terms: abbreviation and title; each in every version.
 COMMONS = (
@@ -62,6 +66,9 @@ GRANTS = (
     ("public", "(?:released|dedicated|placed)  (?:in|into|to)  the  public  domain", "public-domain"),
     ("rights", "all  rights  reserved", "proprietary"),
 )
+#: What stands before an SPDX identifier, and before a later one of a list.
+SPDX = f"spdx  {LICENSE}  identifier  "
+SPDX_LISTED = f"{SPDX}[a-z0-9 ]{{1,100}}  (?:or|and)  "
 #: How sure a rule of each priority is.
 CONFIDENCE = {3: 1.0, 2: 0.9, 1: 0.6}
 
@@ -71,6 +78,7 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
 
     Expressions read words that stand between single blanks on both sides, so
     two blanks separate neighbours.  A title with a version outranks one without.
+    Every label also counts as an SPDX identifier.
     """
     rules = [(keyword, 3, text, label) for keyword, text, label in GRANTS]
     for keyword, title, label, versions in TITLES:
@@ -79,8 +87,6 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
             major, minor = version.split(".")
             numbered = f"{title}{VERSION}{major}" + (f"(?:  {minor})?" if minor == "0" else f"  {minor}")
             rules.append((keyword, 2, numbered, f"{label}-{version}"))
-            spelled = f"{label} {version}".replace("-", " ").replace(".", " ").replace(" ", "  ")
-            rules.append(("spdx", 3, f"spdx  {LICENSE}  identifier  {spelled}", f"{label}-{version}"))
             rules.append((keyword, 3, f"{numbered}  or  (?:at  your  option  )?(?:any  )?later", f"{label}-{version}-or-later"))
     for (short, title), version in product(COMMONS, COMMONS_VERSIONS):
         label, number = f"cc-{short.replace('  ', '-')}-{version}", version.replace(".", "  ")
@@ -88,6 +94,9 @@ def signature_rules() -> list[tuple[str, int, str, str]]:
         rules.append(("creative", 2, f"creative  commons  {title}(?:  {LICENSE})?{VERSION}{number}", label))
     rules += [("cc", 1, f"cc  {short}", f"cc-{short.replace('  ', '-')}") for short, _ in COMMONS]
     rules += [("cc0", 2, "cc0(?:  1  0)?", "cc0-1.0"), ("creative", 1, "creative  commons", "cc")]
+    for label in dict.fromkeys(label for *_, label in rules):
+        identifier = re.sub("[-.]", "  ", label)
+        rules += [("spdx", 3, SPDX + identifier, label), ("spdx", 3, f"{identifier}(?<={SPDX_LISTED}{identifier})", label)]
     return sorted(rules, key=lambda rule: -rule[1])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellpulse.llm.contamination import find_passages
 from cellpulse.llm.jobs import SITE_RULES
-from cellpulse.llm.licenses import PHRASES, scan_licenses
+from cellpulse.llm.licenses import PHRASES, scan_licenses, signature_rules
 from cellpulse.llm.url_filter import judge_urls, term_hits, terms_automaton
 from cellpulse.llm.warc import archive_round_trip, members, record_bytes
 
@@ -52,6 +52,13 @@ def test_license_phrases(spark, data_root, folder):
         ("Creative Commons Attribution 3.0", "cc-by-3.0"),
         ("Permission is hereby granted, free of charge, to any person obtaining a copy", "mit"),
         ("the 3-clause BSD license", "bsd-3-clause"),
+        ("BSD 3-Clause License", "bsd-3-clause"),
+        ("BSD 2-Clause", "bsd-2-clause"),
+        ("the BSD license (four-clause)", "bsd-4-clause"),
+        ("SPDX-License-Identifier: MIT", "mit"),
+        ("SPDX-License-Identifier: BSD-3-Clause */ int main", "bsd-3-clause"),
+        ("SPDX-License-Identifier: GPL-2.0-or-later", "gpl-2.0-or-later"),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0) AND BSD-2-Clause", "apache-2.0,bsd-2-clause,mit"),
         ("no such thing here", ""),
     ],
 )
@@ -59,6 +66,13 @@ def test_license_rules(spark, text, labels):
     assert scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == labels
 
 
+def test_every_license_has_an_spdx_rule(spark):
+    labels = sorted({label for *_, label in signature_rules()})
+    docs = spark.createDataFrame([(label, f"# SPDX-License-Identifier: {label.upper()}\n") for label in labels], "doc_id string, text string")
+    for row in scan_licenses(docs).collect():
+        assert {*row.labels.split(",")} - {*row.base_labels.split(",")} <= {row.doc_id} <= {*row.labels.split(",")} and row.score == 1
+
+
 def passages_by_hand(text, items, window):
     words, hit, owners = words_of(text), set(), set()
     for item_id, item in items:
