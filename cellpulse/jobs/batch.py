@@ -300,7 +300,7 @@ def archive_site_health_event_time(spark, folder):
 
 def adhoc_sql_views(spark, folder):
     """Register every product as a SQL view and report each view's row count through SQL."""
-    names = register_views(spark, _readings(spark, folder))
+    names = register_views({name: job(spark, folder) for name, job in VIEWS.items()})
     return view_row_counts(spark, names)
 
 
@@ -317,3 +317,21 @@ def alert_delivery_log(spark, folder):
 def problem_areas(spark, folder, min_share: float = 0.25):
     """Where and when neighbouring cells had many anomalies, one row per area."""
     return regions.problem_areas(_readings(spark, folder), min_share)
+
+
+#: Products of readings whose views have the names of their jobs.
+VIEWED = (
+    site_health, site_health_event_time, site_health_sliding, geo_density, geo_density_event_time, signal_heatmap, site_health_dedup, site_degraded_minutes,
+    anomalies, anomalies_custom_thresholds, breaches, alerts_from_anomalies, alert_counts, alert_counts_per_interval, alerts_from_latest, alerts_dedup,
+    rule_breach_counts, anomalies_by_network_type, alerts_by_network_type, site_tier_health, tuned_thresholds,
+    daily_site_summary, worst_sites_daily_top10, network_type_health, site_latency_percentiles, distinct_readings_per_site_approx, distinct_sites_per_window_approx,
+    event_time_daily_counts, history_daily_speed_range, late_readings, arrival_lag_stats, city_health_normalized, degradation_episodes, dense_region_clusters, problem_areas,
+    enrich_sites, match_registry_history, unknown_sites, site_attribute_drift, unsupported_network_readings, silent_sites, alert_delivery_log,
+)
+VIEWS = {
+    "readings": _readings,
+    "readings_dedup": dedup_readings_job,
+    "redelivered_readings": redelivered_readings_job,
+    "alerts": alert_messages,
+    **{job.__name__: job for job in VIEWED},
+}

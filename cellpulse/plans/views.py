@@ -4,41 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import alerts as alerts_ops
-from ..operators import health, reports, rules
-from ..operators.dedup import dedup_readings
 
-VIEW_NAMES = (
-    "readings",
-    "readings_dedup",
-    "site_health",
-    "geo_density",
-    "anomalies",
-    "alerts",
-    "signal_heatmap",
-    "daily_site_summary",
-    "history_daily_speed_range",
-)
-
-
-def register_views(spark: SparkSession, readings: DataFrame, prefix: str = "") -> list[str]:
+def register_views(products: dict[str, DataFrame], prefix: str = "") -> list[str]:
     """Create or replace one temporary view per product; returns the view names."""
-    products = {
-        "readings": readings,
-        "readings_dedup": dedup_readings(readings),
-        "site_health": health.site_health(readings),
-        "geo_density": health.geo_density(readings),
-        "anomalies": rules.anomalies(readings),
-        "alerts": alerts_ops.alerts(readings),
-        "signal_heatmap": health.signal_heatmap(readings),
-        "daily_site_summary": reports.daily_site_summary(readings),
-        "history_daily_speed_range": reports.history_daily_speed_range(readings),
-    }
-    names = []
-    for name in VIEW_NAMES:
-        products[name].createOrReplaceTempView(prefix + name)
-        names.append(prefix + name)
-    return names
+    for name, product in products.items():
+        product.createOrReplaceTempView(prefix + name)
+    return [prefix + name for name in products]
 
 
 def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:

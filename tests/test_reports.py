@@ -200,6 +200,8 @@ def test_views_answer_sql(spark, odd):
     assert counts["readings"] == load(spark, odd, "signal_readings").count()
     assert counts["anomalies"] == counts["alerts"]
     assert spark.sql("SELECT count(*) FROM site_health").first()[0] == counts["site_health"]
+    for job in (batch.degradation_episodes, batch.network_type_health, batch.site_degraded_minutes, batch.rule_breach_counts, batch.late_readings):
+        assert counts[job.__name__] == job(spark, odd).count()
 
 
 def test_site_health_dedup_is_site_health_of_dedup(spark, odd):
