@@ -4,7 +4,8 @@ A payload is accepted when it is exactly one JSON object (white space around it
 allowed) and each reading field that is present and not null has its JSON type:
 text for the five string fields, a number for the seven numeric ones, true or
 false for ``network_drop``.  Unknown keys are ignored; absent fields are null;
-the bare literal ``NaN`` is read as null; of a repeated key, the last value counts.
+the bare literal ``NaN`` is read as null; of a repeated key, the last value counts
+in sessions that accept repeated keys (``sources.tables.accept_repeated_keys``).
 
 Parsing uses Spark's VARIANT type, which keeps each value's JSON type, so a
 latency sent as text ("200.0") or a drop flag sent as 1 is seen and rejected
@@ -45,11 +46,7 @@ def variant_of_payload(value) -> Column:
 
 
 def with_variant(df: DataFrame, text: str, name: str = "_wrapped") -> DataFrame:
-    """``df`` with ``variant_of_payload`` of its column ``text``.
-
-    Has the session accept repeated keys, which Spark refuses by default.
-    """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    """``df`` with ``variant_of_payload`` of its column ``text``."""
     return df.withColumn(name, variant_of_payload(F.col(text)))
 
 

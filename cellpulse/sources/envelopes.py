@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from ..functions.payloads import reading_struct, with_variant
 from ..sources.payloads import typed_reading_columns
 
-# Elements of any JSON type are kept, so one odd element never costs the others.
-ENVELOPE_SCHEMA = "Records array<variant>"
+# Elements are first taken as the text they are written in, whatever their JSON
+# type, so one odd element never costs the others.
+ENVELOPE_SCHEMA = "Records array<string>"
+ELEMENT_SCHEMA = "kinesis struct<partitionKey string, sequenceNumber string, data string>"
 
 # Standard base64 text in groups of four, padded; line breaks are ignored.
 _BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
@@ -37,13 +39,15 @@ def envelope_elements(batches: DataFrame, payload_col: str = "payload", outer: b
     env = batches.withColumn("_records", F.from_json(payload_col, ENVELOPE_SCHEMA).getField("Records"))
     explode = F.posexplode_outer if outer else F.posexplode
     keep = [c for c in batches.columns if c != payload_col]
-    rows = env.select(*keep, explode("_records").alias("element_index", "_el"))
+    rows = env.select(*keep, explode("_records").alias("element_index", "_text"))
+    element = F.from_json("_text", ELEMENT_SCHEMA).getField("kinesis")
+    rows = rows.select(*keep, F.col("element_index").cast("int").alias("element_index"), element.alias("_el"))
     return rows.select(
         *keep,
-        F.col("element_index").cast("int").alias("element_index"),
-        F.try_variant_get("_el", "$.kinesis.partitionKey", "string").alias("partition_key"),
-        F.try_variant_get("_el", "$.kinesis.sequenceNumber", "string").alias("sequence_number"),
-        F.try_variant_get("_el", "$.kinesis.data", "string").alias("data"),
+        "element_index",
+        F.col("_el.partitionKey").alias("partition_key"),
+        F.col("_el.sequenceNumber").alias("sequence_number"),
+        F.col("_el.data").alias("data"),
     )
 
 

@@ -11,13 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .tables import accept_repeated_keys
+
 RAW_COLUMNS = ("sequence_number", "shard_id", "key", "value", "arrival_time")
 
 
-def _from_broker(df: DataFrame) -> DataFrame:
-    """Kafka-style rows: offset and partition name the position, the record timestamp is the arrival."""
+def from_broker(df: DataFrame) -> DataFrame:
+    """Kafka-style rows: partition and offset name the position, the record timestamp is the arrival.
+
+    Offsets are padded to twenty digits, so positions sort as text in the order they were read.
+    """
     return df.select(
-        F.concat_ws("-", F.col("partition").cast("string"), F.col("offset").cast("string")).alias("sequence_number"),
+        F.concat_ws("-", F.col("partition").cast("string"), F.lpad(F.col("offset").cast("string"), 20, "0")).alias("sequence_number"),
         F.col("partition").cast("string").alias("shard_id"),
         F.col("key").cast("string").alias("key"),
         F.col("value").cast("string").alias("value"),
@@ -49,6 +54,7 @@ def read_raw(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
     through), ``"text"`` (a folder of payload lines) or a table format such as
     ``"parquet"`` whose files already hold the five columns.
     """
+    accept_repeated_keys(spark)
     reader = spark.readStream if streaming else spark.read
     reader = reader.format(fmt).options(**(options or {}))
     if fmt == "text" and streaming:
@@ -57,7 +63,7 @@ def read_raw(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
         reader = reader.schema(spark.read.format(fmt).options(**(options or {})).load(path).schema)
     df = reader.load(path) if path is not None else reader.load()
     if fmt == "kafka":
-        return _from_broker(df)
+        return from_broker(df)
     if fmt == "text":
         return _from_text(df, streaming)
     return df.select(*RAW_COLUMNS)

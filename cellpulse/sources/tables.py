@@ -5,6 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Have the session read JSON objects that repeat a key, which Spark refuses by default.
+
+    Everything that loads a table or stream here sets it.  Whoever parses
+    payloads of DataFrames made in another way calls this once, or sets
+    ``spark.sql.variant.allowDuplicateKeys``; without it such payloads are rejected.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
@@ -33,6 +43,7 @@ def load(spark: SparkSession, folder: str, name: str) -> DataFrame:
     are aggregated where they are read, with partial aggregation before any
     shuffle, so they are left as scanned.
     """
+    accept_repeated_keys(spark)
     df = spark.read.parquet(table_path(folder, name))
     return spread(df) if name in TEXT_TABLES else df
 
@@ -43,6 +54,7 @@ def load_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigg
     A streaming file source needs a folder.  A table that is a folder of files
     is watched itself; one that is a single file is picked out of its folder by name.
     """
+    accept_repeated_keys(spark)
     path = table_path(folder, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)

@@ -247,4 +247,4 @@ def start_dedup(readings: DataFrame, path: str, checkpoint: str, trigger: Trigge
 
 def read_batches(spark, path: str, schema) -> DataFrame:
     """Rows written by ``foreachBatch`` outputs, without the batch partition column; none where no batch had any."""
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)

@@ -2,15 +2,18 @@
 
 import base64
 import binascii
+import datetime as dt
 import json
 import math
 
 import pytest
 from compare import assert_same_rows
+from pyspark.sql import functions as F
 
 from cellpulse.operators.dedup import typed_readings
 from cellpulse.schema import NUMBER_FIELDS, READING_FIELDS, STRING_FIELDS
 from cellpulse.sources import envelopes, payloads, producer
+from cellpulse.sources.raw import from_broker, after_positions
 from cellpulse.sources.tables import load
 
 
@@ -194,3 +197,20 @@ def test_publish_writes_keyed_rows_or_prints_them(spark, small, scratch_dir, cap
     assert sorted(back.columns) == ["key", "value"]
     assert back.count() == encoded.count()
     producer.publish(encoded, dry_run=True)
+
+
+def test_repeated_keys_cost_no_envelope_element_in_a_fresh_session(spark):
+    session = spark.newSession()
+    payload = '{"Records": [{"kinesis": {"data": "e30="}, "eventID": "a", "eventID": "b"}, {"kinesis": {"data": "e30="}}, 5]}'  # made up, with a repeated key
+    batches = session.createDataFrame([("r1", payload)], "request_id string, payload string")
+    rows = envelopes.unwrap_envelopes(batches).orderBy("element_index").collect()
+    assert [(r.element_index, r.value) for r in rows] == [(0, "{}"), (1, "{}"), (2, None)]
+
+
+def test_a_start_behind_a_broker_offset_reads_all_later_ones(spark):
+    rows = [(0, offset, "k", "{}", dt.datetime(2024, 1, 1)) for offset in range(101)]
+    broker = spark.createDataFrame(rows, "partition int, offset long, key string, value string, timestamp timestamp")
+    raw = from_broker(broker)
+    saved = raw.where(F.col("sequence_number").endswith("09")).groupBy("shard_id").agg(F.max("sequence_number").alias("sequence_number"))
+    assert after_positions(raw, saved).count() == 91
+    assert raw.agg(F.max("sequence_number")).first()[0].endswith("100")
