@@ -1,10 +1,14 @@
 """The operators applied to a folder of tables: ``(spark, folder)`` -> DataFrame, one row per input row or piece."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .contamination import find_passages
 from .exact_dedup import exact_duplicates
+from .fill_in_middle import fill_in_middle, restore_texts
+from .lexical_search import search_documents
 from .licenses import scan_licenses
+from .main_text import extract_main_text
 from .near_dedup import near_duplicates
 from .packing import pack_documents
 from .personal_data import find_personal_data
@@ -72,3 +76,20 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold ten or more consecutive words of a benchmark item."""
     return find_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
+
+
+def search_results(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to see where its content comes from."""
+    return search_documents(table(spark, folder, "documents"), table(spark, folder, "benchmark"), top=10)
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle examples of all documents: their forms, sizes and checksums, also of the texts restored from them."""
+    examples = restore_texts(fill_in_middle(table(spark, folder, "documents")))
+    digests = (F.sha2(F.col(name).cast("binary"), 256).alias(f"{name}_sha256") for name in ("output", "restored"))
+    return examples.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(table(spark, folder, "pages"))
