@@ -73,11 +73,10 @@ def exact_duplicates(docs: DataFrame, block_chars: int = 65_536) -> DataFrame:
     groups = rows.where("name is not null").groupBy("blocks", "name").agg(
         F.count(F.lit(1)).alias("group_size"), F.max(F.struct("doc_id", "row")).alias("keep")
     )
-    unique = F.col("keep").isNull()
-    return rows.join(groups, ["blocks", "name"], "left").select(
-        "doc_id",
-        F.when(unique, F.col("doc_id")).otherwise(F.col("keep.doc_id")).alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).cast("long").alias("group_size"),
-        (unique | (F.col("row") == F.col("keep.row"))).alias("kept"),
-        "text_sha256",
+    repeated = rows.join(groups, ["blocks", "name"]).select(
+        "doc_id", F.col("keep.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("keep.row")).alias("kept"), "text_sha256"
     )
+    unique = rows.where("name is null").select(
+        "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "text_sha256"
+    )
+    return repeated.unionByName(unique)

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored
+from .tables import likely_among, stored
 from .words import Memo, spaced_words
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -137,9 +137,10 @@ def confirmed(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: i
 
 
 def class_texts(docs: DataFrame, classes: DataFrame) -> DataFrame:
-    """(node, text): the text of each class's least document."""
-    wanted = classes.select("node", "least.*")
+    """(node, text): the text of each class's least document; few other texts are moved to find them."""
+    wanted = classes.select("node", "least.doc_id", "least.text_key")
     found = docs.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("key"), "text")
+    found = likely_among(found, "key", wanted.select(F.col("text_key").alias("key")))
     same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
     return found.join(wanted, same).select("node", "text").dropDuplicates(["node"])
 
@@ -150,10 +151,10 @@ def pairs_apart(shared: DataFrame, members: DataFrame, groups: DataFrame, percen
     The bucket's largest group needs no pairs within it, its hub has met all
     others, and a pair is formed only in the first bucket that its classes share.  A pair is left out
     where the sizes of the sets rule it out, or where more slots differ than the least
-    similarity gives in all but about one of ten thousand cases.
+    similarity gives by five standard deviations.
     """
     share = percent / 100
-    most_differing = math.floor(slots * (1 - share) + 3 * math.sqrt(slots * share * (1 - share)))
+    most_differing = math.floor(slots * (1 - share) + 5 * math.sqrt(slots * share * (1 - share)))
     placed = shared.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
     sizes = placed.groupBy("bucket", "label").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"))
@@ -187,7 +188,8 @@ def near_duplicates(
     whole sequence as one shingle.  Returns per row: doc_id, n_shingles,
     component_id (the least doc_id reachable over links) and kept, true for the
     row with that id.  A text that is null or without words is linked with
-    nothing.  Rows that share the least doc_id of their group are all kept.
+    nothing.  Rows that share the least doc_id of their group are all kept.  A null
+    doc_id never is the least while its group has others.
 
     At a similarity of 80 %, 30 bands of 5 slots miss a pair in about 7 of a
     million cases, and more similar ones more rarely.  Within a band's bucket,
@@ -198,7 +200,7 @@ def near_duplicates(
     """
     drawn = stored(sketches(docs, shingle_words, bands, band_slots, slots), "signatures")
     classes = drawn.where("node is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("least"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "prints"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")).alias("least"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "prints"))
     )
     members = stored(classes, "shingle_classes")
     in_bands = members.select("node", F.explode("bands").alias("bucket"))

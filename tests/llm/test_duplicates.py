@@ -7,6 +7,7 @@ import pytest
 
 from cellpulse.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
 from cellpulse.llm.near_dedup import near_duplicates
+from cellpulse.llm.tables import likely_among
 
 SCHEMA = "doc_id long, text string, name string, row string, n int"
 
@@ -101,3 +102,19 @@ def test_near_duplicates_of_the_tables(spark, data_root, folder):
 @pytest.mark.parametrize("find", [exact_duplicates, near_duplicates])
 def test_an_empty_table_has_no_duplicates(spark, find):
     assert find(documents(spark, [])).count() == 0
+
+
+def test_a_null_id_costs_its_group_no_link(spark):
+    text = " ".join(f"w{i}" for i in range(50))
+    rows = [(None, text), (3, text), (2, text + " more"), (9, text + " more"), (None, "alone here")]
+    got = near_duplicates(documents(spark, rows), shingle_words=4).collect()
+    assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in got) == [("2", "2", True), ("3", "2", False), ("9", "2", False), ("None", "2", False), ("None", "None", True)]
+
+
+@pytest.mark.parametrize("most_bits", [1 << 10, 1 << 28])
+def test_the_key_filter_loses_no_wanted_row(spark, most_bits):
+    rows = spark.range(20_000).selectExpr("id", "xxhash64(id) AS hash")
+    wanted = rows.where("id % 10 = 0").selectExpr("hash AS key")
+    kept = likely_among(rows, "hash", wanted, most_bits)
+    assert kept.columns == ["id", "hash"] and kept.where("id % 10 = 0").count() == 2000
+    assert most_bits == 1 << 10 or kept.count() < 6000
