@@ -6,6 +6,7 @@ last return the columns of ``docs`` unchanged.  Rows are told apart by a number
 of their own, so null or repeated ids lose or double nothing.
 """
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +23,18 @@ def _as_ids(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*docs.columns).alias("doc_id"), "text")
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """(row, doc): every whole row, known by its place in the stored files; a table that is in no file is stored first."""
+    doc = F.struct(*docs.columns).alias("doc")
+    try:
+        return docs.select(F.struct("_metadata.file_path", "_metadata.row_index").alias("row"), doc)
+    except AnalysisException:
+        return stored(docs.select(F.monotonically_increasing_id().alias("row"), doc), "numbered_documents")
+
+
 def _one_of_each(docs: DataFrame, duplicates) -> DataFrame:
     """The rows of ``docs`` that ``duplicates`` marks as kept."""
-    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc"))
-    rows = stored(numbered, "numbered_documents")
+    rows = _numbered(docs)
     judged = duplicates(rows.select(F.struct("doc.doc_id", "row").alias("doc_id"), "doc.text"))
     return rows.join(judged.where("kept").select("doc_id.row"), "row", "left_semi").select("doc.*")
 
