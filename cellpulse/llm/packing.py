@@ -1,21 +1,21 @@
 """Packing documents into training sequences of a fixed token length.
 
-Documents become pieces of at most one sequence.  Best fit depends on the
-pieces' lengths alone, so it is planned for the whole table from the number of
-pieces of each length; each piece then finds its place by its number.
+Documents become pieces of at most one sequence.  Every task packs its share of
+the pieces by best fit.  Nearly full sequences are final; underfull ones are
+merged as items of further rounds of best fit, in ever fewer tasks.
 """
 
 import unicodedata
 import zlib
 from array import array
-from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .bpe import DISPUTED, load_tokenizer, merger, special_strings, tokenizer_path
@@ -53,72 +53,70 @@ class WordTokens:
 
 
 def pieces_of(docs: DataFrame, path: str, capacity: int, end_id: int) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32, task, nth): each text's ids and the end id, cut only where longer than a sequence.
-
-    ``nth`` counts the pieces of the same length that ``task`` made before.
-    """
+    """(doc_id, piece, start, length, ids_crc32): each text's ids and the end id, cut only where longer than a sequence."""
     end = array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, task, made = WordTokens(path), TaskContext.get().partitionId(), Counter()
+        encode = WordTokens(path)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
                 ids = encode(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at : at + 4 * capacity]
-                    length = len(part) // 4
-                    rows.append((doc_id, piece, at // 4, length, zlib.crc32(part), task, made[length]))
-                    made[length] += 1
-            names = ("doc_id", "piece", "start", "length", "ids_crc32", "task", "nth")
-            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int64())
+                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            names = ("doc_id", "piece", "start", "length", "ids_crc32")
+            kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             columns = zip(*rows, strict=True) if rows else ([] for _ in names)
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, f"{PIECE}, task int, nth long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE)
+
+
+def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(bin, offset, tokens in the bin) per item: longest first, each into the fullest bin that has room for it."""
+    bins, offsets = np.zeros((2, len(lengths)), np.int64)
+    rooms: list[list[int]] = [[] for _ in range(capacity + 1)]
+    open_rooms, opened = 0, 0  # bit r is set while some bin has exactly r tokens left
+    for item in np.argsort(-lengths, kind="stable").tolist():
+        size = int(lengths[item])
+        fitting = open_rooms >> size
+        if fitting:
+            left = size + (fitting & -fitting).bit_length() - 1
+            chosen = rooms[left].pop()
+            if not rooms[left]:
+                open_rooms ^= 1 << left
+        else:
+            left, chosen, opened = capacity, opened, opened + 1
+        bins[item], offsets[item] = chosen, capacity - left
+        if left > size:
+            rooms[left - size].append(chosen)
+            open_rooms |= 1 << (left - size)
+    filled = np.bincount(bins, lengths, opened).astype(np.int64)
+    return bins, offsets, filled[bins]
 
 
-def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
-    """Longest pieces first, each into the fullest sequence that holds it; ``counts`` has the number of pieces of each length.
+def packed(items: DataFrame, level: int, n_items: int, capacity: int, per_task: int) -> DataFrame:
+    """``items`` with their bin, offset and the bin's tokens (``filled``); dealt evenly over tasks, each of which packs its own.
 
-    Returns runs (first, each, sequence, offset) in order of ``first``.  With
-    the pieces numbered from the longest to the shortest, those from ``first``
-    to the next run fill one sequence after the other from ``sequence`` on,
-    ``each`` of them in a row from ``offset``.  Sequences with equal room are
-    handled together, so the work depends on the lengths that occur, hardly on
-    how many pieces there are.
+    Dealing mixes long and short items in every task, however the table is ordered.
     """
-    room: list[list[tuple[int, int]]] = [[] for _ in range(capacity + 1)]
-    open_rooms = 0  # bit r is set while some sequence has exactly r tokens left
-    runs, first, opened = [], 0, 0
-    for size in sorted(counts, reverse=True):
-        waiting = counts[size]
-        while waiting:
-            fitting = open_rooms >> size
-            if fitting:
-                left = size + (fitting & -fitting).bit_length() - 1
-                sequence, n = room[left].pop()
-                if not room[left]:
-                    open_rooms ^= 1 << left
-                each = left // size
-            else:
-                left, each, sequence = capacity, capacity // size, opened
-                n = -(-waiting // each)
-                opened += n
-            runs.append((first, each, sequence, capacity - left))
-            placed = min(waiting, n * each)
-            full, more = divmod(placed, each)
-            for many, taken in ((full, each), (int(more > 0), more), (n - full - (more > 0), 0)):
-                rest = left - taken * size
-                if many and rest:
-                    room[rest].append((sequence, many))
-                    open_rooms |= 1 << rest
-                sequence += many
-            first, waiting = first + placed, waiting - placed
-    return runs
-
-
-def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = 4096, end_id: int = 1) -> DataFrame:
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held:
+            first_bin = (level << 24 | TaskContext.get().partitionId()) << 28
+            bins, offsets, filled = best_fit(np.concatenate([batch["length"].to_numpy() for batch in held]), capacity)
+            table = pa.Table.from_batches(held)
+            for name, values in (("bin", first_bin + bins), ("offset", offsets), ("filled", filled)):
+                table = table.append_column(name, pa.array(values))
+            yield from table.to_batches()
+
+    fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in items.schema.fields)
+    return items.repartition(-(-n_items // per_task) or 1).mapInArrow(pack, f"{fields}, bin long, offset long, filled long")
+
+
+def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = 4096, end_id: int = 1, nearly_full: float = 0.995, per_task: int = 50_000) -> DataFrame:
     """Place every document of ``docs`` (doc_id, text) in sequences of at most ``capacity`` tokens.
 
     Returns a row per piece: doc_id, piece, start, length, ids_crc32,
@@ -128,27 +126,35 @@ def pack_documents(docs: DataFrame, path: str | None = None, capacity: int = 409
     alone; a null doc_id stays null; repeated rows are packed each; an empty
     table gives no rows.
 
-    There are as many sequences as best fit over the whole table gives, however
-    the documents are ordered or dealt over tasks.
+    Each task packs about ``per_task`` pieces by best fit.  Sequences filled to
+    the share ``nearly_full`` are done.  All others are the items of the next
+    round, in fewer tasks, until a round saves less than one in a thousand.
     """
     pieces = stored(pieces_of(docs, tokenizer_path(path, "word_bpe_49k.json"), capacity, end_id), "token_pieces")
-    made = pieces.groupBy("task", "length").agg(F.count("*").alias("n"))
-    counts = {r.length: r.n for r in made.groupBy("length").agg(F.sum("n").alias("n")).collect()}
-    first, each, sequence, offset = np.array(best_fit(counts, capacity), np.int64).reshape(-1, 4).T
-    longer = np.zeros(capacity + 1, np.int64)
-    for length, n in counts.items():
-        longer[:length] += n
-
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, nth, earlier = (batch[name].to_numpy() for name in ("length", "nth", "earlier"))
-            number = longer[length] + earlier + nth
-            run = np.searchsorted(first, number, "right") - 1
-            ahead, before = np.divmod(number - first[run], each[run])
-            places = pa.array(sequence[run] + ahead), pa.array(offset[run] + before * length)
-            kept = batch.select(["doc_id", "piece", "start", "length", "ids_crc32"])
-            yield pa.RecordBatch.from_arrays([*kept.columns, *places], [*kept.schema.names, "sequence_id", "offset"])
-
-    before = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    earlier = made.select("task", "length", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("earlier"))
-    return pieces.join(earlier, ["task", "length"]).mapInArrow(place, f"{PIECE}, sequence_id long, offset long")
+    placed = stored(packed(pieces, 0, pieces.count(), capacity, per_task), "packed_pieces")
+    rounds, last = [], placed
+    while True:
+        underfull = last.where((F.col("offset") == 0) & (F.col("filled") < nearly_full * capacity)).select(F.col("bin").alias("item"), F.col("filled").alias("length"))
+        waiting = underfull.count()
+        if waiting < 2:
+            break
+        last = stored(packed(underfull, len(rounds) + 1, waiting, capacity, per_task), "merged_sequences")
+        saved = waiting - last.where("offset = 0").count()
+        if saved:
+            rounds.append(last.select("item", "bin", "offset"))
+        if saved * 1000 < waiting:
+            break
+
+    final = placed.select(*pieces.columns, F.col("bin").alias("sequence_id"), "offset")
+    if rounds:
+        final = moved_on(final.withColumnRenamed("sequence_id", "bin"), reduce(lambda later, earlier: moved_on(earlier, later), reversed(rounds)))
+        final = final.select(*pieces.columns, F.col("bin").alias("sequence_id"), "offset")
+    return final
+
+
+def moved_on(placed: DataFrame, later: DataFrame) -> DataFrame:
+    """``placed`` (..., bin, offset) after whole bins have moved into those of ``later`` (item, bin, offset)."""
+    later = later.select(F.col("item").alias("bin"), F.col("bin").alias("new_bin"), F.col("offset").alias("further"))
+    columns = [c for c in placed.columns if c not in ("bin", "offset")]
+    moved = placed.join(later, "bin", "left")
+    return moved.select(*columns, F.coalesce("new_bin", "bin").alias("bin"), (F.col("offset") + F.coalesce("further", F.lit(0))).alias("offset"))
