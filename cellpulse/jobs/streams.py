@@ -19,6 +19,8 @@ from ..sources.envelopes import parsed_elements
 from ..sources.tables import load, load_stream
 from ..streaming import outputs
 from ..streaming.app import product_row_counts, start_pipeline
+from ..streaming.cooldown import alerts_with_held_back, start_cooldown
+from ..streaming.undelivered import ALERT_SCHEMA, start_first_alerts, start_undelivered
 
 
 def _drain(q) -> None:
@@ -109,3 +111,21 @@ def run_streaming_app(spark: SparkSession, raw: DataFrame, heartbeat_key: str |
     p = start_pipeline(raw, run_folder(spark, "streaming-app"), heartbeat_key=heartbeat_key, positions=positions)
     p.await_all()
     return product_row_counts(spark, p)
+
+
+def run_alert_cooldown(spark: SparkSession, readings: DataFrame, seconds: int = 600) -> DataFrame:
+    """One alert per site and rule within ``seconds``, with what each alert held back."""
+    root = run_folder(spark, "alert-cooldown")
+    _drain(start_cooldown(readings, f"{root}/out", f"{root}/_checkpoint", seconds=seconds))
+    return alerts_with_held_back(spark.read.parquet(f"{root}/out"))
+
+
+def run_undelivered_alerts(spark: SparkSession, readings: DataFrame, attempts: DataFrame, limit: str = "300 seconds", alerts_per_batch: int | None = None) -> DataFrame:
+    """Alerts of streamed readings that no streamed attempt delivered within ``limit``."""
+    root = run_folder(spark, "undelivered-alerts")
+    _drain(start_first_alerts(readings, f"{root}/alerts", f"{root}/_checkpoint_alerts"))
+    reader = spark.readStream.schema(ALERT_SCHEMA)
+    if alerts_per_batch:
+        reader = reader.option("maxFilesPerTrigger", alerts_per_batch)
+    _drain(start_undelivered(reader.parquet(f"{root}/alerts").select("record_id", "alerted_at"), attempts, f"{root}/out", f"{root}/_checkpoint", limit=limit))
+    return spark.read.parquet(f"{root}/out")

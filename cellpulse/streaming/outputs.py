@@ -14,9 +14,11 @@ is late.  A finite replay closes its last windows only when a later reading
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -49,6 +51,20 @@ class Trigger:
 
 DRAIN = Trigger(available_now=True)
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started here keep their state in RocksDB, which timers need; the session's own setting comes back afterwards."""
+    before = spark.conf.get(_STATE_STORE)
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.set(_STATE_STORE, before)
+
 
 def _file_sink(df: DataFrame, name: str, path: str, checkpoint: str, trigger: Trigger, fmt: str = "parquet", partition_by=(), options: dict | None = None) -> StreamingQuery:
     w = df.writeStream.queryName(name).format(fmt).outputMode("append").option("checkpointLocation", checkpoint)

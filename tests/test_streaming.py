@@ -3,6 +3,7 @@
 import os
 
 from compare import assert_same_rows, rows_of
+from pyspark.sql import functions as F
 
 from cellpulse.operators import dedup, rules
 from cellpulse.operators.dedup import DEDUP_COLUMNS
@@ -145,3 +146,27 @@ def test_stream_alerts_send_every_alert_once_and_skip_batches_without_alerts(spa
     assert acc.value == want
     counters = spark.read.parquet(f"{scratch_dir}/counters").agg({"processed": "sum"}).first()[0]
     assert counters == readings.count() + 3
+
+
+def test_event_time_health_drops_what_arrives_behind_the_watermark(spark, scratch_dir):
+    """Made-up readings in micro-batches.
+
+    The first moves the clock to 12:05.  The second then closes minutes before
+    12:03, so the third can't add to them.
+    """
+    rows = [
+        [("in time", "12:00:10"), ("in time", "12:05:00")],
+        [("in time", "12:05:01")],
+        [("late", "12:00:20"), ("late", "12:02:59"), ("behind, not late", "12:03:30"), ("in time", "12:30:00")],
+        [("clock", "23:00:00")],
+    ]
+    schema = load(spark, os.environ["TEST_DATA_DIR"] + "/sf0.001", "signal_readings").schema
+    for number, batch in enumerate(rows):
+        made = spark.createDataFrame([(site, f"2024-03-01T{at}+00:00") for site, at in batch], "site_id string, timestamp string")
+        columns = [F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+        made.select(*columns).coalesce(1).write.parquet(f"{scratch_dir}/in/batch={number}")
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(f"{scratch_dir}/in")
+    product = outputs.site_health_stream(stream, time_col="event_time")
+    outputs.start_windowed(product, "late_readings", f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    got = spark.read.parquet(f"{scratch_dir}/out").selectExpr("site_id", "date_format(window_end, 'HH:mm')").collect()
+    assert sorted(map(tuple, got)) == [("behind, not late", "12:03"), ("in time", "12:00"), ("in time", "12:05"), ("in time", "12:30")]
