@@ -15,6 +15,7 @@ from ..operators import cities, episodes, health, limits, regions, registry, rep
 from ..operators.dedup import dedup_readings, first_arrivals, redelivered_readings
 from ..plans.views import register_views, view_row_counts
 from ..sources import archive, envelopes, payloads, producer
+from ..sources.archive_source import ArchiveSource
 from ..sources.tables import load
 
 
@@ -296,6 +297,12 @@ def archive_site_health_event_time(spark, folder):
     return health.site_health(recs, time_col="event_time")
 
 
+def archive_source(spark, path, start_day: str = "2024-02-29", end_day: str = "2024-03-01"):
+    """Payloads of the archive's gzip files at ``path`` in folders of a range of days."""
+    spark.dataSource.register(ArchiveSource)
+    return spark.read.format("signal_archive").options(path=path, start_day=start_day, end_day=end_day).load()
+
+
 # --- SQL views ---------------------------------------------------------------------
 
 def adhoc_sql_views(spark, folder):

@@ -15,6 +15,7 @@ from ..plans.storage import ensure_folder, run_folder
 from ..sources import alert_sink as alert_table
 from ..sources import archive, envelopes, history, payloads
 from ..sources.keyed_table import RecordTable
+from ..sources.latency_sketches import add_hours, latency_quantiles
 from ..sources.tables import load
 
 STORED_COLUMNS = (
@@ -146,3 +147,17 @@ def restore_from_archive(spark: SparkSession, folder: str, start_day: str = "202
     payloads.rejected_payloads(dated).write.mode("overwrite").parquet(f"{out}/unreadable")
     restored = payloads.parse_readings(dated, keep=("folder_date",))
     return restored.select(*[c for c in restored.columns if c != "folder_date"], "folder_date")
+
+
+#: A day and a month, each from its first hour up to the hour behind its last.
+SPANS = (
+    (dt.datetime(2024, 2, 29), dt.datetime(2024, 3, 1)),
+    (dt.datetime(2024, 2, 15), dt.datetime(2024, 3, 15)),
+)
+
+
+def latency_quantiles_any_span(spark: SparkSession, folder: str, spans=SPANS, out: str | None = None):
+    """Store hourly latency summaries of all readings, then answer ``spans`` from the summaries alone."""
+    out = out or run_folder(spark, "latency-sketches")
+    add_hours(load(spark, folder, "signal_readings"), out)
+    return latency_quantiles(spark, out, spans)
