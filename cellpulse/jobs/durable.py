@@ -14,7 +14,7 @@ from ..operators.dedup import DEDUP_COLUMNS, dedup_readings, typed_readings
 from ..plans.storage import ensure_folder, run_folder
 from ..sources import alert_sink as alert_table
 from ..sources import archive, envelopes, history, payloads
-from ..sources.keyed_table import RecordTable
+from ..sources.keyed_table import merge_readings, read_table
 from ..sources.latency_sketches import add_hours, latency_quantiles
 from ..sources.tables import load
 
@@ -57,19 +57,18 @@ def merge_readings_by_record_id(spark: SparkSession, folder: str, out: str | Non
     what has arrived since.
     """
     out = out or run_folder(spark, "readings-by-record")
-    table = RecordTable(spark, out)
-    typed = typed_readings(load(spark, folder, "signal_readings")).withColumn("_day", utc_date("arrival_time"))
-    days = [r[0].isoformat() for r in typed.where("_day is not null").select("_day").distinct().orderBy("_day").collect()]
+    typed = typed_readings(load(spark, folder, "signal_readings")).select(*DEDUP_COLUMNS)
+    days = [r.day for r in typed.select(utc_date("arrival_time").alias("day")).distinct().where("day IS NOT NULL").orderBy("day").collect()]
+    ensure_folder(spark, out)
     for day in days:
-        start = dt.datetime.fromisoformat(day).replace(tzinfo=dt.timezone.utc)
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
         within = (F.col("arrival_time") >= F.lit(start)) & (F.col("arrival_time") < F.lit(start + dt.timedelta(days=1)))
-        batch = typed.where(within).select(*DEDUP_COLUMNS)
-        table.merge(batch, day)
-    return table.current().select(*DEDUP_COLUMNS)
+        merge_readings(typed.where(within), out)
+    return read_table(spark, out, typed.schema).select(*DEDUP_COLUMNS)
 
 
 def alert_sink(spark: SparkSession, folder: str, out: str | None = None, sender=None):
-    """Store one alert per breaching reading in the alerts table, once per run; deliver if a sender is set."""
+    """Store one alert per breaching reading in the alerts table, once per run; deliver if a sender is set, and log its attempts at ``<out>-deliveries``."""
     out = out or run_folder(spark, "alerts")
     readings = load(spark, folder, "signal_readings")
     year, month, day = date_parts(utc_date("arrival_time"))
@@ -77,7 +76,7 @@ def alert_sink(spark: SparkSession, folder: str, out: str | None = None, sender=
     rendered = alert_ops.alerts(keyed, keys=("alert_date",))
     alert_table.write_alerts(rendered, out, "alert_date")
     stored = alert_table.read_alerts(spark, out, rendered.schema)
-    alert_table.deliver(stored.join(keyed.select("alert_date").distinct(), "alert_date", "left_semi"), sender)
+    alert_table.deliver(stored.join(keyed.select("alert_date").distinct(), "alert_date", "left_semi"), sender, f"{out}-deliveries")
     return stored.select("record_id", "site_id", "breaches", "subject", "message")
 
 
@@ -104,7 +103,7 @@ def envelope_alert_job(spark: SparkSession, folder: str, out: str | None = None,
     finally:
         elements.unpersist()
     stored = alert_table.read_alerts(spark, f"{out}/alerts", products["alerts"].schema)
-    alert_table.deliver(stored.join(batches.select("invocation_date").distinct(), "invocation_date", "left_semi"), sender)
+    alert_table.deliver(stored.join(batches.select("invocation_date").distinct(), "invocation_date", "left_semi"), sender, f"{out}/deliveries")
     return stored.select(*ENVELOPE_ALERT_COLUMNS)
 
 
@@ -121,7 +120,7 @@ def alerts_dedup(spark: SparkSession, folder: str, out: str | None = None, sende
     pending = run_folder(spark, "alerts-pending")
     rendered.join(sent, "record_id", "left_anti").select(*rendered.columns).write.parquet(pending)
     fresh = alert_table.read_alerts(spark, pending, rendered.schema)
-    alert_table.deliver(fresh, sender)
+    alert_table.deliver(fresh, sender, f"{out}-deliveries")
     fresh.write.mode("append").parquet(out)
     return alert_table.read_alerts(spark, out, rendered.schema)
 

@@ -1,138 +1,57 @@
-"""A readings table keyed by record_id, kept current by merging batches.
+"""A readings table keyed by record_id: plain Parquet, one folder per UTC day of arrival.
 
-Each record_id keeps the row with the least arrival_time, filed under the UTC
-date of that arrival (its *day*).  A merge writes a new version folder
-``v=<seq>-<label>`` that holds only the days the merge changes, one folder per
-day; the table is, for every day, that day's folder in the newest version
-holding it.  A version counts once its ``_SUCCESS`` marker exists, so a merge
-that failed half way is simply redone.
-
-Merging reads only the record_id, arrival_time and day columns of the current
-table.  New ids and earlier copies of known ids are the winners; the days they
-land in, and the days of the rows they displace, are rewritten.  Merging days
-in arrival order therefore writes only the new day, and merging a batch again
-changes nothing, because keeping the earliest arrival is idempotent and
-order-free.
+Each record_id keeps the row with the least arrival_time.  Merging keeps the
+earliest of all copies, so it may repeat batches and take them in any order.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.times import utc_date
 from ..operators.dedup import first_arrivals
-
-DAY = "_day"
-
-
-class RecordTable:
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path.rstrip("/")
-
-    def _fs(self, p: str):
-        jvm = self.spark.sparkContext._jvm
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        return hp.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hp
-
-    def versions(self) -> list[tuple[int, str, str]]:
-        """Complete versions as (sequence, label, folder), oldest first."""
-        fs, root = self._fs(self.path)
-        if not fs.exists(root):
-            return []
-        jvm = self.spark.sparkContext._jvm
-        out = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if not (st.isDirectory() and name.startswith("v=")):
-                continue
-            if not fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                continue
-            seq, _, label = name[2:].partition("-")
-            out.append((int(seq), label, st.getPath().toString()))
-        return sorted(out)
-
-    def _next_sequence(self) -> int:
-        """One past every version folder present, complete or not, so a retry never reuses a folder."""
-        fs, root = self._fs(self.path)
-        if not fs.exists(root):
-            return 1
-        seqs = [0]
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            for prefix in ("v=", "_tmp-v="):
-                if name.startswith(prefix):
-                    seqs.append(int(name[len(prefix):].partition("-")[0]))
-        return max(seqs) + 1
-
-    def merged_labels(self) -> list[str]:
-        return [label for _, label, _ in self.versions()]
-
-    def day_folders(self) -> dict[str, str]:
-        """For every day, the folder of the newest complete version that holds it."""
-        current: dict[str, str] = {}
-        for _, _, folder in self.versions():
-            fs, p = self._fs(folder)
-            for st in fs.listStatus(p):
-                name = st.getPath().getName()
-                if st.isDirectory() and name.startswith("day="):
-                    current[name[4:]] = st.getPath().toString()
-        return current
-
-    def current(self, columns=None) -> DataFrame | None:
-        """The table (with its ``_day`` column), or None before the first merge."""
-        folders = self.day_folders()
-        if not folders:
-            return None
-        df = self.spark.read.parquet(*folders.values())
-        return df.select(*columns) if columns else df
-
-    def merge(self, batch: DataFrame, label: str) -> None:
-        """Merge ``batch`` (same columns as the table, without ``_day``) as a new version named ``label``."""
-        seq = self._next_sequence()
-        fresh = first_arrivals(batch).withColumn(DAY, utc_date("arrival_time").cast("string"))
-        known = self.current(["record_id", "arrival_time", DAY])
-        if known is None:
-            winners = fresh
-            displaced = None
-        else:
-            old = known.select("record_id", F.col("arrival_time").alias("_old_t"), F.col(DAY).alias("_old_day"))
-            joined = fresh.join(old, "record_id", "left")
-            wins = F.col("_old_t").isNull() | (F.col("arrival_time") < F.col("_old_t"))
-            winners = joined.where(wins).drop("_old_t", "_old_day")
-            displaced = joined.where(wins & F.col("_old_t").isNotNull()).select("record_id", F.col("_old_day").alias(DAY))
-        winners = winners.persist()
-        try:
-            days = {r[0] for r in winners.select(DAY).distinct().collect()}
-            if displaced is not None:
-                days |= {r[0] for r in displaced.select(DAY).distinct().collect()}
-            target = f"{self.path}/v={seq:06d}-{label}"
-            parts = []
-            if known is not None and days:
-                kept = self.current().where(F.col(DAY).isin(*sorted(days)))
-                kept = kept.join(displaced, ["record_id", DAY], "left_anti")
-                parts.append(kept.select(*winners.columns))
-            parts.append(winners)
-            content = reduce(DataFrame.unionByName, parts).withColumn("_folder_day", F.col(DAY))
-            staged = f"{self.path}/_tmp-v={seq:06d}-{label}"
-            content.write.mode("errorifexists").partitionBy("_folder_day").parquet(staged)
-            self._publish(staged, target, days)
-        finally:
-            winners.unpersist()
-
-    def _publish(self, staged: str, target: str, days: set[str]) -> None:
-        """Move the staged day folders into the version folder, mark it complete
-        and remove the staging folder this merge wrote."""
-        Path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        fs, dst = self._fs(target)
-        _, src = self._fs(staged)
-        fs.mkdirs(dst)
-        for day in days:
-            part = Path(src, f"_folder_day={day}")
-            if fs.exists(part):
-                fs.rename(part, Path(dst, f"day={day}"))
-        fs.create(Path(dst, "_SUCCESS")).close()
-        fs.delete(src, True)
+from ..plans.storage import ensure_folder, exists, remove_own, run_folder
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table's rows with their ``day``; a day that lost its last row holds an empty one, left out here."""
+    return spark.read.schema(StructType([*schema.fields]).add("day", "string")).parquet(path).where("record_id IS NOT NULL")
+
+
+def _replace_days(spark: SparkSession, changes: str, path: str, schema: StructType) -> None:
+    days = spark.read.schema(StructType([*schema.fields]).add("day", "string")).parquet(changes)
+    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def merge_readings(batch: DataFrame, path: str) -> None:
+    """Merge ``batch`` into the table at ``path``.
+
+    The join reads ids, times and days of the table.  Only days that gain or lose
+    a row are written: first beside the table, at ``<path>-changes``, then in
+    place.  Where that last step failed, the next merge repeats it before its
+    own work, so nothing is lost.
+    """
+    spark, schema, changes = batch.sparkSession, batch.schema, f"{path.rstrip('/')}-changes"
+    ensure_folder(spark, path)
+    if exists(spark, f"{changes}/_SUCCESS"):
+        _replace_days(spark, changes, path, schema)
+    table = read_table(spark, path, schema)
+
+    fresh = first_arrivals(batch).withColumn("day", utc_date("arrival_time").cast("string"))
+    known = table.select("record_id", F.col("arrival_time").alias("known_at"), F.col("day").alias("old_day"))
+    earlier = F.col("known_at").isNull() | (F.col("arrival_time") < F.col("known_at"))
+    won = run_folder(spark, "merged-readings")
+    fresh.join(known, "record_id", "left").where(earlier).drop("known_at").write.parquet(won)
+    winners = spark.read.schema(StructType([*schema.fields]).add("day", "string").add("old_day", "string")).parquet(won)
+
+    days = [r.day for r in winners.select("day").union(winners.select("old_day")).distinct().where("day IS NOT NULL").collect()]
+    if not days:
+        return
+    left = table.where(F.col("day").isin(days)).join(winners.where("old_day IS NOT NULL").select("record_id"), "record_id", "left_anti")
+    content = left.select(*schema.names, "day").unionByName(winners.drop("old_day"))
+    empty_rows = spark.createDataFrame([(day,) for day in days], "day string").select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields), "day")
+    content.unionByName(empty_rows).write.mode("overwrite").partitionBy("day").parquet(changes)
+    _replace_days(spark, changes, path, schema)
+    remove_own(spark, changes)

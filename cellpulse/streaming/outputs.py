@@ -174,7 +174,7 @@ def start_envelope_alerts(batches: DataFrame, root: str, checkpoint: str, trigge
             products = alert_ops.envelope_products(elements)
             for name, product in products.items():
                 _overwrite_batch(product, f"{root}/{name}", batch_id)
-            deliver(products["alerts"], sender)
+            deliver(products["alerts"], sender, f"{root}/deliveries")
         finally:
             elements.unpersist()
 
@@ -202,7 +202,8 @@ def start_alerts(readings: DataFrame, alerts_path: str, counters_path: str, chec
 
     ``start_at`` skips readings that arrived before it (start at the latest
     position instead of the earliest).  Counters are taken before the alert
-    filter, so a batch without alerts still reports what it processed.
+    filter, so a batch without alerts still reports what it processed.  The
+    sender's attempts are logged at ``<alerts_path>-deliveries``.
     """
     src = readings if start_at is None else readings.where(F.col("arrival_time") >= F.lit(start_at).cast("timestamp"))
     spark = readings.sparkSession
@@ -222,7 +223,7 @@ def start_alerts(readings: DataFrame, alerts_path: str, counters_path: str, chec
             # Only this batch's folder is listed, so the cost stays flat as the table grows.
             # A batch without alerts writes no folder, so there is nothing to send.
             stored = spark.read.option("basePath", alerts_path).parquet(f"{alerts_path}/batch_id={batch_id}")
-            deliver(stored, sender)
+            deliver(stored, sender, f"{alerts_path}-deliveries")
 
     return _batch_sink("alerts", checkpoint, trigger, src, write)
 
