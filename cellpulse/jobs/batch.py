@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import utc_date
 from ..operators import alerts as alert_ops
-from ..operators import cities, episodes, health, limits, regions, registry, reports, rules
+from ..operators import changes, cities, episodes, health, limits, neighbours, regions, registry, reports, rules, series
 from ..operators.dedup import dedup_readings, first_arrivals, redelivered_readings
 from ..plans.views import register_views, view_row_counts
 from ..sources import archive, envelopes, payloads, producer
@@ -326,6 +326,21 @@ def problem_areas(spark, folder, min_share: float = 0.25):
     return regions.problem_areas(_readings(spark, folder), min_share)
 
 
+def nearest_healthy_sites(spark, folder, k: int = 3):
+    """For each site and minute with a drop, the nearest sites that were healthy and could take over."""
+    return neighbours.nearest_healthy_sites(_readings(spark, folder), load(spark, folder, "cell_sites"), k)
+
+
+def minute_series(spark, folder, limit: int = 5):
+    """An unbroken minute series per site for charts and forecasts."""
+    return series.minute_series(_readings(spark, folder), limit)
+
+
+def latency_change_points(spark, folder, slack_ms: float = 50, limit_ms: float = 1000):
+    """When each site's latency rose lastingly, and when it came back."""
+    return changes.latency_change_points(_readings(spark, folder), slack_ms, limit_ms)
+
+
 #: Products of readings whose views have the names of their jobs.
 VIEWED = (
     site_health, site_health_event_time, site_health_sliding, geo_density, geo_density_event_time, signal_heatmap, site_health_dedup, site_degraded_minutes,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class NoSharedFolderError(RuntimeError):
@@ -39,3 +39,10 @@ def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself has just written."""
     place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a folder of its own under the shared root and read back, so that later steps neither repeat it nor lose it with an executor."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
