@@ -30,15 +30,16 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def variant_of_payload(value) -> Column:
+def variant_of_payload(value, nan: str = "null") -> Column:
     """A JSON array that holds the payload first; null when the text is not exactly one JSON value.
 
     The parser stops at the closing bracket of an array and ignores what
     follows.  So a hash of the text stands after it: where the text closes the
     array itself or holds further values, the hash is not the second element.
+    ``nan`` is the JSON that stands for a bare NaN, which JSON lacks.
     """
     value = _col(value)
-    cleaned = F.when(value.contains("NaN"), F.regexp_replace(value, _BARE_NAN, "$1null")).otherwise(value)
+    cleaned = F.when(value.contains("NaN"), F.regexp_replace(value, _BARE_NAN, f"$1{nan}")).otherwise(value)
     check = F.xxhash64(value)
     parsed = F.try_parse_json(F.concat(F.lit("["), cleaned, F.lit(","), check.cast("string"), F.lit("]")))
     whole = lambda v: F.when((F.try_variant_get(v, "$[1]", "bigint") == check) & F.variant_get(v, "$[2]", "variant").isNull(), v)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import utc_date
 from ..operators import alerts as alert_ops
-from ..operators import changes, cities, episodes, health, limits, neighbours, regions, registry, reports, rules, series
+from ..operators import changes, cities, co_failures, episodes, health, limits, neighbours, regions, registry, reports, rules, schema_drift, series
 from ..operators.dedup import dedup_readings, first_arrivals, redelivered_readings
 from ..plans.views import register_views, view_row_counts
 from ..sources import archive, envelopes, payloads, producer
@@ -341,6 +341,16 @@ def latency_change_points(spark, folder, slack_ms: float = 50, limit_ms: float =
     return changes.latency_change_points(_readings(spark, folder), slack_ms, limit_ms)
 
 
+def co_failing_sites(spark, folder, min_minutes: int = 20):
+    """Pairs of sites that fail in the same minutes more often than chance allows."""
+    return co_failures.co_failing_sites(_readings(spark, folder), min_minutes)
+
+
+def payload_schema_drift(spark, folder):
+    """Unknown keys and changed types in payloads, per shard and arrival day."""
+    return schema_drift.payload_schema_drift(load(spark, folder, "signal_raw"))
+
+
 #: Products of readings whose views have the names of their jobs.
 VIEWED = (
     site_health, site_health_event_time, site_health_sliding, geo_density, geo_density_event_time, signal_heatmap, site_health_dedup, site_degraded_minutes,

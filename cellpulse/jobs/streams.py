@@ -20,6 +20,7 @@ from ..sources.tables import load, load_stream
 from ..streaming import outputs
 from ..streaming.app import product_row_counts, start_pipeline
 from ..streaming.cooldown import alerts_with_held_back, start_cooldown
+from ..streaming.top_sites import start_top_sites, top_sites
 from ..streaming.undelivered import ALERT_SCHEMA, start_first_alerts, start_undelivered
 
 
@@ -113,6 +114,13 @@ def run_streaming_app(spark: SparkSession, raw: DataFrame, heartbeat_key: str |
     return product_row_counts(spark, p)
 
 
+def top_failing_sites_stream(spark, folder, error: float = 0.001):
+    """The sites with the most anomalies, within bounds, after the whole stream."""
+    root = run_folder(spark, "top-failing-sites")
+    _drain(start_top_sites(_stream(spark, folder, "signal_readings"), f"{root}/out", f"{root}/_checkpoint", error=error))
+    return top_sites(spark, f"{root}/out", error)
+
+
 def run_alert_cooldown(spark: SparkSession, readings: DataFrame, seconds: int = 600) -> DataFrame:
     """One alert per site and rule within ``seconds``, with what each alert held back."""
     root = run_folder(spark, "alert-cooldown")
