@@ -63,7 +63,7 @@ def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple[str,
         if size >= block_bytes:
             yield block
             block, size = [], 0
-        block.append((item or "null", text))
+        block.append(("null" if item is None else item, text))
         size += len(text)
     yield block
 
@@ -104,7 +104,7 @@ def _search(sent, window: int):
     return search
 
 
-def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 8_000_000) -> DataFrame:
+def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10, block_bytes: int = 1_000_000) -> DataFrame:
     """Words of each document that lie in a benchmark passage, and whose passages they are.
 
     ``docs`` is (doc_id, text), ``benchmark`` (item_id, text).  Returns per row

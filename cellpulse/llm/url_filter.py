@@ -1,39 +1,66 @@
 """Page addresses judged by site rules and, where none fits, by a weighted vocabulary."""
 
 from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: One of these terms alone rejects an address.
-STRICT_TERMS = ("porn", "xxx", "hentai", "casino", "viagra", "cialis", "escorts", "camgirls", "warez", "spam", "malware", "phishing")
-#: An address is rejected only for several different ones of these.
-SOFT_TERMS = (
-    "adult", "bet", "bonus", "cam", "cheap", "crack", "dating", "discount", "farm", "free", "gambling", "hot",
-    "jackpot", "keygen", "loans", "lottery", "nude", "payday", "pills", "poker", "replica", "sex", "slots", "torrent",
+#: Words that leave no doubt, in the spellings of several languages.
+STRICT_WORDS = (
+    # sex
+    "porn", "porno", "pornography", "pornographie", "pornografia", "xxx", "xvideo", "hentai", "milf", "blowjob", "handjob", "gangbang", "bukkake", "creampie",
+    "deepthroat", "camgirl", "sexcam", "sexchat", "sextape", "escort", "callgirl", "fetish", "bdsm", "upskirt", "cumshot", "masturbation", "jerkoff", "sexshop",
+    "sexkontakte", "erotikchat", "nutten", "ficken", "titten", "pornofilm", "sexfilm", "salope", "baise", "plancul", "putas", "follando", "coño", "tetas", "scopare", "troie", "putaria", "buceta",
+    # gambling
+    "casino", "kasino", "cassino", "sportsbook", "bookmaker", "blackjack", "baccarat", "roulette", "ruleta", "tragaperras", "spielautomaten", "gluecksspiel", "glücksspiel", "sportwetten",
+    "wettbüro", "parissportifs", "apuestas", "scommesse", "apostas", "betting", "slotmachine", "videopoker",
+    # drugs and medicines without prescription
+    "viagra", "cialis", "levitra", "kamagra", "tramadol", "xanax", "oxycontin", "phentermine", "sildenafil", "tadalafil", "potenzmittel",
+    # stolen software and goods, fraud
+    "warez", "keygen", "nulled", "crackz", "serialz", "carding", "cvvshop", "fullz", "darkmarket", "ponzi", "getrichquick",
 )
+#: What joins such a word to one name, as in "pornhub" or "freecasino".
+STRICT_ENDINGS = ("", "s", "es", "hub", "tube", "cam", "cams", "chat", "club", "games", "live", "online", "shop", "site", "sites", "video", "videos", "world")
+STRICT_BEGINNINGS = ("free", "best", "live", "online", "my", "top", "gratis")
+
+#: Words that stand in many harmless addresses; only several different ones together tell something.
+SOFT_WORDS = (
+    "adult", "amateur", "babe", "cam", "erotic", "erotik", "dating", "hookup", "hot", "lingerie", "naked", "nude", "nackt", "nue", "desnuda", "sex", "sexy", "sexe", "sexo", "singles", "strip", "teen", "webcam",
+    "bet", "bingo", "bonus", "freespin", "gambling", "gamble", "jackpot", "lotto", "lottery", "odds", "poker", "slot", "spins", "tipster", "wager", "wette", "pari", "apuesta",
+    "cheap", "billig", "discount", "replica", "fake", "free", "gratis", "gratuit", "kostenlos", "deal", "prize", "winner", "giveaway", "voucher", "miracle", "guaranteed",
+    "pill", "pharmacy", "pharma", "steroid", "diet", "detox", "rezeptfrei", "cannabis", "weed", "vape",
+    "crack", "cracked", "torrent", "serial", "hack", "hacked", "leak", "leaked", "proxy", "unblocked", "stream", "download",
+    "loan", "payday", "credit", "kredit", "forex", "crypto", "bitcoin", "invest", "profit", "millionaire", "income", "cash",
+    "spam", "farm", "malware", "phishing", "popup", "clickbait", "traffic", "backlink", "seo",
+)
+
+STRICT_TERMS = tuple(dict.fromkeys([w + end for w in STRICT_WORDS for end in STRICT_ENDINGS] + [start + w for w in STRICT_WORDS for start in STRICT_BEGINNINGS]))
+#: Each soft word with its plural, which counts as the same word.
+SOFT_TERMS = {form: word for word in SOFT_WORDS for form in (word, f"{word}s", f"{word}es")}
 
 
-def terms_automaton(strict: Iterable[str], soft: Iterable[str]):
-    """An Aho-Corasick automaton whose hits carry the term and whether it is strict."""
+def terms_automaton(strict: Iterable[str], soft: dict[str, str] | Iterable[str]):
+    """An Aho-Corasick automaton whose hits carry the form found, its word and whether it is strict."""
     import ahocorasick
 
     automaton = ahocorasick.Automaton()
-    for is_strict, terms in ((False, soft), (True, strict)):
-        for term in terms:
-            automaton.add_word(term, (term, is_strict))
+    words = soft if isinstance(soft, dict) else {term: term for term in soft}
+    for is_strict, forms in ((False, words.items()), (True, ((term, term) for term in strict))):
+        for form, word in forms:
+            automaton.add_word(form, (form, word, is_strict))
     automaton.make_automaton()
     return automaton
 
 
 def term_hits(automaton, url: str) -> tuple[set[str], set[str]]:
-    """Different strict and soft terms that stand in ``url`` as words of their own, between characters that are no letters."""
+    """Different strict and soft words that stand in ``url`` by themselves, between characters that are no letters."""
     found: tuple[set[str], set[str]] = (set(), set())
-    for end, (term, is_strict) in automaton.iter(url):
-        start = end - len(term)
+    for end, (form, word, is_strict) in automaton.iter(url):
+        start = end - len(form)
         if not (start >= 0 and url[start].isalpha()) and not url[end + 1 : end + 2].isalpha():
-            found[not is_strict].add(term)
+            found[not is_strict].add(word)
     return found
 
 
@@ -62,23 +89,24 @@ def judge_urls(
     pages: DataFrame,
     rules: Iterable[tuple[str, str]] = (),
     strict: Iterable[str] = STRICT_TERMS,
-    soft: Iterable[str] = SOFT_TERMS,
+    soft: dict[str, str] | Iterable[str] = SOFT_TERMS,
     soft_limit: int = 2,
 ) -> DataFrame:
     """(page_id, host, path, rule, verdict, strict_hits, soft_hits) for each row of ``pages`` (page_id, url).
 
     ``rules`` are pairs like ("example.com/en/", "block").  Where no rule fits,
     an address is blocked for one strict term or ``soft_limit`` different soft
-    ones.  A null address or one without ``://`` has an empty host and path,
+    ones; ``soft`` may map several forms to one word.  Escaped letters are read
+    as what they stand for.  A null address or one without ``://`` has an empty host and path,
     which no rule fits.  Repeated rows give a row each.
     """
-    strict, soft = tuple(strict), tuple(soft)
+    strict, soft = tuple(strict), soft if isinstance(soft, dict) else tuple(soft)
 
     @F.pandas_udf("strict_hits int, soft_hits int")
     def hits(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         automaton = terms_automaton(strict, soft)
         for urls in batches:
-            found = [term_hits(automaton, url.lower()) for url in urls]
+            found = [term_hits(automaton, unquote(url).lower()) for url in urls]
             yield pd.DataFrame([(len(a), len(b)) for a, b in found], columns=["strict_hits", "soft_hits"], dtype="int32")
 
     address = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), hits(F.coalesce("url", F.lit(""))).alias("hits"))

@@ -2,14 +2,17 @@
 
 import base64
 import hashlib
+import random
 import re
+import time
 
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from cellpulse.llm.contamination import find_passages
 from cellpulse.llm.jobs import SITE_RULES
-from cellpulse.llm.licenses import PHRASES, scan_licenses, signature_rules
+from cellpulse.llm.licenses import PHRASES, SENTENCES, scan_licenses, signature_rules
 from cellpulse.llm.url_filter import judge_urls, term_hits, terms_automaton
 from cellpulse.llm.warc import archive_round_trip, members, record_bytes
 
@@ -174,3 +177,79 @@ def test_a_cut_archive_is_an_error():
     assert len(list(members(io.BytesIO(data * 3), chunk=7))) == 3
     with pytest.raises(ValueError):
         list(members(io.BytesIO(data[:-9])))
+
+
+def test_every_sentence_shows_its_license(spark):
+    """Each sentence as it may stand in a file, with the first of its alternatives."""
+    plain = lambda s: re.sub(r"\(\?:([^|)]*)[^)]*\)\??|.\?|\.\{1,\d+\}", lambda m: m[1] or "", s.replace(".{1,", "someone .{1,"))
+    docs = spark.createDataFrame([(i, f"// {plain(sentence).capitalize()}.") for i, (sentence, _) in enumerate(SENTENCES)], "doc_id long, text string")
+    got = {r.doc_id: (set(r.labels.split(",")), r.score) for r in scan_licenses(docs).collect()}
+    assert [s for i, (s, label) in enumerate(SENTENCES) if label not in got[i][0] or got[i][1] < 1] == []
+
+
+def notices_by_hand(text):
+    """Labels of all rules' places but those that lie in another of at least the same priority, by a plain comparison of each two."""
+    spaced = f" {'  '.join(words_of(text))} "
+    places = []
+    for _, priority, expression, label in signature_rules():
+        places += [(m.start(), -m.end(), -priority, label) for m in regex.finditer(f" {expression} ", spaced)]
+    places.sort()
+    inside = lambda i, j: places[j][0] <= places[i][0] and places[j][1] <= places[i][1] and places[j][2] <= places[i][2]
+    kept = [p for i, p in enumerate(places) if not any(inside(i, j) and (j < i or places[j][:3] != places[i][:3]) for j in range(len(places)) if j != i)]
+    return {label for *_, label in kept}
+
+
+def test_suppression_between_rules_in_sections(spark):
+    """Texts made up of pieces of notices, so that rules overlap in many ways and cross the sections' ends."""
+    draw = random.Random(5)
+    pieces = "gnu,general,public,license,lesser,gpl,version,v2,3,2,0,or,later,any,apache,mit,bsd,clause,new,cc,by,sa,4,creative,commons,attribution,spdx,identifier,all rights reserved,x".split(",")
+    texts = [" ".join(draw.choices(pieces, k=draw.randint(1, 60))) for _ in range(300)] + [" ".join(draw.choices(pieces, k=3000)) for _ in range(3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(8)
+    for section in (10_000, 2000):
+        got = {r.doc_id: set(r.labels.split(",")) - {""} - set(r.base_labels.split(",")) for r in scan_licenses(docs, section_chars=section).collect()}
+        for doc_id, text in enumerate(texts):
+            base = {label for phrase, label in PHRASES.items() if f" {phrase} " in f" {text} "}
+            assert got[doc_id] == notices_by_hand(text) - base, text[:300]
+
+
+def test_time_grows_with_the_notices_of_a_text(spark):
+    def seconds(notices):
+        docs = spark.createDataFrame([(1, "under the MIT License or GPL v2 " * notices)], "doc_id long, text string")
+        start = time.perf_counter()
+        assert scan_licenses(docs).first().labels == "gpl-2.0,mit"
+        return time.perf_counter() - start
+
+    seconds(100)
+    assert seconds(20_000) < 4 * max(1.0, seconds(10_000))
+
+
+@pytest.mark.parametrize(
+    "url, verdict",
+    [
+        ("http://www.casino-win.example.org/en/1", "block"),
+        ("https://freeporn.example.org/", "block"),
+        ("https://x.example.org/sportwetten/heute", "block"),
+        ("https://x.example.org/gl%C3%BCcksspiel", "block"),
+        ("https://x.example.org/apuestas-online", "block"),
+        ("https://cheap-pills.example.org/", "block"),
+        ("https://free-bets.example.org/", "block"),
+        ("https://spam-farm.example.org/", "block"),
+        ("https://x.example.org/free/frees", "allow"),  # one word in two forms
+        ("https://essex.example.org/sussex/middlesex-news", "allow"),
+        ("https://x.example.org/scunthorpe/assessment/class", "allow"),
+        ("https://x.example.org/news/phishing-report-2024", "allow"),
+        ("https://x.example.org/farm/organic-vegetables", "allow"),
+        ("https://x.example.org/hotel/free-breakfast", "allow"),
+        ("https://x.example.org/specialist/cialist", "allow"),
+        ("https://x.example.org/escorting-children-to-school", "allow"),
+        ("https://x.example.org/alphabet/bonuses-explained", "allow"),
+        ("https://x.example.org/analysis/cocktails", "allow"),
+        ("not an address: casino", "block"),
+        ("", "allow"),
+        (None, "allow"),
+    ],
+)
+def test_addresses_judged_by_their_words(spark, url, verdict):
+    pages = spark.createDataFrame([(1, url)], "page_id long, url string")
+    assert judge_urls(pages).first().verdict == verdict
+    assert judge_urls(pages.limit(0)).count() == 0
