@@ -80,27 +80,28 @@ def band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
+#: The bits of a number that hold prints: seven for each slot, six for the one that shares its byte with the sign.
+PRINT_BITS = 0x3F7F7F7F7F7F7F7F
+#: The bit next to each print.
+PRINT_FLAGS = 0x4080808080808080
+
+
 def slot_prints(signature: np.ndarray) -> np.ndarray:
-    """Eight bits of each slot, eight slots to a number, for a quick count of equal slots."""
+    """A few bits of each slot, eight slots to a number, for a quick count of equal slots."""
     prints = (mixed(signature.view(np.uint64)) >> np.uint64(56)).astype(np.uint8)
-    return np.pad(prints, (0, -len(prints) % 8)).view(np.int64)
+    return np.pad(prints, (0, -len(prints) % 8)).view(np.int64) & PRINT_BITS
 
 
-def differing_slots(a: Column, b: Column, slots: int) -> Column:
-    """How many slots differ, by their prints: the bytes of the exclusive or that are not zero."""
-    total = F.lit(0)
-    for i in range(-(-slots // 8)):
-        folded = a[i].bitwiseXOR(b[i])
-        for bits in (4, 2, 1):
-            folded = folded.bitwiseOR(F.shiftrightunsigned(folded, bits))
-        total += F.bit_count(folded.bitwiseAND(F.lit(0x0101010101010101)))
-    return total
+def differing_slots(a: Column, b: Column) -> Column:
+    """How many slots differ, by their prints: adding all ones to a print that is not zero sets its flag."""
+    flags = F.zip_with(a, b, lambda x, y: F.bit_count((x.bitwiseXOR(y) + F.lit(PRINT_BITS)).bitwiseAND(F.lit(PRINT_FLAGS))))
+    return F.aggregate(flags, F.lit(0), lambda total, n: total + n)
 
 
-def sketches(docs: DataFrame, shingle_words: int, bands: int, band_slots: int, slots: int) -> DataFrame:
-    """(doc_id, text_key, n_shingles, node, bands, prints) per row; ``node`` is the same for equal sets and null for empty ones."""
+def sketches(docs: DataFrame, shingle_words: int, bands: int, band_slots: int) -> DataFrame:
+    """(doc_id, text_key, n_shingles, node, bands) per row; ``node`` is the same for equal sets and null for empty ones."""
 
-    @F.pandas_udf("n_shingles long, node binary, bands array<long>, prints array<long>")
+    @F.pandas_udf("n_shingles long, node binary, bands array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         shingles = ShingleSets(shingle_words)
         for texts in batches:
@@ -108,12 +109,12 @@ def sketches(docs: DataFrame, shingle_words: int, bands: int, band_slots: int, s
             for text in texts:
                 elements = shingles(text)
                 if len(elements):
-                    signature = super_minhash(elements, slots)
+                    signature = super_minhash(elements, bands * band_slots)
                     node = xxhash.xxh3_128_digest(elements.tobytes())
-                    rows.append((len(elements), node, band_keys(signature[: bands * band_slots], bands), slot_prints(signature)))
+                    rows.append((len(elements), node, band_keys(signature, bands)))
                 else:
-                    rows.append((0, None, None, None))
-            yield pd.DataFrame(rows, columns=["n_shingles", "node", "bands", "prints"])
+                    rows.append((0, None, None))
+            yield pd.DataFrame(rows, columns=["n_shingles", "node", "bands"])
 
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), sketch("text").alias("s")).select("doc_id", "text_key", "s.*")
 
@@ -145,13 +146,26 @@ def class_texts(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return found.join(wanted, same).select("node", "text").dropDuplicates(["node"])
 
 
-def pairs_apart(shared: DataFrame, members: DataFrame, groups: DataFrame, percent: int, slots: int) -> DataFrame:
+def fine_prints(texts: DataFrame, shingle_words: int, slots: int) -> DataFrame:
+    """(node, prints) of longer signatures, which tell more surely how similar two texts can be."""
+
+    @F.pandas_udf("array<long>")
+    def prints(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        shingles = ShingleSets(shingle_words)
+        for batch in batches:
+            yield pd.Series([slot_prints(super_minhash(shingles(text), slots, block=2048)) for text in batch], dtype=object)
+
+    return texts.select("node", prints("text").alias("prints"))
+
+
+def pairs_apart(shared: DataFrame, members: DataFrame, groups: DataFrame, texts: DataFrame, shingle_words: int, percent: int, slots: int) -> DataFrame:
     """Pairs (a, b) of a bucket's classes that no link joins yet and that can still be similar enough.
 
     The bucket's largest group needs no pairs within it, its hub has met all
     others, and a pair is formed only in the first bucket that its classes share.  A pair is left out
-    where the sizes of the sets rule it out, or where more slots differ than the least
-    similarity gives by five standard deviations.
+    where the sizes of the sets rule it out, or where more of ``slots`` slots differ than
+    the least similarity gives by five standard deviations.  These signatures are
+    made only for the classes that are left here.
     """
     share = percent / 100
     most_differing = math.floor(slots * (1 - share) + 5 * math.sqrt(slots * share * (1 - share)))
@@ -160,26 +174,28 @@ def pairs_apart(shared: DataFrame, members: DataFrame, groups: DataFrame, percen
     main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "label")).alias("main"))
     flagged = placed.where("node != hub").join(main, "bucket").withColumn("apart", F.col("label") != F.col("main.label"))
     apart = flagged.where("apart")
-    mixed_buckets = flagged.join(apart.select("bucket").distinct(), "bucket", "left_semi")
+    mixed_buckets = stored(flagged.join(apart.select("bucket").distinct(), "bucket", "left_semi"), "mixed_buckets")
+    prints = stored(fine_prints(texts.join(mixed_buckets, "node", "left_semi"), shingle_words, slots), "fine_prints")
+    members = members.select("node", "n_shingles", "bands").join(prints, "node")
     sides = [
         side.join(members, "node").select(
             "bucket", *(F.col(c).alias(f"{c}_{name}") for c in ("node", "label", "apart", "n_shingles", "prints", "bands"))
         )
-        for side, name in ((apart, "a"), (mixed_buckets, "b"))
+        for side, name in ((mixed_buckets.where("apart"), "a"), (mixed_buckets, "b"))
     ]
     possible = (
         (F.col("label_a") != F.col("label_b"))
         & (~F.col("apart_b") | (F.col("node_a") < F.col("node_b")))
         & (F.least("n_shingles_a", "n_shingles_b") * 100 >= F.greatest("n_shingles_a", "n_shingles_b") * percent)
-        & (differing_slots(F.col("prints_a"), F.col("prints_b"), slots) <= most_differing)
         & (F.array_intersect("bands_a", "bands_b")[0] == F.col("bucket"))
+        & (differing_slots(F.col("prints_a"), F.col("prints_b")) <= most_differing)
     )
     pairs = sides[0].join(sides[1].withColumnRenamed("bucket", "same_bucket"), (F.col("bucket") == F.col("same_bucket")) & possible)
     return pairs.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
 
 
 def near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 30, band_slots: int = 5, slots: int = 256
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, bands: int = 30, band_slots: int = 5, fine_slots: int = 1024
 ) -> DataFrame:
     """Groups of documents linked by a similarity of at least ``percent`` of their joint shingles.
 
@@ -198,9 +214,9 @@ def near_duplicates(
     that are still in different groups are compared, so most members of a large
     group of near copies cost one comparison each.
     """
-    drawn = stored(sketches(docs, shingle_words, bands, band_slots, slots), "signatures")
+    drawn = stored(sketches(docs, shingle_words, bands, band_slots), "signatures")
     classes = drawn.where("node is not null").groupBy("node").agg(
-        F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")).alias("least"), *(F.first(c).alias(c) for c in ("n_shingles", "bands", "prints"))
+        F.min(F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "text_key")).alias("least"), *(F.first(c).alias(c) for c in ("n_shingles", "bands"))
     )
     members = stored(classes, "shingle_classes")
     in_bands = members.select("node", F.explode("bands").alias("bucket"))
@@ -213,7 +229,7 @@ def near_duplicates(
 
     first = shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     groups = grouped(stored(confirmed(first, texts, shingle_words, percent), "links"))
-    second = stored(confirmed(pairs_apart(shared, members, groups, percent, slots), texts, shingle_words, percent), "links")
+    second = stored(confirmed(pairs_apart(shared, members, groups, texts, shingle_words, percent, fine_slots), texts, shingle_words, percent), "links")
     wider = grouped(stored(relabelled(second, groups).coalesce(1 + second.count() // 1_000_000), "links")).select(F.col("node").alias("label"), F.col("label").alias("wider"))
 
     labelled = members.select("node", "least.doc_id").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))

@@ -3,10 +3,12 @@
 import hashlib
 from collections import defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cellpulse.llm.exact_dedup import EXACT_DUPLICATES_SQL, exact_duplicates
-from cellpulse.llm.near_dedup import near_duplicates
+from cellpulse.llm.near_dedup import differing_slots, near_duplicates, slot_prints
 from cellpulse.llm.tables import likely_among
 
 SCHEMA = "doc_id long, text string, name string, row string, n int"
@@ -118,3 +120,13 @@ def test_the_key_filter_loses_no_wanted_row(spark, most_bits):
     kept = likely_among(rows, "hash", wanted, most_bits)
     assert kept.columns == ["id", "hash"] and kept.where("id % 10 = 0").count() == 2000
     assert most_bits == 1 << 10 or kept.count() < 6000
+
+
+def test_differing_slots_are_counted(spark):
+    draw = np.random.default_rng(2)
+    signatures = draw.random((20, 1024))
+    for i in range(1, 20):
+        signatures[i, 50 * i :] = signatures[0, 50 * i :]
+    rows = [(i, slot_prints(signatures[0]).tolist(), slot_prints(signatures[i]).tolist()) for i in range(20)]
+    got = spark.createDataFrame(rows, "i int, a array<long>, b array<long>").select("i", differing_slots(F.col("a"), F.col("b")).alias("n")).collect()
+    assert all(0.95 * 50 * r.i <= r.n <= 50 * r.i for r in got)
