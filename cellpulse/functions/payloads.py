@@ -51,7 +51,8 @@ def with_variant(df: DataFrame, text: str, name: str = "_wrapped") -> DataFrame:
     return df.withColumn(name, variant_of_payload(F.col(text)))
 
 
-def _type_ok(field: str, kind: Column) -> Column:
+def type_ok(field: str, kind: Column) -> Column:
+    """Whether ``kind``, the JSON type of a field or null where it is absent, is one that ``field`` may have."""
     if field in STRING_FIELDS:
         allowed = kind == "STRING"
     elif field in NUMBER_FIELDS:
@@ -82,7 +83,7 @@ def payload_accepted(wrapped) -> Column:
     accepted = F.coalesce(F.schema_of_variant(obj).startswith("OBJECT"), F.lit(False))
     for field in READING_FIELDS:
         kind = F.schema_of_variant(F.variant_get(obj, f"$.{field}", "variant"))
-        accepted = accepted & _type_ok(field, kind)
+        accepted = accepted & type_ok(field, kind)
     return F.coalesce(accepted, F.lit(False))
 
 

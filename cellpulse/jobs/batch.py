@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.times import utc_date
 from ..operators import alerts as alert_ops
-from ..operators import changes, cities, co_failures, episodes, health, limits, neighbours, regions, registry, reports, rules, schema_drift, series
+from ..operators import changes, cities, co_failures, coverage, episodes, health, limits, neighbours, regions, registry, reports, rules, schema_drift, series
 from ..operators.dedup import dedup_readings, first_arrivals, redelivered_readings
 from ..plans.views import register_views, view_row_counts
 from ..sources import archive, envelopes, payloads, producer
@@ -331,6 +331,11 @@ def nearest_healthy_sites(spark, folder, k: int = 3):
     return neighbours.nearest_healthy_sites(_readings(spark, folder), load(spark, folder, "cell_sites"), k)
 
 
+def coverage_map(spark, folder, cells_per_degree: int = 100):
+    """Where the signal reaches hour by hour, and how many sites each place hangs on."""
+    return coverage.coverage_map(_readings(spark, folder), load(spark, folder, "cell_sites"), cells_per_degree)
+
+
 def minute_series(spark, folder, limit: int = 5):
     """An unbroken minute series per site for charts and forecasts."""
     return series.minute_series(_readings(spark, folder), limit)

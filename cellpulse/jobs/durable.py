@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 from ..functions.times import date_parts, utc_date
 from ..operators import alerts as alert_ops
 from ..operators.dedup import DEDUP_COLUMNS, dedup_readings, typed_readings
+from ..operators.registry import entries_to_add
 from ..plans.storage import ensure_folder, run_folder
 from ..sources import alert_sink as alert_table
 from ..sources import archive, envelopes, history, payloads
 from ..sources.keyed_table import merge_readings, read_table
 from ..sources.latency_sketches import add_hours, latency_quantiles
+from ..sources.quarantine import mended_readings
+from ..sources.quarantine import replay_quarantine as replay
 from ..sources.tables import load
 
 STORED_COLUMNS = (
@@ -160,3 +163,38 @@ def latency_quantiles_any_span(spark: SparkSession, folder: str, spans=SPANS, ou
     out = out or run_folder(spark, "latency-sketches")
     add_hours(load(spark, folder, "signal_readings"), out)
     return latency_quantiles(spark, out, spans)
+
+
+def replay_quarantine(spark: SparkSession, folder: str, out: str | None = None):
+    """Mend quarantined payloads and add them to the history; return what the history holds of them.
+
+    Without ``out``, the history and its quarantine (see ``history_table``) are
+    first written from the raw payloads.
+    """
+    if out is None:
+        out = run_folder(spark, "history")
+        history_table(spark, folder, out)
+    raw = load(spark, folder, "signal_raw")
+    replay(spark, out, f"{out}-rejected", raw.schema)
+    columns = mended_readings(raw).schema
+    return history.read_history(spark, out, columns).where("object_index IS NOT NULL").select(*columns.names)
+
+
+#: When the registry was last read.
+REGISTRY_READ_AT = dt.datetime(2024, 3, 1, 12, tzinfo=dt.timezone.utc)
+
+
+def update_registry_history(spark: SparkSession, folder: str, as_of: dt.datetime = REGISTRY_READ_AT, out: str | None = None):
+    """Add an entry to the registry's history for each new or changed site; return the whole history.
+
+    ``out`` names a history to bring up to date; without it, a new one starts
+    with the stored entries.  Entries are only ever appended, so a failed run
+    leaves the old ones readable and the next run adds what is missing.
+    """
+    stored_versions = load(spark, folder, "site_versions")
+    if out is None:
+        out = run_folder(spark, "registry-history")
+        stored_versions.write.parquet(out)
+    versions = spark.read.schema(stored_versions.schema).parquet(out)
+    entries_to_add(versions, load(spark, folder, "cell_sites"), as_of).write.mode("append").parquet(out)
+    return spark.read.schema(stored_versions.schema).parquet(out)

@@ -20,6 +20,8 @@ from ..sources.tables import load, load_stream
 from ..streaming import outputs
 from ..streaming.app import product_row_counts, start_pipeline
 from ..streaming.cooldown import alerts_with_held_back, start_cooldown
+from ..streaming.corrections import corrections, published_health, start_corrected_health
+from ..streaming.site_board import site_board, start_site_board
 from ..streaming.top_sites import start_top_sites, top_sites
 from ..streaming.undelivered import ALERT_SCHEMA, start_first_alerts, start_undelivered
 
@@ -121,6 +123,20 @@ def top_failing_sites_stream(spark, folder, error: float = 0.001):
     return top_sites(spark, f"{root}/out", error)
 
 
+def site_health_corrections(spark, folder, delay: str = "120 seconds"):
+    """Published minutes of event-time site health that late readings corrected, after the whole stream."""
+    root = run_folder(spark, "corrected-health")
+    _drain(start_corrected_health(_stream(spark, folder, "signal_readings"), f"{root}/out", f"{root}/_checkpoint", delay=delay))
+    return corrections(published_health(spark, f"{root}/out"))
+
+
+def live_site_board(spark, folder):
+    """Every registered site with its place, last sign of life and latest minute of health, after the whole stream."""
+    root = run_folder(spark, "site-board")
+    _drain(start_site_board(_stream(spark, folder, "signal_readings"), f"{root}/out", f"{root}/_checkpoint"))
+    return site_board(spark, f"{root}/out", load(spark, folder, "cell_sites"))
+
+
 def run_alert_cooldown(spark: SparkSession, readings: DataFrame, seconds: int = 600) -> DataFrame:
     """One alert per site and rule within ``seconds``, with what each alert held back."""
     root = run_folder(spark, "alert-cooldown")

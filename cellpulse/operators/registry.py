@@ -6,6 +6,8 @@ when its size is checked small; otherwise the joins stay shuffle joins.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -99,6 +101,35 @@ def match_registry_history(readings: DataFrame, versions: DataFrame) -> DataFram
     )
 
 
+def entries_to_add(versions: DataFrame, sites: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """An entry from ``as_of`` on for each registered site that its history lacks or that differs from its entry in force.
+
+    Ids are above all of ``versions`` and unique, but not consecutive, so no task numbers all rows.
+    """
+    values = ("city", "lat", "lon", "sla_tier")
+    entry = F.max_by(F.struct(*values), F.struct("valid_from", "version_id")).alias("entry")
+    in_force = versions.where(F.col("valid_from") <= F.lit(as_of)).groupBy("site_id").agg(entry)
+    same = F.col("entry").isNotNull()
+    for name in values:
+        same = same & F.col(name).eqNullSafe(F.col(f"entry.{name}"))
+    changed = sites.select("site_id", *values).join(in_force, "site_id", "left").where(~same)
+    last_id = F.coalesce(versions.select(F.max("version_id")).scalar(), F.lit(0))
+    return changed.select((last_id + 1 + F.monotonically_increasing_id()).alias("version_id"), "site_id", F.lit(as_of).alias("valid_from"), *values)
+
+
+# DuckDB statement of the history brought up to date at noon of 2024-03-01, without the ids, used in tests.
+UPDATED_HISTORY_SQL = """
+WITH in_force AS (
+  SELECT * FROM site_versions WHERE valid_from <= TIMESTAMPTZ '2024-03-01 12:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY site_id ORDER BY valid_from DESC, version_id DESC) = 1)
+SELECT site_id, valid_from, city, lat, lon, sla_tier FROM site_versions
+UNION ALL
+SELECT s.site_id, TIMESTAMPTZ '2024-03-01 12:00:00+00', s.city, s.lat, s.lon, s.sla_tier
+FROM cell_sites s LEFT JOIN in_force v USING (site_id)
+WHERE v.version_id IS NULL OR s.city IS DISTINCT FROM v.city OR s.sla_tier IS DISTINCT FROM v.sla_tier
+   OR s.lat IS DISTINCT FROM v.lat OR s.lon IS DISTINCT FROM v.lon
+"""
+
 # DuckDB statement of the match with the registry's history, used in tests.
 MATCH_REGISTRY_HISTORY_SQL = f"""
 WITH timed AS MATERIALIZED (SELECT *, {EVENT_TIME_SQL} AS event_time, row_number() OVER () AS n FROM signal_readings),

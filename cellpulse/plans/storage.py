@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 class NoSharedFolderError(RuntimeError):
@@ -46,3 +47,27 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _put_in_place(spark: SparkSession, changes: str, path: str, schema: StructType, by: tuple[str, ...]) -> None:
+    content = spark.read.schema(schema).parquet(changes)
+    content.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
+
+
+def replace_folders(content: DataFrame, path: str, *by: str) -> None:
+    """Replace the folders of the table at ``path`` that ``content`` has rows for.
+
+    ``content`` may be read from that table: it is first written beside it, at
+    ``<path>-changes``.  Where the last step fails, ``finish_replacing`` repeats it.
+    """
+    changes = f"{path.rstrip('/')}-changes"
+    content.write.mode("overwrite").partitionBy(*by).parquet(changes)
+    _put_in_place(content.sparkSession, changes, path, content.schema, by)
+    remove_own(content.sparkSession, changes)
+
+
+def finish_replacing(spark: SparkSession, path: str, schema: StructType, *by: str) -> None:
+    """Put folders in place that an earlier, failed ``replace_folders`` left beside the table."""
+    changes = f"{path.rstrip('/')}-changes"
+    if exists(spark, f"{changes}/_SUCCESS"):
+        _put_in_place(spark, changes, path, schema, by)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ..functions.times import utc_date
 from ..operators.dedup import first_arrivals
-from ..plans.storage import ensure_folder, exists, remove_own, run_folder
+from ..plans.storage import ensure_folder, finish_replacing, replace_folders, run_folder
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -20,11 +20,6 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(StructType([*schema.fields]).add("day", "string")).parquet(path).where("record_id IS NOT NULL")
 
 
-def _replace_days(spark: SparkSession, changes: str, path: str, schema: StructType) -> None:
-    days = spark.read.schema(StructType([*schema.fields]).add("day", "string")).parquet(changes)
-    days.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
-
-
 def merge_readings(batch: DataFrame, path: str) -> None:
     """Merge ``batch`` into the table at ``path``.
 
@@ -33,10 +28,9 @@ def merge_readings(batch: DataFrame, path: str) -> None:
     place.  Where that last step failed, the next merge repeats it before its
     own work, so nothing is lost.
     """
-    spark, schema, changes = batch.sparkSession, batch.schema, f"{path.rstrip('/')}-changes"
+    spark, schema = batch.sparkSession, batch.schema
     ensure_folder(spark, path)
-    if exists(spark, f"{changes}/_SUCCESS"):
-        _replace_days(spark, changes, path, schema)
+    finish_replacing(spark, path, StructType([*schema.fields]).add("day", "string"), "day")
     table = read_table(spark, path, schema)
 
     fresh = first_arrivals(batch).withColumn("day", utc_date("arrival_time").cast("string"))
@@ -52,6 +46,4 @@ def merge_readings(batch: DataFrame, path: str) -> None:
     left = table.where(F.col("day").isin(days)).join(winners.where("old_day IS NOT NULL").select("record_id"), "record_id", "left_anti")
     content = left.select(*schema.names, "day").unionByName(winners.drop("old_day"))
     empty_rows = spark.createDataFrame([(day,) for day in days], "day string").select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields), "day")
-    content.unionByName(empty_rows).write.mode("overwrite").partitionBy("day").parquet(changes)
-    _replace_days(spark, changes, path, schema)
-    remove_own(spark, changes)
+    replace_folders(content.unionByName(empty_rows), path, "day")
