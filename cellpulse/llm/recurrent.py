@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from .word_vectors import Lookup
+
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
@@ -52,7 +54,7 @@ class GatedRecurrent:
         return sigmoid(self._pool(states, mask)[1] @ self.weights["out"] + self.weights["bias"])
 
     def gradients(self, inputs: np.ndarray, mask: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradients of the mean log loss."""
+        """Gradients of the mean log loss by each weight, and by the inputs under the name ``inputs``."""
         w, n, kept = self.weights, self.hidden, {"ahead": [], "back": []}
         states = np.concatenate([self._pass(inputs, mask, way, kept[way]) for way in kept], axis=2)
         weight, pooled = self._pool(states, mask)
@@ -62,6 +64,7 @@ class GatedRecurrent:
         to_weight = weight * (np.einsum("tsh,sh->ts", states, to_pooled) - (pooled * to_pooled).sum(1))
         grads["attend"] = np.einsum("ts,tsh->h", to_weight, states)
         to_states = weight[:, :, None] * to_pooled + to_weight[:, :, None] * w["attend"]
+        grads["inputs"] = np.zeros_like(inputs)
         for way, part in (("ahead", to_states[:, :, :n]), ("back", to_states[:, :, n:])):
             to_state = np.zeros_like(part[0])
             to_in, to_matrix, to_bias = (np.zeros_like(w[f"{name}_{way}"]) for name in ("in", "state", "bias"))
@@ -73,21 +76,35 @@ class GatedRecurrent:
                 to_given = np.concatenate([to_reset, to_stay, to_fresh], axis=1)
                 to_own = np.concatenate([to_reset, to_stay, to_fresh * reset], axis=1)
                 to_in += inputs[t].T @ to_given
+                grads["inputs"][t] += to_given @ w[f"in_{way}"].T
                 to_bias += to_given.sum(0)
                 to_matrix += before.T @ to_own
                 to_state = to_state * stay + to_own @ w[f"state_{way}"].T
             grads |= {f"in_{way}": to_in, f"state_{way}": to_matrix, f"bias_{way}": to_bias}
         return grads
 
-    def fit(self, inputs: np.ndarray, mask: np.ndarray, labels: np.ndarray, steps: int = 500, batch: int = 64, rate: float = 0.02, seed: int = 0) -> None:
-        """Adam over random batches, half of either label; the rate falls to nil."""
+    def fit(
+        self, inputs: np.ndarray, mask: np.ndarray, labels: np.ndarray, words: np.ndarray, pieces: list[np.ndarray], table: np.ndarray,
+        steps: int = 500, batch: int = 64, rate: float = 0.02, table_rate: float = 0.005, left_out: float = 0.7, seed: int = 0,
+    ) -> None:
+        """Adam over random batches, half of either label; the rate falls to nil.
+
+        Behind the fixed ``inputs`` of each step come the vectors of its word,
+        which are learnt too: see ``Lookup`` for the last three arguments.
+        """
         draw = np.random.default_rng(seed)
         by_label = [np.flatnonzero(labels == label) for label in (0, 1)]
-        mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
+        learnt = self.weights | {"table": table}
+        mean, square = ({k: np.zeros_like(v) for k, v in learnt.items()} for _ in range(2))
         for step in range(1, steps + 1):
             part = np.concatenate([draw.choice(rows, batch // 2) for rows in by_label])
-            for name, grad in self.gradients(inputs[:, part], mask[:, part], labels[part]).items():
+            known = Lookup(table, words[:, part], pieces)
+            # Vectors of some words are left out at random, so that no text is known by its rare words.
+            there = (draw.random((*known.vectors.shape[:2], 1)) >= left_out).astype(np.float32) / np.float32(1 - left_out)
+            grads = self.gradients(np.concatenate([inputs[:, part], there * known.vectors], axis=2), mask[:, part], labels[part])
+            grads["table"] = known.gradient(there * grads.pop("inputs")[:, :, inputs.shape[2] :])
+            for name, grad in grads.items():
                 mean[name] = 0.9 * mean[name] + 0.1 * grad
                 square[name] = 0.99 * square[name] + 0.01 * grad * grad
                 change = mean[name] / (1 - 0.9**step) / (np.sqrt(square[name] / (1 - 0.99**step)) + 1e-7)
-                self.weights[name] -= (rate * (1 - (step - 1) / steps) * change).astype(np.float32)
+                learnt[name] -= ((table_rate if name == "table" else rate) * (1 - (step - 1) / steps) * change).astype(np.float32)

@@ -1,8 +1,9 @@
 """Toxicity of whole texts, scored window by window by a recurrent network.
 
-A word enters the network as how much more often toxic training texts hold it,
-and how much more often they hold its runs of four characters.  So unseen forms
-of a known word still count.
+A word enters the network as vectors of its own and of its runs of four
+characters, both learnt with the network, so unseen forms of a known word still
+count.  Beside them stands how much more often toxic training texts hold the
+word and its runs, which tells of words that are too rare to learn a vector.
 """
 
 import math
@@ -16,18 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .recurrent import GatedRecurrent
+from .word_vectors import WordVectors, character_runs
 from .words import Memo, alphanumeric_words
 
 #: Texts with at least this score are rejected.
 TOXIC_FROM = 0.3
 
 
-def character_runs(word: bytes) -> set[bytes]:
-    """Runs of four bytes of the word with its ends marked; they never equal a word of their own."""
-    marked = b"<" + word + b">"
-    return {b"#" + marked[i : i + 4] for i in range(max(1, len(marked) - 3))}
-
-
 class WordEvidence:
     """What training texts tell about words: per word, its own log odds and those of its character runs."""
 
@@ -81,40 +77,47 @@ class ToxicityModel:
         once: dict[bytes, bytes] = {}
         read = [([once.setdefault(word, word) for word in alphanumeric_words(text)], int(label)) for text, label in rows]
         self.evidence = WordEvidence((set(words), label) for words, label in read)
-        self.network = GatedRecurrent(WordEvidence.features)
+        self.vectors = WordVectors(self.evidence.odds)
+        self.network = GatedRecurrent(WordEvidence.features + self.vectors.features)
         if len({label for _, label in read}) == 2:
-            telling = [self._telling(words, label) for words, label in read]
-            mask = np.array([[t < len(w) for w in telling] for t in range(size)])
-            inputs = np.zeros((size, len(telling), WordEvidence.features), np.float32)
-            for i, window in enumerate(telling):
-                inputs[: len(window), i] = window
-            self.network.fit(inputs, mask, np.array([label for _, label in read], np.float32))
+            numbers = {b"": 0}
+            mask, words = np.zeros((size, len(read)), bool), np.zeros((size, len(read)), np.int32)
+            inputs = np.zeros((*mask.shape, WordEvidence.features), np.float32)
+            for i, (text, label) in enumerate(read):
+                best, window = self._telling(text, label)
+                mask[: len(window), i], inputs[: len(window), i] = True, window
+                words[: len(window), i] = [numbers.setdefault(word, len(numbers)) for word in text[best : best + size]]
+            pieces = [self.vectors.pieces(word) for word in numbers]
+            self.network.fit(inputs, mask, np.array([label for _, label in read], np.float32), words, pieces, self.vectors.table)
             self.network.weights["bias"] += np.float32(math.log(odds))
         self.evidence.forget_parts()
 
     def packed(self) -> bytes:
         """What the model has learnt."""
-        return pickle.dumps((self.evidence.odds, self.network.weights))
+        return pickle.dumps((self.evidence.odds, self.vectors.table, self.network.weights))
 
     @classmethod
     def unpacked(cls, learnt: bytes) -> "ToxicityModel":
         """The model that ``packed`` gave ``learnt``."""
         model = cls([])
-        model.evidence.odds, model.network.weights = pickle.loads(learnt)
+        odds, table, model.network.weights = pickle.loads(learnt)
+        model.evidence.odds, model.vectors = odds, WordVectors(odds)
+        model.vectors.table = table
         return model
 
-    def _telling(self, words: list[bytes], label: int) -> np.ndarray:
-        """The vectors of the window with the most evidence, as if this text had not been counted."""
+    def _telling(self, words: list[bytes], label: int) -> tuple[int, np.ndarray]:
+        """Where the window with the most evidence starts, and its evidence, as if this text had not been counted."""
         known = {word: self.evidence.vector(word, label) for word in set(words)}
         vectors = np.array([known[word] for word in words], np.float32).reshape(-1, WordEvidence.features)
         total = np.concatenate([[0], np.cumsum(np.maximum(vectors[:, 0], 0) + np.maximum(vectors[:, 1], 0))])
         starts = windows_of(len(words), self.size, self.step)
         best = starts[np.argmax(total[np.minimum(starts + self.size, len(words))] - total[starts])]
-        return vectors[best : best + self.size]
+        return best, vectors[best : best + self.size]
 
     def scorer(self):
         """A function from texts to their scores; it remembers vectors of words for a while."""
-        vectors = Memo(lambda word: np.array(self.evidence.vector(word), np.float32).tobytes())
+        features = WordEvidence.features + self.vectors.features
+        vectors = Memo(lambda word: np.array([*self.evidence.vector(word), *self.vectors.vector(word)], np.float32).tobytes())
 
         def score(texts: Iterable[str | None], block: int = 4096) -> np.ndarray:
             owners, windows = [], []
@@ -122,7 +125,7 @@ class ToxicityModel:
 
             def flush() -> None:
                 longest = max(map(len, windows))
-                inputs = np.zeros((longest, len(windows), WordEvidence.features), np.float32)
+                inputs = np.zeros((longest, len(windows), features), np.float32)
                 lengths = np.array([len(w) for w in windows])
                 for i, window in enumerate(windows):
                     inputs[: len(window), i] = window
@@ -132,10 +135,10 @@ class ToxicityModel:
 
             for i, text in enumerate(texts):
                 words = alphanumeric_words(text)
-                known = np.frombuffer(b"".join(map(vectors.__getitem__, words)), np.float32).reshape(-1, WordEvidence.features)
+                known = np.frombuffer(b"".join(map(vectors.__getitem__, words)), np.float32).reshape(-1, features)
                 for start in windows_of(len(words), self.size, self.step):
                     owners.append(i)
-                    windows.append(known[start : start + self.size] if words else np.zeros((1, WordEvidence.features), np.float32))
+                    windows.append(known[start : start + self.size] if words else np.zeros((1, features), np.float32))
                     if len(windows) >= block:
                         flush()
             if windows:

@@ -1,0 +1,58 @@
+"""Learnt inputs of a network: a vector for each known word and for each known run of characters."""
+
+from collections.abc import Iterable
+
+import numpy as np
+
+
+def character_runs(word: bytes) -> set[bytes]:
+    """Runs of four bytes of the word with its ends marked; they never equal a word of their own."""
+    marked = b"<" + word + b">"
+    return {b"#" + marked[i : i + 4] for i in range(max(1, len(marked) - 3))}
+
+
+class WordVectors:
+    """A word enters as its own vector beside the mean vector of its runs; what is unknown is zero."""
+
+    def __init__(self, keys: Iterable[bytes] = (), size: int = 4, seed: int = 0):
+        self.places = {key: place for place, key in enumerate(keys, 1)}
+        self.table = (np.random.default_rng(seed).standard_normal((len(self.places) + 1, size)) / 10).astype(np.float32)
+        self.table[0] = 0
+
+    @property
+    def features(self) -> int:
+        return 2 * self.table.shape[1]
+
+    def pieces(self, word: bytes) -> np.ndarray:
+        """The table's rows of the word and of its runs."""
+        return np.array([self.places.get(key, 0) for key in (word, *character_runs(word))])
+
+    def vector(self, word: bytes) -> np.ndarray:
+        found = self.table[self.pieces(word)]
+        return np.concatenate([found[0], found[1:].sum(0) / (len(found) - 1)])
+
+
+class Lookup:
+    """Vectors of the words of one batch, and the way back from their gradient to the table's.
+
+    ``words`` holds numbers of words, and ``pieces`` the rows of each of them.
+    """
+
+    def __init__(self, table: np.ndarray, words: np.ndarray, pieces: list[np.ndarray]):
+        distinct, self.at = np.unique(words, return_inverse=True)
+        self.at, rows = self.at.reshape(words.shape), [pieces[word] for word in distinct]
+        self.own, self.runs = np.array([r[0] for r in rows]), np.concatenate([r[1:] for r in rows])
+        self.counts, self.shape = np.array([len(r) - 1 for r in rows]), table.shape
+        starts = np.cumsum(self.counts) - self.counts
+        means = np.add.reduceat(table[self.runs], starts) / self.counts[:, None]
+        self.vectors = np.concatenate([table[self.own], means], axis=1, dtype=np.float32)[self.at]
+
+    def gradient(self, to_vectors: np.ndarray) -> np.ndarray:
+        size = self.shape[1]
+        to_words = np.zeros((len(self.own), 2 * size), np.float32)
+        np.add.at(to_words, self.at, to_vectors)
+        grads = np.zeros(self.shape, np.float32)
+        np.add.at(grads, self.own, to_words[:, :size])
+        np.add.at(grads, self.runs, np.repeat(to_words[:, size:] / self.counts[:, None].astype(np.float32), self.counts, axis=0))
+        grads[0] = 0
+        return grads

@@ -1,11 +1,15 @@
 """The toxicity model: exact gradients, held-out accuracy and odd texts."""
 
+import math
+import random
 import zlib
 
 import numpy as np
 
 from cellpulse.llm.recurrent import GatedRecurrent
-from cellpulse.llm.toxicity import score_toxicity
+from cellpulse.llm.toxicity import ToxicityModel, score_toxicity
+from cellpulse.llm.word_vectors import Lookup, WordVectors
+from cellpulse.llm.words import alphanumeric_words
 
 
 def test_gradients_match_small_changes_of_the_weights():
@@ -16,7 +20,7 @@ def test_gradients_match_small_changes_of_the_weights():
     mask = np.arange(5)[:, None] < np.array([5, 1, 3, 2, 5, 4])
     loss = lambda: -np.mean(np.log(np.where(labels == 1, network.scores(inputs, mask), 1 - network.scores(inputs, mask))))
     for name, gradient in network.gradients(inputs, mask, labels).items():
-        weights = network.weights[name].reshape(-1)
+        weights = (network.weights | {"inputs": inputs})[name].reshape(-1)
         for at in range(0, len(weights), 5):
             before = weights[at]
             weights[at] = before + 1e-2
@@ -27,6 +31,60 @@ def test_gradients_match_small_changes_of_the_weights():
             assert abs((above - below) / 2e-2 - gradient.reshape(-1)[at]) < 2e-3, name
 
 
+def test_vectors_of_words_and_their_gradient():
+    vectors = WordVectors([b"good", b"#good", b"#<goo"], size=2)
+    words = [b"good", b"goods", b"?", b""]
+    known = Lookup(vectors.table, np.array([[0, 1], [2, 0], [3, 3]]), [vectors.pieces(word) for word in words])
+    assert np.allclose(known.vectors[1, 1], vectors.vector(b"good")) and not known.vectors[1:, 0].any()
+    assert np.allclose(known.vectors[0, 1], [0, 0, *(vectors.table[2] + vectors.table[3]) / 4])
+    grads = known.gradient(np.ones((3, 2, 4), np.float32))
+    assert np.allclose(grads[:, 0], [0, 2, 2 / 3 + 1 / 4, 2 / 3 + 1 / 4])
+
+
+# Made-up texts: both kinds hold the same words equally often, and only their order tells the kinds apart.
+def ordered_texts(n, seed):
+    draw = random.Random(seed)
+    for i in range(n):
+        pair = ["crimson", "walnut"] if i % 2 else ["walnut", "crimson"]
+        others = [draw.choice(["one", "two", "three", "four"]) for _ in range(4)]
+        yield " ".join([others[0], pair[0], *others[1:3], pair[1], others[3]]), i % 2
+
+
+def plain_score(model, text):
+    """One window after the other, one number after the other."""
+    w, n, words = model.network.weights, model.network.hidden, alphanumeric_words(text)
+    squash = lambda x: 1 / (1 + math.exp(-x))
+    inputs = [[*model.evidence.vector(word), *model.vectors.vector(word)] for word in words]
+    windows = [inputs[at : at + model.size] for at in range(0, len(inputs), model.step) if at == 0 or at + model.size - model.step < len(inputs)]
+    best = 0
+    for window in windows or [[[0.0] * len(w["in_ahead"])]]:
+        both = []
+        for way in ("ahead", "back"):
+            state, states = [0.0] * n, []
+            for x in window if way == "ahead" else reversed(window):
+                given = [w[f"bias_{way}"][j] + sum(x[i] * w[f"in_{way}"][i][j] for i in range(len(x))) for j in range(3 * n)]
+                own = [sum(state[i] * w[f"state_{way}"][i][j] for i in range(n)) for j in range(3 * n)]
+                reset, stay = ([squash(given[k + j] + own[k + j]) for j in range(n)] for k in (0, n))
+                fresh = [math.tanh(given[2 * n + j] + reset[j] * own[2 * n + j]) for j in range(n)]
+                state = [stay[j] * state[j] + (1 - stay[j]) * fresh[j] for j in range(n)]
+                states.append(state)
+            both.append(states if way == "ahead" else states[::-1])
+        joined = [ahead + back for ahead, back in zip(*both, strict=True)]
+        weights = [math.exp(sum(a * b for a, b in zip(step, w["attend"], strict=True))) for step in joined]
+        pooled = [sum(weight * step[j] for weight, step in zip(weights, joined, strict=True)) / sum(weights) for j in range(2 * n)]
+        best = max(best, squash(w["bias"][0] + sum(a * b for a, b in zip(pooled, w["out"], strict=True))))
+    return best
+
+
+def test_order_of_words_is_learnt_and_scores_equal_a_plain_network():
+    model = ToxicityModel.unpacked(ToxicityModel(ordered_texts(400, 1)).packed())
+    texts, labels = zip(*ordered_texts(100, 2), strict=True)
+    scores = model.scorer()(texts)
+    assert np.mean((scores > 0.5) == np.array(labels)) > 0.95
+    samples = [*texts[:5], "", "crimson", " ".join(texts[:30]), "unknown words only"]
+    assert np.allclose(model.scorer()(samples), [plain_score(model, text) for text in samples], atol=1e-4)
+
+
 def area_under_curve(scores, labels):
     ranks = np.argsort(np.argsort(scores)) + 1
     positive = labels == 1
