@@ -1,11 +1,13 @@
 """The toxicity model: exact gradients, held-out accuracy and odd texts."""
 
+import math
 import zlib
 
 import numpy as np
 
 from cellpulse.llm.recurrent import GatedRecurrent
-from cellpulse.llm.toxicity import score_toxicity
+from cellpulse.llm.toxicity import ToxicityModel, score_toxicity
+from cellpulse.llm.words import alphanumeric_words
 
 
 def test_gradients_match_small_changes_of_the_weights():
@@ -27,6 +29,40 @@ def test_gradients_match_small_changes_of_the_weights():
             assert abs((above - below) / 2e-2 - gradient.reshape(-1)[at]) < 2e-3, name
 
 
+def plain_score(model, text):
+    """One window after the other, one number after the other."""
+    w, n, words = model.network.weights, model.network.hidden, alphanumeric_words(text)
+    squash = lambda x: 1 / (1 + math.exp(-x))
+    inputs = [model.evidence.vector(word) for word in words]
+    windows = [inputs[at : at + model.size] for at in range(0, len(inputs), model.step) if at == 0 or at + model.size - model.step < len(inputs)]
+    best = 0
+    for window in windows or [[[0.0] * len(w["in_ahead"])]]:
+        both = []
+        for way in ("ahead", "back"):
+            state, states = [0.0] * n, []
+            for x in window if way == "ahead" else reversed(window):
+                given = [w[f"bias_{way}"][j] + sum(x[i] * w[f"in_{way}"][i][j] for i in range(len(x))) for j in range(3 * n)]
+                own = [sum(state[i] * w[f"state_{way}"][i][j] for i in range(n)) for j in range(3 * n)]
+                reset, stay = ([squash(given[k + j] + own[k + j]) for j in range(n)] for k in (0, n))
+                fresh = [math.tanh(given[2 * n + j] + reset[j] * own[2 * n + j]) for j in range(n)]
+                state = [stay[j] * state[j] + (1 - stay[j]) * fresh[j] for j in range(n)]
+                states.append(state)
+            both.append(states if way == "ahead" else states[::-1])
+        joined = [ahead + back for ahead, back in zip(*both, strict=True)]
+        weights = [math.exp(sum(a * b for a, b in zip(step, w["attend"], strict=True))) for step in joined]
+        pooled = [sum(weight * step[j] for weight, step in zip(weights, joined, strict=True)) / sum(weights) for j in range(2 * n)]
+        best = max(best, squash(w["bias"][0] + sum(a * b for a, b in zip(pooled, w["out"], strict=True))))
+    return best
+
+
+def test_scores_equal_a_plain_network():
+    """Made-up texts, of which one kind holds a word of its own."""
+    rows = [(f"one two {'walnut' if i % 2 else 'three'} four {i % 7}", i % 2) for i in range(100)]
+    model = ToxicityModel.unpacked(ToxicityModel(rows).packed())
+    samples = ["one walnut", "three", "", "unknown words only", " ".join(text for text, _ in rows[:40])]
+    assert np.allclose(model.scorer()(samples), [plain_score(model, text) for text in samples], atol=1e-4)
+
+
 def area_under_curve(scores, labels):
     ranks = np.argsort(np.argsort(scores)) + 1
     positive = labels == 1
