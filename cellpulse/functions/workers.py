@@ -1,8 +1,8 @@
 """The two pieces of per-row Python that run inside Spark's Python workers.
 
-Spark has no Unicode normalisation function and no built-in for "emit a key's
-earliest row the first time the key is seen" on a stream, so these small
-helpers run on Arrow batches.  The module is pickled by value, so executors
+Spark has no Unicode normalisation function and can't sort or aggregate the rows
+of a stream's micro-batch by themselves, so these small helpers run on Arrow
+batches.  The module is pickled by value, so executors
 need no installed copy of the package to run them.
 """
 
@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import sys
 import unicodedata
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -22,21 +25,28 @@ def clean_city_names(city: pd.Series) -> pd.Series:
     return city.map(lambda s: None if s is None else unicodedata.normalize("NFC", s).strip().lower())
 
 
-def first_sighting(key, frames, state):
-    """Yield a record_id's earliest row the first time the id is seen; nothing afterwards.
+def earliest_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of the rows with one record_id, one with the least arrival_time.
 
-    Frames hold ``record_id``, ``t`` (arrival in microseconds) and ``row`` (the
-    reading packed as JSON text), so each group is three narrow columns.
+    Copies are dropped whenever the rows held have doubled, so a reading that
+    was sent very often takes no more memory than any other.
     """
-    if state.exists:
-        for _ in frames:
-            pass
-        return
-    best = None
-    for pdf in frames:
-        times = pdf["t"].to_numpy()
-        i = int(times.argmin())
-        if best is None or times[i] < best[1]:
-            best = (pdf["record_id"].iat[i], times[i], pdf["row"].iat[i])
-    state.update((True,))
-    yield pd.DataFrame({"record_id": [best[0]], "t": [best[1]], "row": [best[2]]})
+    held, rows, kept = [], 0, 0
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows > 2 * kept:
+            held = _earliest(held)
+            rows = kept = sum(part.num_rows for part in held)
+    yield from _earliest(held)
+
+
+def _earliest(batches: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    table = pa.Table.from_batches(batches).combine_chunks()
+    if not table.num_rows:
+        return []
+    ids = table["record_id"].combine_chunks().dictionary_encode(null_encoding="encode")
+    codes = (ids.chunk(0) if isinstance(ids, pa.ChunkedArray) else ids).indices.to_numpy()
+    order = np.lexsort((table["arrival_time"].cast(pa.int64()).to_numpy(), codes))
+    first = np.diff(codes[order], prepend=-1) != 0
+    return table.take(pa.array(order[first])).to_batches()

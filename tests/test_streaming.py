@@ -1,13 +1,15 @@
 """Streams give the batch results, also when stopped and restarted on one checkpoint."""
 
 import os
+from collections.abc import Iterator
 
+import pyarrow as pa
 from compare import assert_same_rows, rows_of
 from pyspark.sql import functions as F
 
 from cellpulse.operators import dedup, rules
 from cellpulse.operators.dedup import DEDUP_COLUMNS
-from cellpulse.schema import ANOMALY_COLUMNS
+from cellpulse.schema import ANOMALY_COLUMNS, STORED_READING_SCHEMA
 from cellpulse.sources import payloads
 from cellpulse.sources.tables import load
 from cellpulse.streaming import outputs
@@ -60,6 +62,23 @@ def test_stream_dedup_equals_batch_dedup_across_restart(spark, odd, scratch_dir)
     assert_earliest_copies(got, readings)
 
 
+def test_stream_dedup_compares_many_ids_in_one_call(spark, scratch_dir, monkeypatch):
+    """A call of Python for each record_id would take longer than all other work."""
+    calls, ids, copies_in_groups = spark.sparkContext.accumulator(0), 20_000, outputs.earliest_copies
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        calls.add(1)
+        return copies_in_groups(batches)
+
+    monkeypatch.setattr(outputs, "earliest_copies", counted)
+    made_up = {"record_id": F.concat(F.lit("r"), F.col("id") % ids), "arrival_time": F.timestamp_seconds(F.lit(1_700_000_000) - F.col("id"))}
+    readings = spark.range(3 * ids).select(*(made_up.get(f.name, F.lit(None).cast(f.dataType)).alias(f.name) for f in STORED_READING_SCHEMA))
+    readings.repartition(3).write.parquet(f"{scratch_dir}/in")
+    outputs.start_dedup(_stream_of(spark, f"{scratch_dir}/in", readings.schema, 3), f"{scratch_dir}/out", f"{scratch_dir}/ck").awaitTermination()
+    assert_earliest_copies(spark.read.parquet(f"{scratch_dir}/out"), readings)
+    assert 0 < calls.value <= outputs.COPY_GROUPS
+
+
 def test_stream_anomalies_equal_batch(spark, odd, scratch_dir):
     readings = load(spark, odd, "signal_readings")
     landing = f"{scratch_dir}/landing"
