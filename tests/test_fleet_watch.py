@@ -8,6 +8,7 @@ import pytest
 from compare import assert_same_rows
 from pyspark.sql import functions as F
 
+from cellpulse.operators import co_failures
 from cellpulse.operators.co_failures import CO_FAILING_SITES_SQL, co_failing_sites, failing_masks, failing_pairs
 from cellpulse.operators.rules import is_anomalous
 from cellpulse.operators.schema_drift import payload_schema_drift
@@ -65,6 +66,19 @@ def test_rare_failures_form_no_pairs(spark, small):
     assert formed[0] > formed[1] >= formed[2] == 0
 
 
+def test_only_masks_are_moved_to_find_pairs(spark, monkeypatch):
+    """60 made-up sites fail together in 5 of 300 minutes; their 1770 pairs must not be formed for each minute."""
+    monkeypatch.setattr(co_failures, "TILE_SITES", 20)
+    failed = spark.range(60 * 300).where("id % 300 % 60 = 0 OR id % 300 = id div 300").selectExpr("concat('s', id div 300) AS site_id", "timestamp_seconds(60 * (id % 300)) AS arrival_time")
+    readings = failed.selectExpr("*", "200D AS latency_ms", "0D AS packet_loss_pct", "50D AS throughput_mbps", "false AS network_drop")
+    pairs = co_failing_sites(readings, 5)
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
+    got = pairs.collect()
+    assert len({(r.site_a, r.site_b) for r in got}) == len(got) == 60 * 59 // 2
+    assert all(r.site_a < r.site_b and r.minutes_both == 5 for r in got)
+    assert {(r.minutes_a, r.minutes_b) for r in got if r.site_a == "s0"} == {(5, 6)}
+
+
 @pytest.mark.parametrize("error", [0.001, 0.05])
 def test_top_sites_keep_their_bounds_over_restarts(spark, data_root, scratch_dir, error):
     readings = load(spark, f"{data_root}/sf0.01", "signal_readings")
