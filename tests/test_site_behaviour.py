@@ -9,6 +9,7 @@ import pytest
 from compare import assert_same_rows
 from pyspark.sql import functions as F
 
+from cellpulse.operators import neighbours
 from cellpulse.operators.changes import latency_change_points
 from cellpulse.operators.neighbours import nearest_healthy_sites
 from cellpulse.operators.rules import is_anomalous
@@ -63,6 +64,19 @@ def test_nearest_healthy_sites_around_the_whole_earth(spark, small):
     assert_nearest(spark, readings, sites)
 
 
+def test_crowded_sites_are_searched_in_finer_cells(spark, small, monkeypatch):
+    """400 made-up sites within a few kilometres: a site must not be measured against all others."""
+    cells, search = [], neighbours.nearest_in_cells
+    monkeypatch.setattr(neighbours, "nearest_in_cells", lambda dropping, healthy, cell, k: cells.append((cell, healthy)) or search(dropping, healthy, cell, k))
+    sites = spark.range(400).selectExpr("format_string('s%03d', id) AS site_id", "52 + id div 20 / 500D + pmod(xxhash64(id), 9973) / 1e7 AS lat", "-7 + id % 20 / 300D + pmod(hash(id), 9973) / 1e7 AS lon")
+    readings = sites.withColumn("arrival_time", F.lit(START)).withColumn("network_drop", F.substring("site_id", 4, 1) == "0")
+    readings = readings.select(*(F.col(f.name) if f.name in readings.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in load(spark, small, "signal_readings").schema))
+    assert_nearest(spark, readings, sites)
+    edge, healthy = cells[0]
+    most = healthy.groupBy("minute_start", *(F.floor(F.col(axis) / edge).alias(axis) for axis in "xyz")).count().agg(F.max("count")).first()[0]
+    assert most <= 10
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_minute_series_match_their_statement(spark, data_root, folder):
     path = f"{data_root}/{folder}/signal_readings.parquet"
