@@ -9,6 +9,9 @@ survive a restart.
 from __future__ import annotations
 
 import sys
+from array import array
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,48 +28,81 @@ from .outputs import DRAIN, Trigger, _file_sink, rocksdb_state
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COOLDOWN_SECONDS = 600
+#: Groups of sites and rules; a micro-batch costs a few calls for each group, however many sites there are.
+COOLDOWN_GROUPS = 1024
 _MESSAGE = "site_id string, rule string, alerted_at long, held_back long, last_breach_at long, summary boolean"
 
 
-class Cooldown(StatefulProcessor):
-    """The running cool-down of one site and rule; times are microseconds."""
+class Cooldowns(StatefulProcessor):
+    """The running cool-downs of a group of sites and rules; times are microseconds.
+
+    A group keeps all of them in one state and sets one timer, for the first to
+    end, so that the calls to Spark grow with the groups and not with the alerts.
+    """
 
     def __init__(self, seconds: int):
         self.length = seconds * 1_000_000
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.running = handle.getValueState("running", "alerted_at long, held_back long, last_breach_at long")
+        self.running = handle.getListState("running", "site_id string, rule string, alerted_at long, held_back long, last_breach_at long")
 
     def _timer(self, alerted_at: int) -> int:
         return -(-(alerted_at + self.length) // 1000)
 
+    def _first_timer(self, running: dict) -> int | None:
+        return self._timer(min(alerted_at for alerted_at, _, _ in running.values())) if running else None
+
+    def _load(self) -> dict:
+        return {(site_id, rule): tuple(cooldown) for site_id, rule, *cooldown in self.running.get()} if self.running.exists() else {}
+
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        """Moves from alert to alert, over all that each one holds back."""
-        times = np.sort(np.concatenate([frame["at"].to_numpy() for frame in rows]))
-        running = self.running.get() if self.running.exists() else None
-        messages, at = [], 0
+        breaches = defaultdict(lambda: array("q"))
+        for frame in rows:
+            for site_id, rule, at in zip(frame["site_id"], frame["rule"], frame["at"]):
+                breaches[site_id, rule].append(at)
+        running, messages = self._load(), []
+        timer = self._first_timer(running)
+        for place, times in breaches.items():
+            running[place] = self._follow(place, memoryview(np.sort(times)), running.get(place), messages)
+        self.running.put([(*place, *cooldown) for place, cooldown in running.items()])
+        if timer != self._first_timer(running):
+            if timer is not None:
+                self.handle.deleteTimer(timer)
+            self.handle.registerTimer(self._first_timer(running))
+        yield self._frame(messages)
+
+    def _follow(self, place: tuple, times: memoryview, running: tuple | None, messages: list[tuple]) -> tuple:
+        """Moves from alert to alert, over all that each one holds back; returns the last cool-down."""
+        at = 0
         while at < len(times):
-            end = int(np.searchsorted(times, running[0] + self.length)) if running else at
+            end = bisect_left(times, running[0] + self.length, at) if running else at
             if end > at:
-                running = (running[0], running[1] + end - at, max(running[2], int(times[end - 1])))
+                running = (running[0], running[1] + end - at, max(running[2], times[end - 1]))
                 at = end
                 continue
-            if running:
-                self.handle.deleteTimer(self._timer(running[0]))
-                if running[1]:
-                    messages.append((*key, *running, True))
-            running = (int(times[at]), 0, int(times[at]))
-            messages.append((*key, *running, False))
-            self.handle.registerTimer(self._timer(running[0]))
+            if running and running[1]:
+                messages.append((*place, *running, True))
+            running = (times[at], 0, times[at])
+            messages.append((*place, *running, False))
             at += 1
-        self.running.update(running)
-        yield self._frame(messages)
+        return running
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        running = self.running.get()
-        self.running.clear()
-        yield self._frame([(*key, *running, True)] if running[1] else [])
+        """Ends every cool-down of the group that the clock has passed."""
+        now = timerValues.getCurrentWatermarkInMs()
+        running, messages = {}, []
+        for place, cooldown in self._load().items():
+            if self._timer(cooldown[0]) > now:
+                running[place] = cooldown
+            elif cooldown[1]:
+                messages.append((*place, *cooldown, True))
+        if running:
+            self.running.put([(*place, *cooldown) for place, cooldown in running.items()])
+            self.handle.registerTimer(self._first_timer(running))
+        else:
+            self.running.clear()
+        yield self._frame(messages)
 
     def _frame(self, messages: list[tuple]) -> pd.DataFrame:
         return pd.DataFrame(messages, columns=["site_id", "rule", "alerted_at", "held_back", "last_breach_at", "summary"])
@@ -88,7 +124,8 @@ def cooldown_messages(readings: DataFrame, seconds: int = COOLDOWN_SECONDS, dela
     much after its cool-down.  A null site_id is a site of its own.
     """
     broken = broken_rules(readings.withWatermark("arrival_time", delay), thresholds).withColumn("at", F.unix_micros("arrival_time"))
-    sent = broken.groupBy("site_id", "rule").transformWithStateInPandas(Cooldown(seconds), _MESSAGE, "append", "eventTime")
+    group = F.pmod(F.xxhash64("site_id", "rule"), F.lit(COOLDOWN_GROUPS))
+    sent = broken.withColumn("cooldown_group", group).groupBy("cooldown_group").transformWithStateInPandas(Cooldowns(seconds), _MESSAGE, "append", "eventTime")
     times = {name: F.timestamp_micros(name) for name in ("alerted_at", "last_breach_at")}
     return sent.withColumns(times)
 

@@ -71,6 +71,24 @@ def test_cooldowns_equal_a_plain_replay_over_a_restart(spark, data_root, scratch
     assert messages.groupBy("site_id", "rule", "alerted_at", "summary").count().where("count > 1").count() == 0
 
 
+def test_running_cooldowns_share_timers(spark, small, scratch_dir):
+    # Made-up sites that each drop their connection twice within a cool-down.
+    readings, sites = load(spark, small, "signal_readings"), 4000
+    at = dt.datetime(2024, 3, 1)
+    drops = readings.limit(1).withColumns({"latency_ms": F.lit(1.0), "packet_loss_pct": F.lit(0.0), "throughput_mbps": F.lit(99.0), "network_drop": F.lit(True)})
+    drops = drops.crossJoin(spark.range(2 * sites)).withColumn("site_id", F.concat(F.lit("made-up-"), (F.col("id") % sites).cast("string")))
+    drops = drops.withColumn("arrival_time", F.lit(at) + F.make_interval(mins=F.floor(F.col("id") / sites).cast("int")))
+    add_slice(drops.select(*readings.columns), f"{scratch_dir}/in", 0)
+    clock = readings.limit(1).withColumns({"site_id": F.lit("clock"), "network_drop": F.lit(True), "arrival_time": F.lit(AFTER_ALL)})
+    add_slice(clock, f"{scratch_dir}/in", 1)
+    query = start_cooldown(stream_of(spark, readings.schema, f"{scratch_dir}/in"), f"{scratch_dir}/out", f"{scratch_dir}/ck")
+    drain(query)
+    timers = [progress.stateOperators[0].customMetrics["numRegisteredTimers"] for progress in query.recentProgress if progress.stateOperators]
+    assert 0 < sum(timers) < sites / 2, timers
+    got = alerts_with_held_back(spark.read.parquet(f"{scratch_dir}/out")).where("site_id != 'clock'")
+    assert got.groupBy("rule", "alerted_at", "held_back", "last_breach_at").count().collect() == [("R4", at, 1, at + dt.timedelta(minutes=1), sites)]
+
+
 def undelivered_by_hand(readings, attempts, seconds=300):
     first, delivered = {}, defaultdict(list)
     for record_id, at in readings.where(is_anomalous()).select("record_id", "arrival_time").collect():
