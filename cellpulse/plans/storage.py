merge_readings_by_record_id: write a new day's rows without an extra copy

Symptom: each daily merge wrote its rows three times and read them back three times, though a day later than the whole table can only add ids.
Evidence: on 1.1 million readings, most rows read after the join were copies of the day's own rows, stored only to find out which days change.
Fix: the job tells a merge its day; if the table ends before it, ids that the table lacks go straight to the folder beside the table and then in place. That folder is no longer split by day, which saves a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 653 -> 445 s, shuffle 2.02 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.06 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 2590 -> 1536 s, shuffle 12.15 -> 11.64 GB, spill 0.00 -> 0.00 GB, read 24.75 -> 12.64 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 743 -> 495 s, shuffle 2.02 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.06 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -58,10 +58,11 @@ def replace_folders(content: DataFrame, path: str, *by: str) -> None:
     """Replace the folders of the table at ``path`` that ``content`` has rows for.
 
     ``content`` may be read from that table: it is first written beside it, at
-    ``<path>-changes``.  Where the last step fails, ``finish_replacing`` repeats it.
+    ``<path>-changes``, in no folders and so without sorting.  Where the last step
+    fails, ``finish_replacing`` repeats it.
     """
     changes = f"{path.rstrip('/')}-changes"
-    content.write.mode("overwrite").partitionBy(*by).parquet(changes)
+    content.write.mode("overwrite").parquet(changes)
     _put_in_place(content.sparkSession, changes, path, content.schema, by)
     remove_own(content.sparkSession, changes)
 

@@ -20,13 +20,17 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(StructType([*schema.fields]).add("day", "string")).parquet(path).where("record_id IS NOT NULL")
 
 
-def merge_readings(batch: DataFrame, path: str) -> None:
+def merge_readings(batch: DataFrame, path: str, since: str | None = None) -> None:
     """Merge ``batch`` into the table at ``path``.
 
     The join reads ids, times and days of the table.  Only days that gain or lose
     a row are written: first beside the table, at ``<path>-changes``, then in
     place.  Where that last step failed, the next merge repeats it before its
     own work, so nothing is lost.
+
+    ``since`` is a UTC day (yyyy-mm-dd) that no row of the batch precedes, where
+    the caller knows one.  If the table ends before it, the batch has no earlier
+    copy of a known id, so its new ids are all there is to write.
     """
     spark, schema = batch.sparkSession, batch.schema
     ensure_folder(spark, path)
@@ -34,6 +38,9 @@ def merge_readings(batch: DataFrame, path: str) -> None:
     table = read_table(spark, path, schema)
 
     fresh = first_arrivals(batch).withColumn("day", utc_date("arrival_time").cast("string"))
+    if since is not None and table.where(F.col("day") >= since).isEmpty():
+        replace_folders(fresh.join(table.select("record_id"), "record_id", "left_anti"), path, "day")
+        return
     known = table.select("record_id", F.col("arrival_time").alias("known_at"), F.col("day").alias("old_day"))
     earlier = F.col("known_at").isNull() | (F.col("arrival_time") < F.col("known_at"))
     won = run_folder(spark, "merged-readings")
