latency_change_points: shuffle each site's values once, not three times

Symptom: the query shuffled more than it read. The values of each hour of a site were moved to group them, again to join the site's usual level, and again to join the score at the hour's start.
Evidence: of 81 MB shuffled for 1.1 million readings (0.05 GB), these three moves made up 54 MB.
Fix: the usual levels are stored first, so Spark knows their size and broadcasts them only below its own limit. The join with the starting scores uses the partitions that the grouped values already have, so both passes read one shuffle and the values are no longer stored.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 607 -> 421 s, shuffle 0.82 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.14 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 2417 -> 1204 s, shuffle 4.92 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.82 GB, longest task 127 -> 22 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 612 -> 420 s, shuffle 0.78 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.14 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -35,7 +35,7 @@ def chunk_starts(chunks: pd.DataFrame) -> pd.DataFrame:
     for added, low, high in zip(chunks["added"].tolist(), chunks["low"].tolist(), chunks["high"].tolist(), strict=True):
         scores.append(score)
         score = min(max(score + added, low), high)
-    return chunks[["site_id", "chunk"]].assign(score=scores)
+    return chunks[["site_id", "chunk", "usual"]].assign(score=scores)
 
 
 def latency_change_points(readings: DataFrame, slack_ms: float = 50, limit_ms: float = 1000, chunk: str = "1 hour") -> DataFrame:
@@ -48,10 +48,11 @@ def latency_change_points(readings: DataFrame, slack_ms: float = 50, limit_ms: f
     """
     limit, slack = (F.lit(round(100 * x)).cast("long") for x in (limit_ms, slack_ms))
     valued = readings.where("latency_ms IS NOT NULL AND NOT isnan(latency_ms)").select("site_id", "arrival_time", F.round(F.col("latency_ms") * 100).cast("long").alias("value"))
-    usual = usual_latency(valued)
+    usual = stored(usual_latency(valued), "usual-latency").withColumnRenamed("site_id", "usual_site")
     step = F.struct("arrival_time", "value")
-    grouped = valued.groupBy("site_id", F.window("arrival_time", chunk).start.alias("chunk")).agg(F.sort_array(F.collect_list(step)).alias("steps"))
-    chunks = grouped.join(usual.withColumnRenamed("site_id", "usual_site"), F.col("site_id").eqNullSafe(F.col("usual_site"))).drop("usual_site")
+    # As one value, site and time are never null. So Spark filters neither of the two uses of the chunks, and shuffles their values once for both.
+    key = F.struct("site_id", F.window("arrival_time", chunk).start.alias("chunk")).alias("key")
+    chunks = valued.groupBy(key).agg(F.sort_array(F.collect_list(step)).alias("steps"))
 
     gain = lambda s: s["value"] - F.col("usual") - slack
     nil = F.lit(0).cast("long")
@@ -59,10 +60,9 @@ def latency_change_points(readings: DataFrame, slack_ms: float = 50, limit_ms: f
     effect = F.aggregate("steps", whole_range, lambda f, s: F.struct(
         (f["added"] + gain(s)).alias("added"), clamped(f["low"] + gain(s), nil, limit).alias("low"), clamped(f["high"] + gain(s), nil, limit).alias("high")
     ))
-    chunks = stored(chunks.withColumn("effect", effect), "latency-chunks")
-    starts = chunks.select("site_id", "chunk", "effect.*").groupBy("site_id").applyInPandas(chunk_starts, "site_id string, chunk timestamp, score long")
-    starts = starts.select(F.col("site_id").alias("start_site"), F.col("chunk").alias("start_chunk"), "score")
-    scored = chunks.join(starts, F.col("site_id").eqNullSafe(F.col("start_site")) & (F.col("chunk") == F.col("start_chunk")))
+    effects = chunks.join(usual, F.col("key.site_id").eqNullSafe(F.col("usual_site"))).select("key.*", "usual", effect.alias("effect"))
+    starts = effects.select("site_id", "chunk", "usual", "effect.*").groupBy("site_id").applyInPandas(chunk_starts, "site_id string, chunk timestamp, usual long, score long")
+    scored = chunks.join(starts.select(F.struct("site_id", "chunk").alias("key"), "usual", "score"), "key")
 
     # Where the score touches an end of its range that it didn't touch last, within the chunk.
     no_touch = F.struct(F.col("score"), F.lit(None).cast("string").alias("end"), F.array().cast("array<struct<changed_at:timestamp,value:long,direction:string>>").alias("touches"))
@@ -74,7 +74,7 @@ def latency_change_points(readings: DataFrame, slack_ms: float = 50, limit_ms: f
         new = end.isNotNull() & ~end.eqNullSafe(state["end"])
         return F.struct(score.alias("score"), F.coalesce(end, state["end"]).alias("end"), F.when(new, F.concat(state["touches"], touch)).otherwise(state["touches"]).alias("touches"))
 
-    touches = scored.select("site_id", "chunk", "usual", F.posexplode(F.aggregate("steps", no_touch, onward)["touches"]).alias("nth", "touch"))
+    touches = scored.select("key.*", "usual", F.posexplode(F.aggregate("steps", no_touch, onward)["touches"]).alias("nth", "touch"))
     before = F.lag("touch.direction", 1, "down").over(Window.partitionBy("site_id").orderBy("chunk", "nth"))
     changes = touches.withColumn("before", before).where("touch.direction != before")
     return changes.select("site_id", "touch.changed_at", "touch.direction", (F.col("usual") / 100).alias("usual_ms"))

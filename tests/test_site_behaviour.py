@@ -117,3 +117,14 @@ def test_change_points_do_not_depend_on_chunks(spark, data_root, folder, chunk):
     want = changes_by_hand(readings, 50, 1000)
     assert want
     assert sorted(map(tuple, latency_change_points(readings, chunk=chunk).collect()), key=str) == want
+
+
+def test_change_points_move_the_values_of_a_chunk_once(spark):
+    """Readings without a site are one site, and the grouped values serve both passes over them."""
+    rows = [(site, START + dt.timedelta(minutes=i), 900.0 if 200 <= i < 230 else 20.0) for site in (None, "", "a") for i in range(600)]
+    readings = spark.createDataFrame([*rows, ("a", START, None), (None, START, math.nan)], "site_id string, arrival_time timestamp, latency_ms double")
+    got = latency_change_points(readings)
+    found = sorted(map(tuple, got.collect()), key=str)
+    assert found == changes_by_hand(readings, 50, 1000) and {site for site, *_ in found} == {None, "", "a"}
+    plan = got._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("partial_collect_list") == 1 and "ReusedExchange" in plan
