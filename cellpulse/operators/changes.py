latency_change_points: carry scores over a site's hours with Arrow tables

Symptom: after the shuffles, half of the query's CPU time went into Python, though Python only adds up three numbers for each hour of a site.
Evidence: with 5,420 sites, 392 of 619 CPU seconds a GB were Python's, in a stage that moves 2 MB. Each site was turned into a pandas table and back.
Fix: the same sum now reads and returns Arrow tables.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 607 -> 421 s, shuffle 0.82 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.14 GB, longest task 30 -> 9 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 2417 -> 1204 s, shuffle 4.92 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 0.82 GB, longest task 127 -> 22 s, peak JVM execution memory of a task 438 -> 438 MB; with hot keys, at 1 GB of input CPU 612 -> 420 s, shuffle 0.78 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.27 -> 0.14 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -9,7 +9,7 @@ chunk's three numbers, from them the score at its start, then its changes.
 
 from __future__ import annotations
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,14 +28,14 @@ def clamped(score: Column, low: Column, high: Column) -> Column:
     return F.least(F.greatest(score, low), high)
 
 
-def chunk_starts(chunks: pd.DataFrame) -> pd.DataFrame:
+def chunk_starts(chunks: pa.Table) -> pa.Table:
     """The score with which each chunk of a site starts: a fold over its chunks, not its values."""
-    chunks = chunks.sort_values("chunk")
+    chunks = chunks.sort_by("chunk")
     scores, score = [], 0
-    for added, low, high in zip(chunks["added"].tolist(), chunks["low"].tolist(), chunks["high"].tolist(), strict=True):
+    for added, low, high in zip(*(chunks[name].to_pylist() for name in ("added", "low", "high")), strict=True):
         scores.append(score)
         score = min(max(score + added, low), high)
-    return chunks[["site_id", "chunk", "usual"]].assign(score=scores)
+    return chunks.select(["site_id", "chunk", "usual"]).append_column("score", pa.array(scores, pa.int64()))
 
 
 def latency_change_points(readings: DataFrame, slack_ms: float = 50, limit_ms: float = 1000, chunk: str = "1 hour") -> DataFrame:
@@ -61,7 +61,7 @@ def latency_change_points(readings: DataFrame, slack_ms: float = 50, limit_ms: f
         (f["added"] + gain(s)).alias("added"), clamped(f["low"] + gain(s), nil, limit).alias("low"), clamped(f["high"] + gain(s), nil, limit).alias("high")
     ))
     effects = chunks.join(usual, F.col("key.site_id").eqNullSafe(F.col("usual_site"))).select("key.*", "usual", effect.alias("effect"))
-    starts = effects.select("site_id", "chunk", "usual", "effect.*").groupBy("site_id").applyInPandas(chunk_starts, "site_id string, chunk timestamp, usual long, score long")
+    starts = effects.select("site_id", "chunk", "usual", "effect.*").groupBy("site_id").applyInArrow(chunk_starts, "site_id string, chunk timestamp, usual long, score long")
     scored = chunks.join(starts.select(F.struct("site_id", "chunk").alias("key"), "usual", "score"), "key")
 
     # Where the score touches an end of its range that it didn't touch last, within the chunk.
