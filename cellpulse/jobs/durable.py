merge_readings_by_record_id: write a new last day straight to its folder

Symptom: a day later than the whole table was still written beside the table first, read back and written again in place.
Evidence: that copy made up 1.08 of 5.85 million rows read and one in three rows written. It protects rows that a merge replaces, and such a day replaces none.
Fix: the ids that the table lacks are written to the day's own folder at once. A merge that fails there has taken nothing from the table, and running it again adds what is missing. Other merges still go through the folder beside the table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 653 -> 445 s, shuffle 2.02 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.06 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 193 -> 193 MB; at 6 GB of input CPU 2590 -> 1536 s, shuffle 12.15 -> 11.64 GB, spill 0.00 -> 0.00 GB, read 24.75 -> 12.64 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 743 -> 495 s, shuffle 2.02 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 2.06 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -66,7 +66,7 @@ def merge_readings_by_record_id(spark: SparkSession, folder: str, out: str | Non
     for day in days:
         start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
         within = (F.col("arrival_time") >= F.lit(start)) & (F.col("arrival_time") < F.lit(start + dt.timedelta(days=1)))
-        merge_readings(typed.where(within), out, since=str(day))
+        merge_readings(typed.where(within), out, day=str(day))
     return read_table(spark, out, typed.schema).select(*DEDUP_COLUMNS)
 
 

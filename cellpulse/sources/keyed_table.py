@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from ..functions.times import utc_date
 from ..operators.dedup import first_arrivals
-from ..plans.storage import ensure_folder, finish_replacing, replace_folders, run_folder
+from ..plans.storage import ensure_folder, exists, finish_replacing, replace_folders, run_folder
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -20,7 +20,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(StructType([*schema.fields]).add("day", "string")).parquet(path).where("record_id IS NOT NULL")
 
 
-def merge_readings(batch: DataFrame, path: str, since: str | None = None) -> None:
+def merge_readings(batch: DataFrame, path: str, day: str | None = None) -> None:
     """Merge ``batch`` into the table at ``path``.
 
     The join reads ids, times and days of the table.  Only days that gain or lose
@@ -28,19 +28,21 @@ def merge_readings(batch: DataFrame, path: str, since: str | None = None) -> Non
     place.  Where that last step failed, the next merge repeats it before its
     own work, so nothing is lost.
 
-    ``since`` is a UTC day (yyyy-mm-dd) that no row of the batch precedes, where
-    the caller knows one.  If the table ends before it, the batch has no earlier
-    copy of a known id, so its new ids are all there is to write.
+    ``day`` is the UTC day (yyyy-mm-dd) of all rows of the batch, where the caller
+    knows it.  If the table ends before it, the batch has no earlier copy of a
+    known id, so its new ids are written to their folder at once.  A merge that
+    fails there has taken nothing from the table and is simply run again.
     """
     spark, schema = batch.sparkSession, batch.schema
     ensure_folder(spark, path)
     finish_replacing(spark, path, StructType([*schema.fields]).add("day", "string"), "day")
     table = read_table(spark, path, schema)
+    folder = f"{path.rstrip('/')}/day={day}"
+    if day is not None and not exists(spark, folder) and table.where(F.col("day") >= day).isEmpty():
+        first_arrivals(batch).join(table.select("record_id"), "record_id", "left_anti").write.parquet(folder)
+        return
 
     fresh = first_arrivals(batch).withColumn("day", utc_date("arrival_time").cast("string"))
-    if since is not None and table.where(F.col("day") >= since).isEmpty():
-        replace_folders(fresh.join(table.select("record_id"), "record_id", "left_anti"), path, "day")
-        return
     known = table.select("record_id", F.col("arrival_time").alias("known_at"), F.col("day").alias("old_day"))
     earlier = F.col("known_at").isNull() | (F.col("arrival_time") < F.col("known_at"))
     won = run_folder(spark, "merged-readings")
